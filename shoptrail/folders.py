@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
@@ -29,6 +29,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def claim(spark: SparkSession, folder: str, owner: str, note: str = "") -> bool:
+    """Whether `folder` belongs to `owner`. An unclaimed one is claimed, with a file of that name holding `note`."""
+    owners = list_names(spark, folder)
+    if not owners:
+        file_system, location = _open(spark, f"{folder}/{owner}")
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(note.encode())
+    return not owners or owner in owners
+
+
 class OwnFolders:
     """Makes uniquely named folders and remembers them, so that nothing else can be removed through it."""
 
@@ -72,32 +82,3 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
-
-
-def write_and_read(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
-    """Write `rows` as a new Parquet table at `path`, which must not exist, and read it back."""
-    rows.write.parquet(path, partitionBy=divided_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a scratch table and read it back.
-
-    Unlike a cache the table outlives any executor, and later plans know its size and read only the columns they need.
-    """
-    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows` in the shared folder. Lighter than `materialize`, so it suits the state of a loop."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached inside a `with` block. Partitions lost with an executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -29,6 +29,9 @@ class Number(str):
     """A JSON number, kept as it was written."""
 
 
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean"}
+
+
 def per_text(function: Callable[[str | None], Any], result_type: str, texts: Column | str) -> Column:
     """Apply `function` to a text column in Arrow batches; `result_type` is the SQL type of what it returns."""
     spark_type = DataType.fromDDL(result_type)
@@ -58,9 +61,11 @@ def parse(text: str | None) -> dict | list | None:
     """The document if `text` is exactly one JSON object or array, else None."""
     if text is None:
         return None
-    standard = _QUOTED.sub(_double_quoted, text) if "'" in text else text
+    if "'" in text:
+        only_delimiters = '"' not in text and "\\'" not in text
+        text = text.replace("'", '"') if only_delimiters else _QUOTED.sub(_double_quoted, text)
     try:
-        document = json.loads(standard, parse_int=Number, parse_float=Number, parse_constant=_refuse)
+        document = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse)
     except (ValueError, RecursionError):
         return None
     return document if isinstance(document, dict | list) else None
@@ -68,7 +73,7 @@ def parse(text: str | None) -> dict | list | None:
 
 def type_name(value: Any) -> str:
     """`object`, `array`, `string`, `number`, `boolean` or `null`."""
-    return {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean"}.get(type(value), "null")
+    return _TYPE_NAMES.get(type(value), "null")
 
 
 def encodable(text: str) -> str:

@@ -7,9 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.functions.times import HOUR_MS, day_of, whole_steps
 from shoptrail.operators.clicks import arrival_ms
+from shoptrail.reuse import materialize
 
 
 def _median_over(days: int, value: Column | str) -> Column:
@@ -43,7 +43,8 @@ def forecast_day(clicks: DataFrame, first_day: date, target_day: date) -> DataFr
 
     def usual_share(part: str) -> DataFrame:
         per_day = history.groupBy("day", part).agg(F.sum("clicks").alias("clicks")).join(daily, "day")
-        return per_day.groupBy(part).agg(_median_over(len(days), F.col("clicks") / F.col("day_clicks")).alias(f"{part}_share"))
+        share = _median_over(len(days), F.col("clicks") / F.col("day_clicks"))
+        return per_day.groupBy(part).agg(share.alias(f"{part}_share"))
 
     volume = daily.where(F.col("day").isin(similar_days)).agg(_median_over(len(similar_days), "day_clicks")).scalar()
     return (

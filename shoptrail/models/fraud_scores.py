@@ -8,8 +8,8 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.functions.times import HOUR_MS, MINUTE_MS, whole_steps
+from shoptrail.reuse import materialize
 
 # For each measure: the value up to which it is ordinary, the value from which it is fully suspect, and how likely
 # a user with such a value is to be automated if nothing else is known.
@@ -69,7 +69,7 @@ def behaviour_measures(clicks: DataFrame, actions: DataFrame, blacklist: DataFra
         .groupBy("user_id")
         .agg(F.max("clicks").alias("peak_ad_day_clicks"))
     )
-    on_site = actions.groupBy("user_id").count().select(F.col("user_id").cast("string"), F.col("count").alias("site_actions"))
+    on_site = actions.groupBy(F.col("user_id").cast("string").alias("user_id")).agg(F.count("*").alias("site_actions"))
     listed = blacklist.select("user_id", F.lit(True).alias("listed")).distinct()
     return (
         rhythm.join(peaks, "user_id")
@@ -88,7 +88,9 @@ def fraud_scores(measures: DataFrame) -> DataFrame:
     """
     evidence = {name: _evidence(name, *limits) for name, limits in SIGNALS.items()}
     score = 1 - reduce(mul, (1 - chance for chance in evidence.values()))
-    strongest = F.greatest(*(F.struct(chance.alias("chance"), F.lit(name).alias("name")) for name, chance in evidence.items()))
+    strongest = F.greatest(
+        *(F.struct(chance.alias("chance"), F.lit(name).alias("name")) for name, chance in evidence.items())
+    )
     return measures.select(
         "user_id",
         score.alias("fraud_score"),

@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.folders import checkpoint, materialize
 from shoptrail.functions.counts import total
 from shoptrail.operators.actions import hot_sessions, session_actions
 from shoptrail.operators.graphs import STEPS_PER_QUERY, along_edges
 from shoptrail.operators.skew import lookup_join, salted_join
 from shoptrail.operators.timelines import with_following
+from shoptrail.reuse import checkpoint, materialize
 
 DIRECT_SOLVE_PAGES = 1_000
 """Up to this many pages, the chain's equations (a million coefficients at most) are solved directly."""
@@ -30,7 +30,9 @@ def next_page_predictions(transitions: DataFrame, test_from_second: int) -> Data
         .agg(best.alias("best"), F.sum("trained").alias("train_count"), F.sum("tested").alias("test_count"))
         .where((F.col("train_count") > 0) & (F.col("test_count") > 0))
         .select(
-            "from_page", F.col("best.to_page").alias("predicted_page"), "test_count", F.col("best.tested").alias("hit_count")
+            "from_page", F.col("best.to_page").alias("predicted_page"), "test_count", F.col("best.tested").alias(
+                "hit_count"
+            )
         )
     )
 
@@ -75,7 +77,9 @@ def payment_probabilities(
         (total("copies", F.col("pays")) / total("copies", leaves)).alias("pays_here"),
     )
     moves = lookup_join(outcomes.where(F.col("next_page") != F.col("page_id")), pages, "page_id").select(
-        F.col("next_page").alias("source"), F.col("page_id").alias("target"), (F.col("copies") / F.col("leaving")).alias("share")
+        F.col("next_page").alias("source"), F.col("page_id").alias("target"), (
+            F.col("copies") / F.col("leaving")
+        ).alias("share")
     )
     few_pages = pages.orderBy("page_id").limit(direct_solve_pages + 1).toArrow()
     if few_pages.num_rows <= direct_solve_pages:
@@ -96,16 +100,17 @@ def _solve_directly(pages: pa.Table, moves: DataFrame) -> DataFrame:
 
 def _solve_by_iteration(pages: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
     """Follow the walks backwards. `undecided` is the chance that one has not ended yet, which bounds the error."""
-    send = along_edges(moves)
     base = checkpoint(pages.select(F.col("page_id").alias("node"), F.col("pays_here").alias("chance")))
     state = base.withColumns({"chance": F.lit(0.0), "undecided": F.lit(1.0)})
-    while not state.where(F.col("undecided") > tolerance).isEmpty():
-        for _ in range(STEPS_PER_QUERY):
-            state = (
-                base.withColumn("undecided", F.lit(0.0))
-                .union(send(state).select("target", F.col("chance") * F.col("share"), F.col("undecided") * F.col("share")))
-                .groupBy("node")
-                .agg(F.sum("chance").alias("chance"), F.sum("undecided").alias("undecided"))
-            )
-        state = checkpoint(state)
+    share = F.col("share")
+    with along_edges(moves) as send:
+        while not state.where(F.col("undecided") > tolerance).isEmpty():
+            for _ in range(STEPS_PER_QUERY):
+                state = (
+                    base.withColumn("undecided", F.lit(0.0))
+                    .union(send(state).select("target", share * F.col("chance"), share * F.col("undecided")))
+                    .groupBy("node")
+                    .agg(F.sum("chance").alias("chance"), F.sum("undecided").alias("undecided"))
+                )
+            state = checkpoint(state)
     return state.drop("undecided")

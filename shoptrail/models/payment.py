@@ -9,11 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.functions.times import whole_steps
 from shoptrail.operators.actions import session_actions
 from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.timelines import collapse_copies
+from shoptrail.reuse import materialize
 
 _FEATURES = ["hour", "quarter_of_day", "page_id", "city_id", "gender", "professional", "age_5", "age_10"]
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.operators.actions import timed_actions
 from shoptrail.operators.products import product_clicks
 from shoptrail.operators.ranking import top_k
-from shoptrail.operators.skew import lookup_join, shuffle_width
+from shoptrail.operators.skew import lookup_join, salted_join, shuffle_width
+from shoptrail.reuse import materialize
 
 _FAVOURITE_CATEGORIES = 5
 _SHELF_LENGTH = 15
 _POSITIONS_PER_ROW = 1_000
+_COMMON_POSITIONS = 100
 
 
 def recommend_products(actions: DataFrame, before_second: int, k: int = 10) -> DataFrame:
@@ -79,7 +80,8 @@ def _offers_by_popularity(users: DataFrame, catalog: DataFrame) -> DataFrame:
         .repartition("user_id", "first")
         .select("user_id", F.explode(F.sequence("first", last)).alias("position"))
     )
-    offers = positions.join(_numbered_by_popularity(catalog), "position")
+    offered_to_most = F.col("position") <= _COMMON_POSITIONS
+    offers = salted_join(positions, _numbered_by_popularity(catalog), ["position"], offered_to_most, "inner")
     return offers.select("user_id", "product_id", (-1 / F.col("users")).alias("score"))
 
 

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.operators.sampling import DEFAULT_SEED
+from shoptrail.reuse import materialize
 from shoptrail.sources.schemas import NO_ID
 
 MAX_DIMENSIONS = 512
@@ -32,7 +32,10 @@ def category_profiles(actions: DataFrame, max_dimensions: int = MAX_DIMENSIONS)
         clicks.groupBy("user_id", place.alias("place"))
         .count()
         .groupBy("user_id")
-        .agg(F.sum("count").alias("click_count"), F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("clicks"))
+        .agg(
+            F.sum("count").alias("click_count"),
+            F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("clicks"),
+        )
         .select("user_id", "click_count", shares.alias("profile"))
     )
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.text import counts_to_json, exact_long
+from shoptrail.functions.text import counts_to_json
 from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_of, floor_to, time_label, whole_steps
 from shoptrail.operators.actions import timed_actions
 from shoptrail.operators.clicks import arrival_ms
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.skew import hot_keys
 from shoptrail.operators.timelines import with_latest_mark
+from shoptrail.reuse import materialize
 
 TOTAL_KEY = ("click_day", "area", "city", "ads_id")
 TOP_ADS = 3
@@ -85,8 +86,8 @@ def first_window_end() -> Column:
 
 def slide_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per slide of the window, ad and minute of their own time. A window is a sum of such rows."""
-    minute = floor_to(F.col("ts"), MINUTE_MS).alias("minute")
-    return clicks.groupBy(first_window_end().alias("slide_end"), "ads_id", minute).agg(F.count("*").alias("click_count"))
+    slide_end, minute = first_window_end().alias("slide_end"), floor_to(F.col("ts"), MINUTE_MS).alias("minute")
+    return clicks.groupBy(slide_end, "ads_id", minute).agg(F.count("*").alias("click_count"))
 
 
 def in_window(slide_end: Column, window_end: Column) -> Column:
@@ -136,8 +137,8 @@ def sliding_hour_peaks(clicks: DataFrame) -> DataFrame:
 
 
 def placed_orders(actions: DataFrame) -> DataFrame:
-    """`user_id` and `second` of every action in which a logged-in user orders products."""
-    return timed_actions(actions, "user_id", "order_product_ids").select("user_id", "second")
+    """`user_id` (as text, like a click's) and `second` of every action in which a logged-in user orders products."""
+    return timed_actions(actions, "user_id", "order_product_ids").select(F.col("user_id").cast("string"), "second")
 
 
 def order_attribution(clicks: DataFrame, actions: DataFrame, within_ms: int = HOUR_MS) -> DataFrame:
@@ -145,17 +146,17 @@ def order_attribution(clicks: DataFrame, actions: DataFrame, within_ms: int = HO
 
     Orders without such a click are counted under a null ad. Of simultaneous clicks the lowest ad id wins.
     """
-    orders = placed_orders(actions)
     marks = clicks.select(
-        exact_long(F.col("user_id")).alias("user_id"),
+        "user_id",
         whole_steps(F.col("ts") + (SECOND_MS - 1), SECOND_MS).alias("second"),
         F.struct((-F.col("ts")).alias("minus_ts"), "ads_id").alias("mark"),
-    ).where(F.col("user_id").isNotNull())
-    hot = hot_keys(orders.select("user_id").union(marks.select("user_id")), "user_id")
+    )
+    events = materialize(placed_orders(actions).unionByName(marks, allowMissingColumns=True), "clicks-and-orders")
     ordered_ms = F.col("second") * SECOND_MS
-    credited = F.when(ordered_ms + F.col("mark.minus_ts") <= within_ms, F.col("mark.ads_id"))
+    credited = F.when(ordered_ms + F.col("latest_mark.minus_ts") <= within_ms, F.col("latest_mark.ads_id"))
     return (
-        with_latest_mark(orders, marks, "user_id", hot)
+        with_latest_mark(events, "user_id", hot_keys(events, "user_id"))
+        .where(F.col("mark").isNull())
         .groupBy(day_of(ordered_ms).cast("string").alias("order_day"), credited.alias("ads_id"))
         .agg(F.sum("copies").alias("order_count"), F.count_distinct("user_id").alias("user_count"))
     )

@@ -20,7 +20,9 @@ def _one_row_each(rows: DataFrame, column: str, names: list[str]) -> DataFrame:
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Rows, nulls and exact different values of every column, from one scan."""
-    cells = [F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in table.columns]
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in table.columns
+    ]
     values = table.select(F.inline(F.array(*cells))).groupBy("column_name", "value").count()
     return (
         _one_row_each(values, "column_name", table.columns)
@@ -57,7 +59,9 @@ def dimension_audit(actions: DataFrame, users: DataFrame, products: DataFrame, c
         .groupBy("source_column", "key", "id")
         .agg(F.count("*").alias("uses"))
     )
-    known = [rows.select(F.lit(key).alias("key"), F.col(key).cast("string").alias("id")) for key, rows in dimensions.items()]
+    known = [
+        rows.select(F.lit(key).alias("key"), F.col(key).cast("string").alias("id")) for key, rows in dimensions.items()
+    ]
     matches = reduce(DataFrame.union, known).groupBy("key", "id").agg(F.count("*").alias("matches"))
     unknown = F.col("id").isNotNull() & F.col("matches").isNull()
     return (

@@ -16,11 +16,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.functions.counts import total
 from shoptrail.functions.text import split_ids
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.skew import hot_fingerprints, lookup_join, shuffle_width
+from shoptrail.reuse import materialize
 
 # Ship the counting code with the tasks that call it, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

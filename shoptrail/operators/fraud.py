@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.functions.counts import total
 from shoptrail.functions.times import DAY_MS, MINUTE_MS, floor_to
 from shoptrail.operators.skew import lookup_join
+from shoptrail.reuse import materialize
 
 CLICK_LIMIT = 100
 """The most clicks that a user may make on one ad in one day."""

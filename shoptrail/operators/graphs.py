@@ -6,80 +6,90 @@ a hub are salted; those that enter it are combined before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.folders import checkpoint, materialize
-from shoptrail.operators.skew import hot_keys, lookup_join, salted_join
+from shoptrail.operators.skew import SALT, copy_to_salts, hot_keys, lookup_join, salt_facts, shuffle_width
+from shoptrail.reuse import cached, checkpoint, materialize
 
 STEPS_PER_QUERY = 6
 
 
-def along_edges(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Prepare `edges` for a loop: the function returned hands each edge the state of its source `node`."""
+@contextmanager
+def along_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Partition `edges` once for a loop. The function given hands each edge the state of its source `node`."""
     hubs = hot_keys(edges, "source")
+    keys = ["source"] if hubs is None else ["source", SALT]
+    spread = edges if hubs is None else salt_facts(edges, hubs)
 
-    def send(state: DataFrame) -> DataFrame:
-        at_source = state.withColumnRenamed("node", "source").hint("shuffle_hash")
-        return salted_join(edges, at_source, ["source"], hubs, "inner")
+    with cached(spread.repartition(shuffle_width(edges), *keys)) as placed:
 
-    return send
+        def send(state: DataFrame) -> DataFrame:
+            at_source = state.withColumnRenamed("node", "source")
+            copied = at_source if hubs is None else copy_to_salts(at_source, hubs, shuffle_width(edges))
+            return placed.join(copied.hint("shuffle_hash"), keys)
 
+        # Only a cache that is already filled tells the planner how it is partitioned.
+        placed.count()
+        yield send
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """The weighted PageRank `score` of each `node`, with a summed error of at most `tolerance`.
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+    """The weighted PageRank `score` of each `node`; the errors of all scores sum to at most `tolerance`.
 
     Nodes without a way out share their score among all nodes, just as random jumps do. The scores are therefore a
     multiple of the solution of `x = inflow + damping * links * x` for any constant inflow, which can be iterated
-    without a global sum in every step. Between queries the inflow is set to what the scores lose per step, which
-    removes the slowest part of the error.
+    without a global sum in every step. Between queries the inflow is set to what a node loses in a step on average,
+    which removes the slowest part of the error. At the solution all nodes lose the same, so the spread of the
+    losses bounds the error that is left.
     """
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
-    send = along_edges(materialize(lookup_join(edges, leaving, "source").select("source", "target", share), "links"))
-
-    def step(scores: DataFrame, base: DataFrame) -> DataFrame:
-        passed = send(scores).select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
-        return passed.unionByName(base).groupBy("node").agg(F.sum("score").alias("score"))
-
-    scores = checkpoint(nodes.select("node", F.lit(1.0).alias("score")))
-    inflow = 1 - damping
-    while True:
-        base = scores.withColumn("score", F.lit(inflow))
-        for _ in range(STEPS_PER_QUERY):
-            scores = step(scores, base)
-        scores = checkpoint(scores)
-        # At the solution every node loses the same amount; the spread of the losses bounds the remaining error.
-        losses = step(scores, scores.withColumn("score", -F.col("score")))
-        inflow, spread = losses.agg(-F.avg("score"), F.stddev_pop("score")).first()
-        if inflow is None or 2 * spread <= tolerance * inflow * (1 - damping):
-            return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+    links = materialize(lookup_join(edges, leaving, "source").select("source", "target", share), "links")
+    score = F.col("score")
+
+    with along_edges(links) as send:
+
+        def step(scores: DataFrame, base: DataFrame) -> DataFrame:
+            passed = send(scores).select("target", score * F.col("share"))
+            return base.union(passed).groupBy("node").agg(F.sum(score).alias("score"))
+
+        scores = checkpoint(nodes.select("node", F.lit(1.0).alias("score")))
+        inflow = 1 - damping
+        while True:
+            base = scores.withColumn("score", F.lit(inflow))
+            for _ in range(STEPS_PER_QUERY):
+                scores = step(scores, base)
+            scores = checkpoint(scores)
+            gains = step(scores, scores.withColumn("score", -score)).select(score.alias("gain"))
+            inflow, spread, mass = (
+                gains.unionByName(scores, allowMissingColumns=True)
+                .agg(-F.avg("gain"), F.stddev_pop("gain") * F.count("gain"), F.sum(score))
+                .first()
+            )
+            if mass is None or 2 * spread <= tolerance * mass * (1 - damping):
+                return scores.withColumn("score", score / F.lit(mass))
 
 
 def hop_distances(start: DataFrame, edges: DataFrame) -> DataFrame:
-    """The `distance` of every `node` that can be reached from a `start` node, by breadth-first search to any depth."""
-    start = checkpoint(start.select("node"))
-    # A loop on every node keeps the nodes already reached, so each step reads the state only once.
-    ends = edges.select(F.col("target").alias("node")).union(start).distinct()
-    loops = ends.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    send = along_edges(materialize(edges.select("source", "target").union(loops), "links"))
-    stays = F.col("source") == F.col("target")
-
-    reached = start.withColumn("distance", F.lit(0))
-    for depth in count():
-        reached = (
-            send(reached)
-            .where(stays | (F.col("distance") == depth))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min(F.when(stays, F.col("distance")).otherwise(depth + 1)).alias("distance"))
-        )
-        if (depth + 1) % STEPS_PER_QUERY == 0:
-            reached = checkpoint(reached)
-            if reached.where(F.col("distance") > depth).isEmpty():
-                return reached
+    """The `distance` of every `node` that can be reached from a `start` node, by breadth-first search to any depth.
+
+    Each level reads the stored edges once, and shuffles only those that leave the nodes found last.
+    """
+    reached = frontier = materialize(start.select("node", F.lit(0).alias("distance")), "frontier")
+    for distance in count(1):
+        leaving = lookup_join(edges, frontier.select(F.col("node").alias("source")), "source", "left_semi")
+        found = leaving.select(F.col("target").alias("node")).distinct().join(reached, "node", "left_anti")
+        frontier = materialize(found.withColumn("distance", F.lit(distance)), "frontier")
+        if frontier.isEmpty():
+            return reached
+        reached = reached.union(frontier)
+        if distance % STEPS_PER_QUERY == 0:
+            reached = materialize(reached, "reached")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -93,10 +103,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_undirected(edges), "edges")
     while not edges.isEmpty():
         seed = F.lit(len(merges))
-        lower_end = F.when(F.xxhash64(seed, "source") < F.xxhash64(seed, "target"), F.col("source"))
-        offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.otherwise(F.col("target")))
+        source_is_lower = F.xxhash64(seed, "source") < F.xxhash64(seed, "target")
+        lower_end = F.when(source_is_lower, F.col("source")).otherwise(F.col("target"))
+        offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("offer"))
         lowest = F.min_by("offer", F.xxhash64(seed, "offer")).alias("component")
-        merge = materialize(offers.toDF("node", "offer").groupBy("node").agg(lowest), "merges")
+        merge = materialize(offers.groupBy("node").agg(lowest), "merges")
         merges.append(merge)
         contracted = _relabel(_relabel(edges, "source", merge, edges), "target", merge, edges)
         edges = materialize(_undirected(contracted), "edges")

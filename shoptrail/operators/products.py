@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.functions.text import split_ids
 from shoptrail.functions.times import time_label
 from shoptrail.operators import graphs
 from shoptrail.operators.actions import ACTION_KINDS, hot_sessions, session_actions, timed_actions
 from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.timelines import with_following
+from shoptrail.reuse import materialize
 from shoptrail.sources.schemas import NO_ID
 
 

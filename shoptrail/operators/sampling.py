@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.functions.times import floor_to, time_label
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.sessions import session_details, session_summaries
 from shoptrail.operators.skew import lookup_join
+from shoptrail.reuse import materialize
 
 SAMPLE_SIZE = 1_000
 DEFAULT_SEED = 42
@@ -35,23 +35,24 @@ def hourly_quota(summaries: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     Every hour takes the nearest whole number on its own, so quotas may be 0 and need not sum to `size`.
     """
     hours = _with_hour(summaries).groupBy("hour").agg(F.count("*").alias("session_count"))
-    all_sessions = hours.agg(F.sum("session_count")).scalar()
+    # The unpartitioned window sees one row per hour of the calendar.
+    all_sessions = F.sum("session_count").over(Window.partitionBy())
     share = F.floor(F.col("session_count").cast("double") * size / all_sessions + 0.5)
     return hours.withColumn("quota", F.least("session_count", share))
 
 
 def sample_sessions(
-    actions: DataFrame, hot: Column | None, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
+    actions: DataFrame, summaries: DataFrame, hot: Column | None, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """About `size` sessions, drawn from each start hour in proportion to its traffic, with their details.
 
-    The draw works on ids and start times alone; keyword and product lists are built only for the sessions drawn.
+    The draw works on the `session_summaries` of `actions`, which it reads twice. Keyword and product lists are built
+    only for the sessions drawn.
     """
-    starts = materialize(session_summaries(actions).select("session_id", "start_second"), "session-starts")
-    lots = _with_hour(starts).withColumn("lot", _lot("session_id", seed))
+    lots = _with_hour(summaries).withColumn("lot", _lot("session_id", seed))
     drawn = (
         top_k(lots, size, ["lot", "session_id"], per=["hour"])
-        .join(hourly_quota(starts, size), "hour")
+        .join(hourly_quota(summaries, size), "hour")
         .where(F.col("rank_no") <= F.col("quota"))
     )
     drawn_ids = materialize(drawn.select("session_id"), "drawn-sessions")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.counts import total
 from shoptrail.functions.text import normalize_keyword
 from shoptrail.operators.actions import hot_sessions, session_actions
-from shoptrail.operators.products import product_clicks
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.timelines import with_latest_mark
+from shoptrail.sources.schemas import NO_ID
+
+
+def _is_search() -> Column:
+    return F.col("search_keyword").rlike(r"[^ \t\r\n]")
 
 
 def searches(actions: DataFrame) -> DataFrame:
     """The actions whose search text is not blank, with its normal form as `keyword`."""
-    typed = F.col("search_keyword")
-    return actions.where(typed.rlike(r"[^ \t\r\n]")).withColumn("keyword", normalize_keyword(typed))
+    return actions.where(_is_search()).withColumn("keyword", normalize_keyword(F.col("search_keyword")))
 
 
 def daily_top_keywords(actions: DataFrame, k: int = 10) -> DataFrame:
@@ -32,16 +35,23 @@ def daily_top_keywords(actions: DataFrame, k: int = 10) -> DataFrame:
 
 def search_click_attribution(actions: DataFrame) -> DataFrame:
     """Per keyword: its searches, and the product clicks for which it was the session's latest search."""
-    searched = session_actions(searches(actions)).select("session_id", "second", F.col("keyword").alias("mark"))
-    clicks = session_actions(product_clicks(actions)).select("session_id", "second", "product_id")
-    credited = with_latest_mark(clicks, searched, "session_id", hot_sessions(actions)).where(F.col("mark").isNotNull())
-    is_click = F.col("product_id").isNotNull()
+    product_id = F.nullif("click_product_id", F.lit(NO_ID))
+    events = session_actions(actions.where(product_id.isNotNull() | _is_search())).select(
+        "session_id",
+        "second",
+        F.when(_is_search(), normalize_keyword(F.col("search_keyword"))).alias("mark"),
+        product_id.alias("product_id"),
+    )
+    clicked = F.col("product_id").isNotNull()
+    as_search_and_as_click = F.stack(F.lit(2), "mark", F.lit(None), F.when(clicked, F.col("latest_mark")), "product_id")
     return (
-        credited.unionByName(searched, allowMissingColumns=True)
-        .groupBy(F.col("mark").alias("keyword"))
+        with_latest_mark(events, "session_id", hot_sessions(actions))
+        .select("copies", as_search_and_as_click.alias("keyword", "product_id"))
+        .where(F.col("keyword").isNotNull())
+        .groupBy("keyword")
         .agg(
-            F.count_if(~is_click).alias("search_count"),
-            total("copies").alias("click_count"),
+            total("copies", ~clicked).alias("search_count"),
+            total("copies", clicked).alias("click_count"),
             F.count_distinct("product_id").alias("product_count"),
         )
     )

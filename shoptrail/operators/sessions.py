@@ -75,26 +75,25 @@ def session_details(actions: DataFrame, hot: Column | None) -> DataFrame:
         copies_of(timed),
     )
     if hot is None:
-        pieces = _as_pieces(steps)
+        pieces = as_summaries(steps)
     else:
-        minute = floor_to(F.col("start_second"), _DETAIL_SLICE_SECONDS).alias("minute")
-        minutes = _join_pieces(_as_pieces(collapse_copies(steps.where(hot))), minute).drop("minute")
-        pieces = _as_pieces(steps.where(~hot)).unionByName(minutes)
+        minute = floor_to(F.col("second"), _DETAIL_SLICE_SECONDS).alias("second")
+        minutes = _join_pieces(as_summaries(collapse_copies(steps.where(hot))), minute)
+        pieces = as_summaries(steps.where(~hot)).unionByName(minutes.withColumn("copies", F.lit(1)))
     lists = [F.coalesce(name, F.lit("")).alias(name) for name in DETAIL_LISTS]
     return _join_pieces(pieces).select("session_id", *metric_columns(), *lists)
 
 
-def _as_pieces(steps: DataFrame) -> DataFrame:
-    further = (F.col("copies") - 1).cast("int")
-    repeated = {name: F.concat(name, F.repeat(F.concat(F.lit(","), name), further)) for name in DETAIL_LISTS}
-    return as_summaries(steps).withColumns(repeated).drop("second", "copies")
-
-
 def _join_pieces(pieces: DataFrame, *within: Column) -> DataFrame:
+    """Join each list's texts in order, every one `copies` times. A list without any text stays null."""
+
     def joined(name: str) -> Column:
-        piece = F.when(F.col(name).isNotNull(), F.struct("start_second", F.col(name).alias("text")))
-        texts = F.sort_array(F.collect_list(piece))["text"]
-        return F.when(F.size(F.collect_list(piece)) > 0, F.array_join(texts, ",")).alias(name)
+        piece = F.struct(
+            "start_second", F.concat(F.lit(","), name).alias("text"), F.col("copies").cast("int").alias("copies")
+        )
+        ordered = F.sort_array(F.collect_list(F.when(F.col(name).isNotNull(), piece)))
+        texts = F.transform(ordered, lambda entry: F.repeat(entry["text"], entry["copies"]))
+        return F.when(F.count(name) > 0, F.substr(F.array_join(texts, ""), F.lit(2))).alias(name)
 
     return pieces.groupBy("session_id", *within).agg(*summary_merge(), *map(joined, DETAIL_LISTS))
 

@@ -64,7 +64,8 @@ def heavy_products(actions: DataFrame, min_share: float = 0.0015) -> DataFrame:
             F.count("*").alias("clicks"),
         )
     )
-    merged = summaries.agg(
+    # Grouped, because an ungrouped merge fails on a partition that holds no summary.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), F.lit(_TRACKED_ITEMS)).alias("summary"),
         F.sum("clicks").alias("total_clicks"),
     )

@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.reuse import estimated_bytes
+
 MIN_HOT_ROWS_SETTING = "spark.shoptrail.minHotRows"
 """Keys with fewer rows than this session setting are never treated as hot."""
 
-_DEFAULT_MIN_HOT_ROWS = 2_000
+SALT = "_salt"
+
+_DEFAULT_MIN_HOT_ROWS = 20_000
 _SIGHTINGS_OF_A_HOT_KEY = 20
 _HOT_KEYS_PER_TASK = 4
 
@@ -26,10 +30,12 @@ def shuffle_width(rows: DataFrame) -> int:
 def hot_fingerprints(rows: DataFrame, *keys: str) -> list[int]:
     """The `xxhash64` of every key that holds over a quarter of an average task's rows.
 
-    Shares are estimated in one pass over the key columns. By that definition there are at most four hot keys per
-    shuffle task, which bounds what is fetched whatever the size of the data.
+    By that definition there are at most four hot keys per shuffle task, which bounds what is fetched whatever the
+    size of the data. Shares are estimated in one pass over the key columns, which a tiny input is spared.
     """
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    if estimated_bytes(rows.select(*keys)) < min_rows:
+        return []
     most = _HOT_KEYS_PER_TASK * shuffle_width(rows)
     sightings = (
         rows.select(*keys)
@@ -53,7 +59,7 @@ def hot_keys(rows: DataFrame, *keys: str) -> Column | None:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def lookup_join(
@@ -70,15 +76,19 @@ def lookup_join(
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Column | None, how: str) -> DataFrame:
-    """Join with the `hot` keys' facts spread over all tasks and only those keys' lookup rows copied to each.
-
-    The salt is the number of the partition that a fact comes from, which a repeated task reproduces.
-    """
+    """Join with the `hot` keys' facts spread over all tasks and only those keys' lookup rows copied to each."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     if hot is None:
         return facts.join(lookup, keys, how)
-    salts = shuffle_width(facts)
-    salted = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salt_facts(facts, hot).join(copy_to_salts(lookup, hot, shuffle_width(facts)), [*keys, SALT], how).drop(SALT)
+
+
+def salt_facts(facts: DataFrame, hot: Column) -> DataFrame:
+    """Salt the `hot` rows with the number of the partition they are in, which a repeated task reproduces."""
+    return facts.withColumn(SALT, F.when(hot, F.spark_partition_id() % shuffle_width(facts)).otherwise(0))
+
+
+def copy_to_salts(lookup: DataFrame, hot: Column, salts: int) -> DataFrame:
+    """The other side of `salt_facts`: one copy of every `hot` row for each of the `salts`."""
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))

@@ -33,6 +33,11 @@ def check_tasks(tasks: DataFrame) -> DataFrame:
     return tasks.select("task_id", "conditions", checked).select("task_id", "conditions", "checked.*")
 
 
+def valid_tasks(checked: DataFrame) -> DataFrame:
+    """Those of the `check_tasks` that have no problem."""
+    return checked.where(F.col("problem").isNull())
+
+
 def _age_bin(age: Column) -> Column:
     return F.least(F.greatest(age, F.lit(_YOUNGEST_BIN)), F.lit(_OLDEST_BIN)).cast("int")
 
@@ -63,6 +68,17 @@ def _with_age(actions: DataFrame, users: DataFrame) -> DataFrame:
     return lookup_join(actions.where(F.col("user_id").isNotNull()), ages, "user_id")
 
 
+def audience_sizes(actions: DataFrame, users: DataFrame, checked: DataFrame) -> DataFrame:
+    """Every one of the `check_tasks` with its `problem`, and the actions and different users that it selects."""
+    per_user = actions.groupBy("user_id", "action_date").agg(F.count("*").alias("actions"))
+    ages = collapse_copies(users.select("user_id", "age"))
+    selected = for_each_task(per_user.join(ages, "user_id"), valid_tasks(checked))
+    sizes = selected.groupBy("task_id").agg(
+        F.sum(F.col("actions") * F.col("copies")).alias("action_count"), F.count_distinct("user_id").alias("user_count")
+    )
+    return checked.select("task_id", "problem").join(sizes, "task_id", "left").fillna(0)
+
+
 def session_stats_per_task(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """All, short and shallow sessions of each valid task; zeros for one that selects nothing.
 

@@ -63,38 +63,26 @@ def _spread_copies(rows: DataFrame, ahead: int) -> DataFrame:
     return spread.withColumn("copies", F.when(F.col("_copy") == -ahead, F.col("copies") - ahead).otherwise(1))
 
 
-def with_latest_mark(probes: DataFrame, marks: DataFrame, key: str, hot: Column | None) -> DataFrame:
-    """As-of join: give each probe the `mark` of its key with the greatest `second` that is not after its own.
+def with_latest_mark(rows: DataFrame, key: str, hot: Column | None) -> DataFrame:
+    """As-of lookup: add `latest_mark`, the key's non-null `mark` with the greatest `second` not after the row's.
 
-    `marks` has the columns `key`, `second` and `mark`; within one second the smallest mark wins. Equal probes may
-    come back as one row, so the result has `copies`. A hot key is cut into slices of time, and each slice starts
-    with the mark that the slices before it end on.
+    Within one second the smallest mark wins. Equal rows may come back as one, so the result has `copies`. A hot key
+    is cut into slices of time, and each slice starts with the mark that the slices before it end on.
     """
-    rows = probes.withColumn("_probe", F.lit(True)).unionByName(
-        marks.withColumn("_probe", F.lit(False)), allowMissingColumns=True
-    )
-    rows = rows.withColumns({"copies": F.coalesce(copies_of(rows), F.lit(1)), "_slice": F.lit(0).cast("long")})
+    newest_first = F.when(F.col("mark").isNotNull(), F.struct((-F.col("second")).alias("age"), "mark"))
+    whole = (rows if hot is None else rows.where(~hot)).withColumns({"copies": copies_of(rows), "_slice": F.lit(0)})
     if hot is not None:
         sliced = collapse_copies(rows.where(hot)).withColumn("_slice", floor_to(F.col("second"), _CARRY_SLICE_SECONDS))
-        rows = rows.where(~hot).unionByName(sliced).unionByName(_carried_marks(sliced, key), allowMissingColumns=True)
-    so_far = (
-        Window.partitionBy(key, "_slice")
-        .orderBy("second", "_probe", F.desc("mark"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    marked = rows.withColumn("mark", F.last("mark", ignorenulls=True).over(so_far))
-    return marked.where("_probe").drop("_probe", "_slice")
-
-
-def _carried_marks(sliced: DataFrame, key: str) -> DataFrame:
-    newest_first = F.when(~F.col("_probe"), F.struct((-F.col("second")).alias("age"), "mark"))
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.groupBy(key, "_slice")
-        .agg(F.min(newest_first)["mark"].alias("mark"))
-        .withColumn("mark", F.last("mark", ignorenulls=True).over(earlier))
-        .withColumns({"second": F.col("_slice") - 1, "_probe": F.lit(False)})
-    )
+        earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            sliced.groupBy(key, "_slice")
+            .agg(F.min(newest_first).alias("last"))
+            .select(key, "_slice", F.min("last").over(earlier_slices)["mark"].alias("mark"))
+            .withColumn("second", F.col("_slice") - 1)
+        )
+        whole = whole.unionByName(sliced).unionByName(carried, allowMissingColumns=True)
+    latest = F.min(newest_first).over(Window.partitionBy(key, "_slice").orderBy("second"))
+    return whole.withColumn("latest_mark", latest["mark"]).where(F.col("copies").isNotNull()).drop("_slice")
 
 
 def gap_cells(rows: DataFrame, key: str, time: str, item: str, gap: int) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.folders import materialize
 from shoptrail.functions.text import exact_long
 from shoptrail.functions.times import SECOND_MS, day_of, time_label
 from shoptrail.operators.actions import timed_actions
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.timelines import gap_cells, split_on_gaps
+from shoptrail.reuse import materialize
 
 VISIT_GAP_SECONDS = 30 * 60
 
@@ -32,7 +32,7 @@ def user_retention(actions: DataFrame) -> DataFrame:
 def user_gap_visits(actions: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Each user's visits, cut at every pause longer than `gap_seconds`, with the session ids that each one spans."""
     cells = gap_cells(timed_actions(actions, "user_id"), "user_id", "second", "session_id", gap_seconds)
-    return split_on_gaps(cells, "user_id", "session_id", gap_seconds).select(
+    return split_on_gaps(materialize(cells, "visit-cells"), "user_id", "session_id", gap_seconds).select(
         "user_id",
         F.col("run_no").alias("visit_no"),
         time_label(F.col("first")).alias("start_time"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shoptrail.folders import scratch_folder
 from shoptrail.plans.common import CLICKS_SQL, COUNTERS_SQL, ORDERS_SQL, SECOND_PART_FROM, arrived_before
 from shoptrail.sinks.stores import TableStore
-from shoptrail.sources.streams import stream_table
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.streams import read_click_stream, stream_table
+from shoptrail.sources.tables import read_table, table_path
 from shoptrail.streaming.bans import BlacklistJob, InclusiveBlacklistJob
 from shoptrail.streaming.clickers import AudienceJob, ClickRunsJob, DailyCountersJob
 from shoptrail.streaming.conversion import ConversionJob, clicks_and_orders
@@ -154,12 +154,23 @@ GROUP BY ads_id
 """
 
 
-def ad_realtime_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole streaming job: bans, counters, totals, area leaders and trends, as its serving store holds them."""
+def ad_realtime_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    source: str | None = None,
+    store: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """The whole streaming job: bans, counters, totals, area leaders and trends, as its serving store holds them.
+
+    The `source` is `ads_log` and the `store` and `checkpoint` lie in `output`, unless other locations are given.
+    """
     folder = _folder(spark, output)
-    store = TableStore(spark, f"{folder}/store")
-    RealtimeJob(spark, folder, store, _listed(spark, data_dir)).catch_up(stream_table(spark, data_dir, "ads_log"))
-    return store.read()
+    serving = TableStore(spark, store or f"{folder}/store")
+    records = read_click_stream(spark, source or table_path(data_dir, "ads_log"))
+    RealtimeJob(spark, folder, serving, _listed(spark, data_dir)).catch_up(records, checkpoint)
+    return serving.read()
 
 
 AD_REALTIME_JOB_SQL = f"""
@@ -255,7 +266,9 @@ GROUP BY ALL
 
 def ad_conversion_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each day's clicks on each ad, and how many of them an order followed within half an hour."""
-    events = clicks_and_orders(stream_table(spark, data_dir, "ads_log"), stream_table(spark, data_dir, "user_visit_action"))
+    events = clicks_and_orders(
+        stream_table(spark, data_dir, "ads_log"), stream_table(spark, data_dir, "user_visit_action")
+    )
     return ConversionJob(spark, _folder(spark, output)).catch_up(events).result()
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.folders import scratch_folder, write_and_read
+from shoptrail.folders import scratch_folder
+from shoptrail.functions.times import SECOND_MS, epoch_seconds, floor_to
 from shoptrail.operators import ads, fraud, sketches
 from shoptrail.plans.common import CLICKS_SQL, COUNTERS_SQL, ORDERS_SQL, read_clicks
+from shoptrail.reuse import materialize, write_and_read
 from shoptrail.sources.tables import read_actions, read_table
 
 
@@ -45,6 +48,25 @@ GROUP BY click_day, ads_id, ROLLUP (area, city)
 """
 
 
+def last_hour_clicks(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Each ad's clicks per minute as the dashboard showed them at the time `as_of`, by default at the log's end."""
+    slides = materialize(ads.slide_counts(read_clicks(spark, data_dir)), "slides")
+    if as_of is None:
+        window_end = slides.agg(F.max("slide_end")).scalar()
+    else:
+        window_end = floor_to(F.lit(epoch_seconds(as_of) * SECOND_MS), ads.SLIDE_MS)
+    return ads.last_hour_clicks(slides, window_end).drop("first_minute")
+
+
+LAST_HOUR_CLICKS_SQL = f"""
+WITH {CLICKS_SQL}
+SELECT ads_id, strftime(make_timestamp(ts * 1000), '%H:%M') AS minute_label, count(*) AS click_count
+FROM clicks
+WHERE arrival >= (SELECT (max(arrival) // 20000 + 1) * 20000 - 3600000 FROM clicks)
+GROUP BY ALL
+"""
+
+
 def ad_sliding_hour_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's busiest sliding hour of each day."""
     return ads.sliding_hour_peaks(read_clicks(spark, data_dir))

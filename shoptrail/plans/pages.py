@@ -25,6 +25,17 @@ def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGE_TRANSITION_COUNTS_SQL = f"WITH {timed_sql()}, {TRANSITIONS_SQL} SELECT * FROM transitions"
 
 
+def page_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic on each page where a hop of the main flow begins, which needs no sorting of sessions."""
+    return pages.page_visit_counts(pages.page_steps(read_actions(spark, data_dir)), pages.MAIN_FLOW)
+
+
+PAGE_VISIT_COUNTS_SQL = f"""
+WITH {timed_sql()}
+SELECT page_id, count(*) AS visit_count FROM timed WHERE page_id BETWEEN 1 AND 6 GROUP BY ALL
+"""
+
+
 def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, exits, bounces and dwell time of every page."""
     return pages.page_engagement(_transitions(spark, data_dir))

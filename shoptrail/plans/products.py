@@ -82,7 +82,9 @@ GROUP BY ALL
 def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five others that are most often in the same order."""
     partners = baskets.top_partners(baskets.distinct_baskets(read_actions(spark, data_dir), "order_product_ids"))
-    return partners.select(F.col("anchor").alias("product_id"), "rank_no", F.col("partner").alias("other_id"), "basket_count")
+    return partners.select(
+        F.col("anchor").alias("product_id"), "rank_no", F.col("partner").alias("other_id"), "basket_count"
+    )
 
 
 PRODUCTS_ORDERED_TOGETHER_SQL = """

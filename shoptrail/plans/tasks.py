@@ -6,21 +6,30 @@ Each job first checks the tasks and writes them to `checked_tasks` in `output`,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptrail.folders import scratch_folder, write_and_read
+from shoptrail.folders import scratch_folder
 from shoptrail.operators import tasks
 from shoptrail.plans.common import POPULARITY_SQL, category_counts_sql, timed_sql
+from shoptrail.reuse import write_and_read
 from shoptrail.sources.tables import read_actions, read_table
 
 
+def _checked_tasks(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    path = f"{output or scratch_folder(spark, 'tasks')}/checked_tasks"
+    return write_and_read(tasks.check_tasks(read_table(spark, data_dir, "report_tasks")), path)
+
+
 def _inputs(spark: SparkSession, data_dir: str, output: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    folder = output or scratch_folder(spark, "tasks")
-    checked = write_and_read(tasks.check_tasks(read_table(spark, data_dir, "report_tasks")), f"{folder}/checked_tasks")
-    valid = checked.where(F.col("problem").isNull())
+    valid = tasks.valid_tasks(_checked_tasks(spark, data_dir, output))
     return read_actions(spark, data_dir), read_table(spark, data_dir, "user_info"), valid
 
 
+def all_tasks_audience_sizes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For every stored task, why it is skipped or how many actions and users it selects."""
+    users = read_table(spark, data_dir, "user_info")
+    return tasks.audience_sizes(read_actions(spark, data_dir), users, _checked_tasks(spark, data_dir, output))
+
+
 # Assumes that no value in the conditions holds a quote.
 _SELECTED_SQL = """parsed AS (
     SELECT task_id, try_cast(replace(conditions, '''', '"') AS JSON) AS c FROM report_tasks

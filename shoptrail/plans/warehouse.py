@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.folders import scratch_folder, write_and_read
+from shoptrail.folders import scratch_folder
 from shoptrail.operators import actions, audits
 from shoptrail.plans.common import KIND_SQL, SECOND_DELIVERY_FROM, timed_sql
+from shoptrail.reuse import write_and_read
 from shoptrail.sinks.catalog import WAREHOUSE_TABLES, create_database, load_warehouse
 from shoptrail.sinks.deliveries import ActionArchive, SessionTable
 from shoptrail.sources.schemas import SCHEMAS

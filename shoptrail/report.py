@@ -2,58 +2,105 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Collection
-from functools import partial, reduce
+from collections.abc import Callable, Collection
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import run_together
 from shoptrail.conditions import ConditionsError, parse_conditions
-from shoptrail.folders import materialize
+from shoptrail.folders import claim
 from shoptrail.operators import categories, pages, sampling, sessions
 from shoptrail.operators.actions import hot_sessions, sessionless_actions
 from shoptrail.operators.audience import repeat_copies, select_actions, tag_task
+from shoptrail.reuse import materialize
+from shoptrail.sinks import jdbc
 from shoptrail.sinks.tables import RunTable
 from shoptrail.sources.schemas import SCHEMAS
 
 
+class _Analyses:
+    """The five analyses of one audience. What two of them share is computed once."""
+
+    def __init__(self, audience: DataFrame, conditions: str, seed: int):
+        self.audience, self.conditions, self.seed = audience, conditions, seed
+
+    @cached_property
+    def _summaries(self) -> DataFrame:
+        return materialize(sessions.session_summaries(self.audience), "session-summaries")
+
+    @cached_property
+    def _leaders(self) -> DataFrame:
+        return materialize(categories.top_categories(self.audience), "top-categories")
+
+    def session_stats(self) -> DataFrame:
+        return sessions.session_stats(self._summaries).select(F.lit(self.conditions).alias("conditions"), "*")
+
+    def session_sample(self) -> DataFrame:
+        return sampling.sample_sessions(self.audience, self._summaries, hot_sessions(self.audience), seed=self.seed)
+
+    def top_categories(self) -> DataFrame:
+        return self._leaders
+
+    def top_category_sessions(self) -> DataFrame:
+        return categories.top_category_sessions(self.audience, self._leaders)
+
+    def page_conversion(self) -> DataFrame:
+        transitions = pages.page_transitions(pages.page_steps(self.audience), hot_sessions(self.audience))
+        flow = parse_conditions(self.conditions).page_flow
+        return pages.page_conversion(pages.page_transition_counts(transitions), flow)
+
+
 class _Result(NamedTuple):
+    compute: Callable[[_Analyses], DataFrame]
+    subject: str
     columns: str
     control_total: str
-    needs_sessions: bool
 
 
+# Results on one subject are stored in turn, and the subjects side by side.
 _RESULTS = {
     "session_stat_info": _Result(
-        "conditions string, session_count bigint, short_pct double, long_pct double, shallow_pct double, "
-        "deep_pct double",
+        _Analyses.session_stats,
+        subject="sessions",
+        columns=(
+            "conditions string, session_count bigint, short_pct double, long_pct double, shallow_pct double, "
+            "deep_pct double"
+        ),
         control_total="sum(session_count)",
-        needs_sessions=True,
     ),
     "random_session_info": _Result(
-        "start_hour string, draw_no int, session_id string, start_time string, step_length bigint, "
-        "visit_length bigint, search_keywords string, click_product_ids string, order_product_ids string, "
-        "pay_product_ids string",
+        _Analyses.session_sample,
+        subject="sessions",
+        columns=(
+            "start_hour string, draw_no int, session_id string, start_time string, step_length bigint, "
+            "visit_length bigint, search_keywords string, click_product_ids string, order_product_ids string, "
+            "pay_product_ids string"
+        ),
         control_total="count(DISTINCT start_hour)",
-        needs_sessions=True,
     ),
     "category_top10": _Result(
-        "rank_no int, category_id string, click_count bigint, order_count bigint, pay_count bigint",
+        _Analyses.top_categories,
+        subject="categories",
+        columns="rank_no int, category_id string, click_count bigint, order_count bigint, pay_count bigint",
         control_total="sum(click_count + order_count + pay_count)",
-        needs_sessions=False,
     ),
     "top10": _Result(
-        "category_id string, rank_no int, session_id string, click_count bigint",
+        _Analyses.top_category_sessions,
+        subject="categories",
+        columns="category_id string, rank_no int, session_id string, click_count bigint",
         control_total="sum(click_count)",
-        needs_sessions=False,
     ),
     "page_conversion": _Result(
-        "page_step string, transition_count bigint, visit_count bigint, rate double",
+        _Analyses.page_conversion,
+        subject="pages",
+        columns="page_step string, transition_count bigint, visit_count bigint, rate double",
         control_total="sum(transition_count)",
-        needs_sessions=True,
     ),
 }
 
@@ -68,12 +115,11 @@ class OfflineReport:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark, self.folder = spark, folder
         self.tables = {
             name: RunTable(spark, f"{folder}/{name}", f"task_id string, {result.columns}")
             for name, result in _RESULTS.items()
         }
-        self.tasks = RunTable(spark, f"{folder}/tasks", SCHEMAS["report_tasks"])
         self.quarantine = RunTable(
             spark, f"{folder}/quarantine", f"task_id string, {SCHEMAS['user_visit_action']}, verdict string"
         )
@@ -100,29 +146,16 @@ class OfflineReport:
         audience = select_actions(actions, users, parsed)
         if len(missing) > 1:
             audience = materialize(audience, "audience")
-        hot = hot_sessions(audience) if {"random_session_info", "page_conversion"} & set(missing) else None
-
-        def compute(name: str) -> DataFrame:
-            match name:
-                case "session_stat_info":
-                    stats = sessions.session_stats(sessions.session_summaries(audience))
-                    return stats.select(F.lit(conditions).alias("conditions"), "*")
-                case "random_session_info":
-                    return sampling.sample_sessions(audience, hot, seed=seed)
-                case "category_top10":
-                    return categories.top_categories(audience)
-                case "top10":
-                    leaders = materialize(categories.top_categories(audience), "top-categories")
-                    return categories.top_category_sessions(audience, leaders)
-                case _:
-                    transitions = pages.page_transitions(pages.page_steps(audience), hot)
-                    return pages.page_conversion(pages.page_transition_counts(transitions), parsed.page_flow)
-
-        def store(name: str) -> None:
-            self.tables[name].append(tag_task(compute(name), task_id), task_id)
-
-        steps = [partial(store, name) for name in missing]
-        if any(_RESULTS[name].needs_sessions for name in results):
+        analyses = _Analyses(audience, conditions, seed)
+
+        def store(subject: str) -> None:
+            for name in missing:
+                if _RESULTS[name].subject == subject:
+                    self.tables[name].append(tag_task(_RESULTS[name].compute(analyses), task_id), task_id)
+
+        subjects = {_RESULTS[name].subject for name in results}
+        steps = [partial(store, subject) for subject in subjects]
+        if subjects & {"sessions", "pages"}:
             unusable = tag_task(repeat_copies(sessionless_actions(audience)), task_id)
             steps.append(partial(self.quarantine.append, unusable, task_id))
         run_together(self.spark, *steps)
@@ -142,12 +175,18 @@ class OfflineReport:
         ]
         return tag_task(reduce(DataFrame.union, totals), task_id)
 
+    def export(self, task_id: str, database: jdbc.Database) -> None:
+        """Copy the task's results to tables of the same names in `database`, skipping those that have them."""
+        # Some databases cannot test their long text type for equality.
+        of_task = F.col("task_id").startswith(task_id) & (F.length("task_id") == len(task_id))
+        for name, table in self.tables.items():
+            jdbc.create_table(self.spark, database, name, table.schema)
+            if jdbc.read_jdbc(self.spark, database, name).where(of_task).isEmpty():
+                jdbc.jdbc_append(table.read(task_id), database, name)
+
     def _register(self, task_id: str, conditions: str) -> None:
         """Record the task's conditions, so that a restart cannot mix the results of two audiences."""
-        if self.tasks.has(task_id):
-            recorded = self.tasks.read(task_id).first()["conditions"]
-            if parse_conditions(recorded) != parse_conditions(conditions):
-                raise ConditionsError(f"task {task_id} was started with other conditions: {recorded}")
-        else:
-            task = self.spark.range(1, numPartitions=1).select(F.lit(conditions).alias("conditions"))
-            self.tasks.append(tag_task(task, task_id), task_id)
+        folder = f"{self.folder}/conditions/run={quote(task_id, safe='')}"
+        meaning = hashlib.sha256(repr(parse_conditions(conditions)).encode()).hexdigest()
+        if not claim(self.spark, folder, f"{meaning}.json", conditions):
+            raise ConditionsError(f"task {task_id} was started with other conditions; they are recorded in {folder}")

@@ -26,5 +26,7 @@ def overwrite_table(rows: DataFrame, table: str, partition_by: str | None = None
 def load_warehouse(spark: SparkSession, data_dir: str, database: str) -> None:
     """Replace the four warehouse tables of `database` with those in `data_dir`, unchanged."""
     create_database(spark, database)
-    loads = [partial(overwrite_table, read_table(spark, data_dir, name), f"{database}.{name}") for name in WAREHOUSE_TABLES]
+    loads = [
+        partial(overwrite_table, read_table(spark, data_dir, name), f"{database}.{name}") for name in WAREHOUSE_TABLES
+    ]
     run_together(spark, *loads)

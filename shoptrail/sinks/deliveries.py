@@ -46,14 +46,20 @@ class SessionTable:
     """One summary per session, updated from deliveries that are numbered 0, 1, 2 and so on."""
 
     def __init__(self, spark: SparkSession, path: str):
-        values = "start_second bigint, end_second bigint, step_length bigint, first_delivery bigint, last_delivery bigint"
-        self.summaries = KeyedTable(spark, path, "session_id string", values)
+        self.summaries = KeyedTable(
+            spark,
+            path,
+            "session_id string",
+            "start_second bigint, end_second bigint, step_length bigint, first_delivery bigint, last_delivery bigint",
+        )
 
     def merge(self, delivery: DataFrame, number: int) -> None:
         """Fold a delivery of actions into the sessions that it touches. One that was merged before is ignored."""
         if number > 0 and not self.summaries.has(number - 1):
             raise ValueError(f"delivery {number} cannot be merged before delivery {number - 1}")
-        numbered = session_summaries(delivery).withColumns(dict.fromkeys(("first_delivery", "last_delivery"), F.lit(number)))
+        numbered = session_summaries(delivery).withColumns(
+            {"first_delivery": F.lit(number), "last_delivery": F.lit(number)}
+        )
         deliveries = [F.min("first_delivery").alias("first_delivery"), F.max("last_delivery").alias("last_delivery")]
         self.summaries.merge(numbered, number, [*summary_merge(), *deliveries])
 

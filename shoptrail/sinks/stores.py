@@ -36,7 +36,9 @@ class Store(Protocol):
 
 def as_entries(rows: DataFrame, key: Column | str, field: Column, value: Column) -> DataFrame:
     """Turn `rows` into store entries; a `key` given as text is a constant."""
-    return rows.select(F.lit(key).alias("store_key"), field.alias("store_field"), value.cast("string").alias("store_value"))
+    return rows.select(
+        F.lit(key).alias("store_key"), field.alias("store_field"), value.cast("string").alias("store_value")
+    )
 
 
 class TableStore:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.folders import OwnFolders, cached, is_file, list_names
+from shoptrail.folders import OwnFolders, is_file, list_names
+from shoptrail.reuse import cached
 from shoptrail.sources.tables import empty_table
 
 _COMPACT_EVERY = 16
@@ -37,11 +38,11 @@ def _read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame
     return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
 
-def _filter_by(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of `others`, nulls being equal."""
+def _agreeing(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The `rows` that equal one of `others` in all its columns, nulls being equal."""
     renamed = others.toDF(*(f"_other_{name}" for name in others.columns))
     equal = (F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in others.columns)
-    return rows.join(renamed, reduce(and_, equal), how)
+    return rows.join(renamed, reduce(and_, equal), "left_semi")
 
 
 class SetTable:
@@ -62,7 +63,14 @@ class SetTable:
         stored = self.read()
         if self.divided_by and self._has_files():
             stored = _narrow(stored, rows, self.divided_by)
-        missing = _filter_by(rows.distinct(), stored, "left_anti")
+        missing = (
+            rows.withColumn("_stored", F.lit(False))
+            .unionByName(stored.withColumn("_stored", F.lit(True)))
+            .groupBy(rows.columns)
+            .agg(F.bool_or("_stored").alias("_stored"))
+            .where(~F.col("_stored"))
+            .drop("_stored")
+        )
         if self.divided_by:
             missing.hint("rebalance", self.divided_by).write.parquet(self.path, "append", self.divided_by)
         else:
@@ -161,7 +169,7 @@ class VersionedTable:
         if matching is not None and parts:
             if self.columns[0] in matching.columns:
                 rows = _narrow(rows, matching, self.columns[0])
-            rows = _filter_by(rows, matching.distinct(), "left_semi")
+            rows = _agreeing(rows, matching.distinct())
         return self._present(self._newest(rows) if len(parts) > 1 else rows).select(self.columns)
 
     def changes(self, version: int) -> DataFrame:
@@ -227,7 +235,7 @@ class KeyedTable(VersionedTable):
         self.append(rows, version)
 
     def combined_with(self, rows: DataFrame, version: int, aggregates: Sequence[Column] = ()) -> DataFrame:
-        """For the keys in `rows`: `aggregates` (by default sums) over those rows and the one stored before `version`."""
+        """Per key in `rows`: `aggregates` (by default sums) over its rows and the one stored before `version`."""
         stored = self.read(before=version, matching=rows.select(self.key))
         return self._aggregate(rows.select(self.columns).union(stored), aggregates)
 

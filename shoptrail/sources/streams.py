@@ -9,12 +9,16 @@ from shoptrail.folders import is_file
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.sources.tables import table_path
 
+_BYTES_PER_READ = 256 * 2**30
+
 
 def stream_files(spark: SparkSession, path: str, name: str, **options: str | int) -> DataFrame:
     """Stream a Parquet file, or a folder that receives them, with the schema of table `name`.
 
-    `options` go to Spark's file source; `maxBytesPerTrigger` or `maxFilesPerTrigger` sets the size of a read.
+    `options` go to Spark's file source. Without any, a backlog is taken in reads of limited size, so that a failure
+    does not throw away the work on all of it.
     """
+    options = options or {"maxBytesPerTrigger": _BYTES_PER_READ}
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern that only it matches.
         folder, _, file_name = path.rpartition("/")
@@ -47,3 +51,8 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str, group: str | Non
     """Stream ad-click records from Kafka. Needs Spark's Kafka connector on the class path."""
     reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic, group) | options)
     return kafka_records(reader.load())
+
+
+def read_click_stream(spark: SparkSession, topic: str, kafka_servers: str | None = None) -> DataFrame:
+    """Stream ad-click records from a Kafka `topic` or, without `kafka_servers`, from the file or folder `topic`."""
+    return stream_kafka(spark, kafka_servers, topic) if kafka_servers else stream_files(spark, topic, "ads_log")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.folders import cached
 from shoptrail.functions.times import time_label
 from shoptrail.operators import pages
 from shoptrail.operators.actions import hot_sessions
 from shoptrail.operators.categories import TOP_CATEGORIES, category_counts, rank_categories
 from shoptrail.operators.sessions import bucket_counts
 from shoptrail.operators.skew import lookup_join
+from shoptrail.reuse import cached
 from shoptrail.sinks.deliveries import SessionTable
 from shoptrail.sinks.tables import KeyedTable, VersionedTable
 from shoptrail.streaming.job import StreamJob, store_updates

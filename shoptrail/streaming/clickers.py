@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.folders import cached
 from shoptrail.functions.counts import age_band
 from shoptrail.functions.times import MINUTE_MS, day_of
 from shoptrail.operators.clicks import parse_ad_clicks
 from shoptrail.operators.fraud import user_ad_daily_clicks
 from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.timelines import collapse_copies, gap_cells, split_on_gaps
+from shoptrail.reuse import cached
 from shoptrail.sinks.tables import KeyedTable, VersionedTable
 from shoptrail.streaming.bans import counter_table
 from shoptrail.streaming.job import StreamJob, store_updates
@@ -121,9 +121,12 @@ class ClickRunsJob(StreamJob):
         )
         with cached(reopened):
             stretch = reopened.groupBy("user_id").agg(F.min("start_ts").alias("low"), F.max("end_ts").alias("high"))
-            old_cells = lookup_join(self.cells.read(before=version), stretch, "user_id")
-            cells = new_cells.union(old_cells.where(F.col("first").between(F.col("low"), F.col("high"))).select(new_cells.columns))
-            runs = split_on_gaps(cells, "user_id", "ads_id", self.gap_ms).drop("run_no")
+            old_cells = (
+                lookup_join(self.cells.read(before=version), stretch, "user_id")
+                .where(F.col("first").between(F.col("low"), F.col("high")))
+                .select(new_cells.columns)
+            )
+            runs = split_on_gaps(new_cells.union(old_cells), "user_id", "ads_id", self.gap_ms).drop("run_no")
             self.runs.upsert(runs.toDF(*self.runs.columns), version, instead_of=reopened)
 
     def result(self) -> DataFrame:

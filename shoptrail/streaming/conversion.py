@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import run_together
-from shoptrail.folders import cached
 from shoptrail.functions.times import MINUTE_MS, SECOND_MS, day_of, whole_steps
 from shoptrail.operators.ads import placed_orders
 from shoptrail.operators.clicks import parse_ad_clicks
 from shoptrail.operators.skew import lookup_join
+from shoptrail.reuse import cached
 from shoptrail.sinks.tables import KeyedTable
 from shoptrail.streaming.job import StreamJob
 
@@ -19,7 +19,7 @@ CONVERSION_MS = 30 * MINUTE_MS
 
 def clicks_and_orders(records: DataFrame, actions: DataFrame) -> DataFrame:
     """The input of `ConversionJob`: `user_id`, `ts` and `ads_id` of ad clicks, and of orders, whose ad is null."""
-    orders = placed_orders(actions).select(F.col("user_id").cast("string"), (F.col("second") * SECOND_MS).alias("ts"))
+    orders = placed_orders(actions).select("user_id", (F.col("second") * SECOND_MS).alias("ts"))
     return parse_ad_clicks(records).select("user_id", "ts", "ads_id").unionByName(orders, allowMissingColumns=True)
 
 
@@ -56,10 +56,11 @@ class ConversionJob(StreamJob):
             new_clicks = rows.where(~is_order).withColumns({"clicks": F.lit(1), "click_count": F.lit(1)})
             with cached(self._judge(new_clicks.unionByName(woken, allowMissingColumns=True))) as judged:
                 still_waiting = judged.withColumn("clicks", F.when(F.col("converted_count") == 0, F.col("clicks")))
+                dated = judged.withColumn("click_day", day_of(F.col("ts")).cast("string"))
                 run_together(
                     self.spark,
                     lambda: self.waiting.upsert(still_waiting, version),
-                    lambda: self.counts.add(judged.withColumn("click_day", day_of(F.col("ts")).cast("string")), version),
+                    lambda: self.counts.add(dated, version),
                 )
 
     def result(self) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.folders import claim
 from shoptrail.sinks.tables import VersionedTable
 
 LIVE_INTERVAL = "4 seconds"
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -48,17 +50,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    def start(self, stream: DataFrame, checkpoint: str | None = None, every: str | None = LIVE_INTERVAL) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, checkpoint: str | None = None, every: str | None = LIVE_INTERVAL
+    ) -> StreamingQuery:
         """Read `stream` at the interval `every`; with None, read what it holds now and then stop.
 
-        The tables belong to the `checkpoint` (by default in the job's folder): keep or discard them together.
+        The tables belong to one `checkpoint`, by default in the job's folder. Under another, whose reads would be
+        numbered from 0 again, the job refuses to run.
         """
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint or f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.process)
+            .foreachBatch(self._take_read)
         )
         with _defaults(self.spark, _STATE_SETTINGS):
             return writer.start()
@@ -68,6 +73,12 @@ class StreamJob(ABC):
         self.start(stream, checkpoint, every=None).awaitTermination()
         return self
 
+    def _take_read(self, rows: DataFrame, version: int) -> None:
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not claim(self.spark, f"{self.folder}/query", query_id):
+            raise RuntimeError(f"the tables in {self.folder} were written under another checkpoint")
+        self.process(rows, version)
+
 
 def store_updates(table: VersionedTable, updates: DataFrame, version: int) -> None:
     """Append the output of a stateful stream. It is computed even if it is stored, or Spark's state would lag."""

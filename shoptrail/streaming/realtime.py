@@ -64,7 +64,9 @@ class RealtimeJob(StreamJob):
         )
 
 
-def _entries(counters: DataFrame, totals: DataFrame, leaders: DataFrame, trends: DataFrame, bans: DataFrame) -> DataFrame:
+def _entries(
+    counters: DataFrame, totals: DataFrame, leaders: DataFrame, trends: DataFrame, bans: DataFrame
+) -> DataFrame:
     leaders_key = F.concat(F.lit(stores.LEADERS_KEY_PREFIX), "click_day")
     entries = [
         as_entries(counters, stores.COUNTERS_KEY, F.col("field"), F.col("click_count")),
@@ -99,7 +101,9 @@ def _changed_fields(table: KeyedTable, parts: Sequence[str], version: int) -> Da
     return _per_field(changed.union(namesakes.select(changed.columns)), parts)
 
 
-def follow_topic(job: StreamJob, topic: str, group: str, kafka_servers: str | None = None) -> StreamingQuery:
+def follow_topic(
+    job: StreamJob, topic: str, group: str, kafka_servers: str | None = None, checkpoint: str | None = None
+) -> StreamingQuery:
     """Start `job` on the live topic: from its latest offsets the first time, and from where it stopped afterwards.
 
     Without `kafka_servers`, `topic` is a folder that receives files of `ads_log` records. Its latest offsets, one
@@ -107,10 +111,10 @@ def follow_topic(job: StreamJob, topic: str, group: str, kafka_servers: str | No
     """
     spark = job.spark
     if kafka_servers is not None:
-        return job.start(stream_kafka(spark, kafka_servers, topic, group))
+        return job.start(stream_kafka(spark, kafka_servers, topic, group), checkpoint)
     starts = RunTable(spark, f"{job.folder}/starting_offsets", "log_shard bigint, latest_offset bigint")
     backlog = spark.read.schema(SCHEMAS["ads_log"]).parquet(topic)
     starts.append(backlog.groupBy("log_shard").agg(F.max("log_offset").alias("latest_offset")), group)
     records = stream_files(spark, topic, "ads_log").join(starts.read(group), "log_shard", "left")
     is_new = F.col("latest_offset").isNull() | (F.col("log_offset") > F.col("latest_offset"))
-    return job.start(records.where(is_new).drop("latest_offset"))
+    return job.start(records.where(is_new).drop("latest_offset"), checkpoint)
