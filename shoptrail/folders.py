@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -62,12 +62,17 @@ class OwnFolders:
             self._made.remove(folder)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session's tasks run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shoptrail-")
     if context.getCheckpointDir() is None:

@@ -77,9 +77,9 @@ def payment_probabilities(
         (total("copies", F.col("pays")) / total("copies", leaves)).alias("pays_here"),
     )
     moves = lookup_join(outcomes.where(F.col("next_page") != F.col("page_id")), pages, "page_id").select(
-        F.col("next_page").alias("source"), F.col("page_id").alias("target"), (
-            F.col("copies") / F.col("leaving")
-        ).alias("share")
+        F.col("next_page").alias("source"),
+        F.col("page_id").alias("target"),
+        (F.col("copies") / F.col("leaving")).alias("share"),
     )
     few_pages = pages.orderBy("page_id").limit(direct_solve_pages + 1).toArrow()
     if few_pages.num_rows <= direct_solve_pages:

@@ -46,5 +46,5 @@ def segment_users(actions: DataFrame, segments: int = 8, seed: int = DEFAULT_SEE
     if profiles.isEmpty():
         return profiles.select("user_id", "click_count", F.lit(0).alias("segment_no"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment_no").fit(points)
+    model = KMeans(k=segments, seed=seed, initSteps=5, maxIter=50, tol=1e-3, predictionCol="segment_no").fit(points)
     return model.transform(points).select("user_id", "click_count", "segment_no")

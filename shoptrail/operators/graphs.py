@@ -14,14 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import SALT, copy_to_salts, hot_keys, lookup_join, salt_facts, shuffle_width
-from shoptrail.reuse import cached, checkpoint, materialize
+from shoptrail.reuse import cached, checkpoint, fits_broadcast, materialize
 
 STEPS_PER_QUERY = 6
 
 
 @contextmanager
 def along_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Partition `edges` once for a loop. The function given hands each edge the state of its source `node`."""
+    """Prepare `edges` for a loop. The function given hands each edge the state of its source `node`.
+
+    Edges that are too many to broadcast are partitioned once, so that a step shuffles only what they carry.
+    """
+    if fits_broadcast(edges):
+        yield lambda state: state.withColumnRenamed("node", "source").join(F.broadcast(edges), "source")
+        return
     hubs = hot_keys(edges, "source")
     keys = ["source"] if hubs is None else ["source", SALT]
     spread = edges if hubs is None else salt_facts(edges, hubs)

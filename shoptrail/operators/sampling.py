@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import floor_to, time_label
 from shoptrail.operators.ranking import top_k
-from shoptrail.operators.sessions import session_details, session_summaries
+from shoptrail.operators.sessions import session_details
 from shoptrail.operators.skew import lookup_join
 from shoptrail.reuse import materialize
 

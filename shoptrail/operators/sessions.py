@@ -19,7 +19,6 @@ SHORT_MS = 10_000
 SHALLOW_STEPS = 5
 
 DETAIL_LISTS = ("search_keywords", "click_product_ids", "order_product_ids", "pay_product_ids")
-_DETAIL_SLICE_SECONDS = 60
 
 
 def summary_merge() -> list[Column]:
@@ -62,26 +61,38 @@ def session_details(actions: DataFrame, hot: Column | None) -> DataFrame:
     """The metrics of every session, and its keywords and clicked, ordered and paid products as comma-joined lists.
 
     Lists are in time order, then in text order, and are never cut. Those of `hot` sessions are sorted and joined
-    minute by minute in many tasks, so that the last step only has to put finished pieces of text together.
+    minute by minute in many tasks, so that the last step only has to put finished pieces of text together. For
+    lists beyond the 2 GB that one value can hold, use `session_details_by_minute`.
     """
-    timed = session_actions(actions)
-    steps = timed.select(
+    steps = _detail_steps(actions)
+    if hot is None:
+        pieces = as_summaries(steps)
+    else:
+        minutes = _minute_pieces(steps.where(hot)).withColumn("copies", F.lit(1))
+        pieces = as_summaries(steps.where(~hot)).unionByName(minutes)
+    lists = [F.coalesce(name, F.lit("")).alias(name) for name in DETAIL_LISTS]
+    return _join_pieces(pieces).select("session_id", *metric_columns(), *lists)
+
+
+def session_details_by_minute(actions: DataFrame) -> DataFrame:
+    """`session_details` with a row per session and minute. A list is null in a minute that adds nothing to it."""
+    return _minute_pieces(_detail_steps(actions)).select("session_id", *metric_columns(), *DETAIL_LISTS)
+
+
+def _detail_steps(actions: DataFrame) -> DataFrame:
+    return session_actions(actions).select(
         "session_id",
         "second",
         F.col("search_keyword").alias("search_keywords"),
         F.nullif("click_product_id", F.lit(NO_ID)).cast("string").alias("click_product_ids"),
         "order_product_ids",
         "pay_product_ids",
-        copies_of(timed),
+        copies_of(actions),
     )
-    if hot is None:
-        pieces = as_summaries(steps)
-    else:
-        minute = floor_to(F.col("second"), _DETAIL_SLICE_SECONDS).alias("second")
-        minutes = _join_pieces(as_summaries(collapse_copies(steps.where(hot))), minute)
-        pieces = as_summaries(steps.where(~hot)).unionByName(minutes.withColumn("copies", F.lit(1)))
-    lists = [F.coalesce(name, F.lit("")).alias(name) for name in DETAIL_LISTS]
-    return _join_pieces(pieces).select("session_id", *metric_columns(), *lists)
+
+
+def _minute_pieces(steps: DataFrame) -> DataFrame:
+    return _join_pieces(as_summaries(collapse_copies(steps)), floor_to(F.col("second"), 60).alias("second"))
 
 
 def _join_pieces(pieces: DataFrame, *within: Column) -> DataFrame:

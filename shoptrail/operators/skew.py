@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.reuse import estimated_bytes
+from shoptrail.reuse import estimated_bytes, fits_broadcast
 
 MIN_HOT_ROWS_SETTING = "spark.shoptrail.minHotRows"
 """Keys with fewer rows than this session setting are never treated as hot."""
@@ -56,12 +56,6 @@ def hot_keys(rows: DataFrame, *keys: str) -> Column | None:
     return F.xxhash64(*keys).isin(hot) if hot else None
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", skewed_like: DataFrame | None = None
 ) -> DataFrame:

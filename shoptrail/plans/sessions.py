@@ -42,6 +42,24 @@ SELECT * FROM sessions JOIN lists USING (session_id)
 """
 
 
+def session_details_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's keywords and products minute by minute, which keeps an endless session's rows small."""
+    return sessions.session_details_by_minute(read_actions(spark, data_dir))
+
+
+SESSION_DETAILS_BY_MINUTE_SQL = f"""
+WITH {timed_sql()}
+SELECT session_id, min(action_time) AS start_time, count(*) AS step_length,
+       (max(sec) - min(sec)) * 1000 AS visit_length,
+       string_agg(search_keyword, ',' ORDER BY sec, search_keyword) AS search_keywords,
+       string_agg(clicked, ',' ORDER BY sec, clicked) AS click_product_ids,
+       string_agg(order_product_ids, ',' ORDER BY sec, order_product_ids) AS order_product_ids,
+       string_agg(pay_product_ids, ',' ORDER BY sec, pay_product_ids) AS pay_product_ids
+FROM (SELECT *, nullif(click_product_id, -1)::VARCHAR AS clicked FROM timed)
+GROUP BY session_id, left(action_time, 16)
+"""
+
+
 def session_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily histogram of sessions: in total, by duration bucket and by depth bucket."""
     return sessions.session_label_counts(_summaries(spark, data_dir))

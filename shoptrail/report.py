@@ -17,7 +17,7 @@ from shoptrail.conditions import ConditionsError, parse_conditions
 from shoptrail.folders import claim
 from shoptrail.operators import categories, pages, sampling, sessions
 from shoptrail.operators.actions import hot_sessions, sessionless_actions
-from shoptrail.operators.audience import repeat_copies, select_actions, tag_task
+from shoptrail.operators.audience import filter_dates, repeat_copies, select_actions, tag_task
 from shoptrail.reuse import materialize
 from shoptrail.sinks import jdbc
 from shoptrail.sinks.tables import RunTable
@@ -25,24 +25,30 @@ from shoptrail.sources.schemas import SCHEMAS
 
 
 class _Analyses:
-    """The five analyses of one audience. What two of them share is computed once."""
+    """The five analyses of one audience. If several are wanted, what they have in common is stored and `shared`."""
 
-    def __init__(self, audience: DataFrame, conditions: str, seed: int):
-        self.audience, self.conditions, self.seed = audience, conditions, seed
+    def __init__(self, actions: DataFrame, users: DataFrame, conditions: str, seed: int, shared: bool):
+        self.conditions, self.seed, self.shared = conditions, seed, shared
+        self.parsed = parse_conditions(conditions)
+        self.in_period = filter_dates(actions, self.parsed.start_date, self.parsed.end_date)
+        self.audience = self._keep(select_actions(actions, users, self.parsed), "audience")
+
+    def _keep(self, rows: DataFrame, label: str) -> DataFrame:
+        return materialize(rows, label) if self.shared else rows
 
     @cached_property
     def _summaries(self) -> DataFrame:
-        return materialize(sessions.session_summaries(self.audience), "session-summaries")
+        return self._keep(sessions.session_summaries(self.audience), "session-summaries")
 
     @cached_property
     def _leaders(self) -> DataFrame:
-        return materialize(categories.top_categories(self.audience), "top-categories")
+        return self._keep(categories.top_categories(self.audience), "top-categories")
 
     def session_stats(self) -> DataFrame:
         return sessions.session_stats(self._summaries).select(F.lit(self.conditions).alias("conditions"), "*")
 
     def session_sample(self) -> DataFrame:
-        return sampling.sample_sessions(self.audience, self._summaries, hot_sessions(self.audience), seed=self.seed)
+        return sampling.sample_sessions(self.audience, self._summaries, hot_sessions(self.in_period), seed=self.seed)
 
     def top_categories(self) -> DataFrame:
         return self._leaders
@@ -51,9 +57,8 @@ class _Analyses:
         return categories.top_category_sessions(self.audience, self._leaders)
 
     def page_conversion(self) -> DataFrame:
-        transitions = pages.page_transitions(pages.page_steps(self.audience), hot_sessions(self.audience))
-        flow = parse_conditions(self.conditions).page_flow
-        return pages.page_conversion(pages.page_transition_counts(transitions), flow)
+        transitions = pages.page_transitions(pages.page_steps(self.audience), hot_sessions(self.in_period))
+        return pages.page_conversion(pages.page_transition_counts(transitions), self.parsed.page_flow)
 
 
 class _Result(NamedTuple):
@@ -143,21 +148,21 @@ class OfflineReport:
         missing = [name for name in results if not self.tables[name].has(task_id)]
         self._register(task_id, conditions)
 
-        audience = select_actions(actions, users, parsed)
-        if len(missing) > 1:
-            audience = materialize(audience, "audience")
-        analyses = _Analyses(audience, conditions, seed)
+        analyses = _Analyses(actions, users, conditions, seed, shared=len(missing) > 1)
 
         def store(subject: str) -> None:
             for name in missing:
                 if _RESULTS[name].subject == subject:
                     self.tables[name].append(tag_task(_RESULTS[name].compute(analyses), task_id), task_id)
 
+        def quarantine() -> None:
+            unusable = select_actions(sessionless_actions(actions), users, parsed)
+            self.quarantine.append(tag_task(repeat_copies(unusable), task_id), task_id)
+
         subjects = {_RESULTS[name].subject for name in results}
         steps = [partial(store, subject) for subject in subjects]
-        if subjects & {"sessions", "pages"}:
-            unusable = tag_task(repeat_copies(sessionless_actions(audience)), task_id)
-            steps.append(partial(self.quarantine.append, unusable, task_id))
+        if subjects & {"sessions", "pages"} and not self.quarantine.has(task_id):
+            steps.append(quarantine)
         run_together(self.spark, *steps)
         return task_id
 

@@ -12,7 +12,14 @@ from shoptrail.folders import scratch_folder, shared_root
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the optimizer expects `rows` to have; 0 if it can tell that there are none."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    # Asked of a copy, because a frame keeps its optimized plan and would miss a cache that is set up afterwards.
+    return int(rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
 
 
 def write_and_read(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
@@ -40,6 +47,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside a `with` block. Partitions lost with an executor are computed again."""
     try:
         # A cache would hide that a frame is known to be empty, and the work on it could no longer be left out.
-        yield rows.persist() if estimated_bytes(rows.select("*")) else rows
+        yield rows.persist() if estimated_bytes(rows) else rows
     finally:
         rows.unpersist()

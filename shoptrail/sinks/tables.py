@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.folders import OwnFolders, is_file, list_names
-from shoptrail.reuse import cached
+from shoptrail.reuse import cached, fits_broadcast
 from shoptrail.sources.tables import empty_table
 
 _COMPACT_EVERY = 16
@@ -34,12 +34,13 @@ def _is_finished(spark: SparkSession, folder: str) -> bool:
     return is_file(spark, f"{folder}/_SUCCESS")
 
 
-def _read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+def _read(spark: SparkSession, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
 
 def _agreeing(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The `rows` that equal one of `others` in all its columns, nulls being equal."""
+    others = others if fits_broadcast(others) else others.distinct()
     renamed = others.toDF(*(f"_other_{name}" for name in others.columns))
     equal = (F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in others.columns)
     return rows.join(renamed, reduce(and_, equal), "left_semi")
@@ -132,9 +133,10 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path = spark, path
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self._stored_schema = f"{schema}, _version bigint"
+        self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint")
         self._folders = OwnFolders(spark)
-        self._compacted: list[str] = []
+        self._finished: set[str] = set()
+        self._superseded: list[str] = []
 
     def last_version(self) -> int | None:
         """The newest finished version, or None before the first."""
@@ -167,9 +169,9 @@ class VersionedTable:
         parts = self._parts(before)
         rows = self._read_parts(parts)
         if matching is not None and parts:
-            if self.columns[0] in matching.columns:
+            if self.columns[0] in matching.columns and not fits_broadcast(rows):
                 rows = _narrow(rows, matching, self.columns[0])
-            rows = _agreeing(rows, matching.distinct())
+            rows = _agreeing(rows, matching)
         return self._present(self._newest(rows) if len(parts) > 1 else rows).select(self.columns)
 
     def changes(self, version: int) -> DataFrame:
@@ -188,7 +190,10 @@ class VersionedTable:
         found = [_Part(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names if name]
         parts = []
         for part in sorted(found, key=lambda part: (-part.last, part.first)):
-            if (before is None or part.last < before) and _is_finished(self.spark, part.folder):
+            if before is not None and part.last >= before:
+                continue
+            if part.folder in self._finished or _is_finished(self.spark, part.folder):
+                self._finished.add(part.folder)
                 parts.append(part)
                 before = part.first
         return parts
@@ -197,7 +202,7 @@ class VersionedTable:
         return _read(self.spark, self._stored_schema, [part.folder for part in parts])
 
     def _write_part(self, rows: DataFrame, first: int, last: int) -> None:
-        typed = rows.to(StructType.fromDDL(self._stored_schema))
+        typed = rows.to(self._stored_schema)
         _write(typed.sortWithinPartitions(self.columns[0]), self._folders.new(f"{self.path}/v{first}_{last}_"))
 
     def _compact_before(self, version: int) -> None:
@@ -211,10 +216,11 @@ class VersionedTable:
 
     def _retire(self, parts: Sequence[_Part]) -> None:
         """Remove superseded folders once enough others have followed, which gives their readers time to finish."""
-        self._compacted += [part.folder for part in parts]
+        self._superseded += [part.folder for part in parts]
         grace = max(len(parts), _COMPACT_EVERY)
-        self._folders.discard(self._compacted[:-grace])
-        self._compacted = self._compacted[-grace:]
+        expired, self._superseded = self._superseded[:-grace], self._superseded[-grace:]
+        self._folders.discard(expired)
+        self._finished.difference_update(expired)
 
 
 class KeyedTable(VersionedTable):
@@ -241,13 +247,13 @@ class KeyedTable(VersionedTable):
 
     def merge(self, rows: DataFrame, version: int, aggregates: Sequence[Column]) -> None:
         """Fold `rows` into the stored ones with `aggregates`, which must be fit to apply in stages."""
-        if not self.has(version):
-            partial = self._aggregate(rows, aggregates)
-            if self.last_version() is None:
-                self.append(partial, version)
-            else:
-                with cached(partial):
-                    self.append(self.combined_with(partial, version, aggregates), version)
+        if self.has(version):
+            return
+        if self.last_version() is None or fits_broadcast(rows):
+            self.append(self.combined_with(rows, version, aggregates), version)
+        else:
+            with cached(self._aggregate(rows, aggregates)) as partial:
+                self.append(self.combined_with(partial, version, aggregates), version)
 
     def add(self, amounts: DataFrame, version: int) -> None:
         """Add signed `amounts` to the stored counts. A key whose first count falls to 0 is removed."""

@@ -29,7 +29,7 @@ def scan_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(f"{database}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions that involve it."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(columns).limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)

@@ -28,7 +28,10 @@ class SessionStatsJob(StreamJob):
         super().__init__(spark, folder)
         self.sessions = SessionTable(spark, f"{folder}/sessions")
         self.hours = KeyedTable(
-            spark, f"{folder}/hours", "start_hour string", "session_count bigint, short_count bigint, shallow_count bigint"
+            spark,
+            f"{folder}/hours",
+            "start_hour string",
+            "session_count bigint, short_count bigint, shallow_count bigint",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from shoptrail.functions.times import SECOND_MS, floor_to
 from shoptrail.operators.clicks import arrival_ms, parse_ad_clicks
 from shoptrail.operators.fraud import CLICK_LIMIT, COUNTER_KEY, detect_blacklist_inclusive, user_ad_daily_clicks
 from shoptrail.operators.skew import lookup_join
+from shoptrail.reuse import cached
 from shoptrail.sinks.deliveries import blacklist_add
 from shoptrail.sinks.tables import KeyedTable, VersionedTable
 from shoptrail.streaming.job import StreamJob, store_updates
@@ -69,10 +70,15 @@ class BlacklistJob(StreamJob):
         self.ledger.append(passed.agg(F.count("*").alias("click_count")), version)
 
         admitted = self.ledger.changes(version)
-        overtaken = self.ledger.read(before=version).where(F.col("batch") >= admitted.agg(F.min("batch")).scalar())
-        open_clicks = admitted.unionByName(_unblocked(overtaken, earlier_bans))
-        offences = self.counters.combined_with(admitted, version).where(F.col("click_count") > self.limit)
-        self.bans.upsert(self._bans_for(offences, open_clicks), version)
+        running = self.counters.combined_with(admitted, version)
+        with cached(running.where(F.col("click_count") > self.limit)) as offences:
+            if offences.count() == 0:
+                self.bans.upsert(earlier_bans.limit(0), version)
+                return admitted
+            first_batch = admitted.agg(F.min("batch")).scalar()
+            overtaken = self.ledger.read(before=version).where(F.col("batch") >= first_batch)
+            open_clicks = admitted.unionByName(_unblocked(overtaken, earlier_bans))
+            self.bans.upsert(self._bans_for(offences, open_clicks), version)
 
         banned = lookup_join(open_clicks, self.bans.changes(version), "user_id")
         taken_back = banned.where(F.col("batch") > F.col("banned_batch")).select(admitted.columns)
@@ -83,9 +89,9 @@ class BlacklistJob(StreamJob):
         later_batches = Window.partitionBy(*COUNTER_KEY).orderBy(F.desc("batch"))
         count_after_batch = F.col("total") - F.sum("clicks").over(later_batches) + F.col("clicks")
         return (
-            open_clicks.groupBy(*COUNTER_KEY, "batch")
+            lookup_join(open_clicks, offences.withColumnRenamed("click_count", "total"), list(COUNTER_KEY))
+            .groupBy(*COUNTER_KEY, "total", "batch")
             .agg(F.sum("click_count").alias("clicks"))
-            .join(offences.withColumnRenamed("click_count", "total"), list(COUNTER_KEY))
             .withColumn("count_after_batch", count_after_batch)
             .where(F.col("count_after_batch") > self.limit)
             .groupBy("user_id")

@@ -26,7 +26,9 @@ class IngestJob(StreamJob):
         super().__init__(spark, folder)
         self.rejects = reject_table(spark, f"{folder}/rejects")
         self.clicks = VersionedTable(
-            spark, f"{folder}/clicks", f"ts bigint, click_day string, {_TEXT_FIELDS}, log_shard bigint, log_offset bigint"
+            spark,
+            f"{folder}/clicks",
+            f"ts bigint, click_day string, {_TEXT_FIELDS}, log_shard bigint, log_offset bigint",
         )
 
     def process(self, rows: DataFrame, version: int) -> None:

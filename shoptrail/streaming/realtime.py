@@ -91,12 +91,15 @@ def _changed_fields(table: KeyedTable, parts: Sequence[str], version: int) -> Da
     changed = table.changes(version)
     may_share = F.concat(*parts).contains(":")
     field = composite_key(":", *parts).alias("field")
+    ambiguous = changed.where(may_share)
+    if ambiguous.isEmpty():
+        return changed.select(field, "click_count")
     namesakes = (
-        table.read(matching=changed.where(may_share).select("click_day"))
+        table.read(matching=ambiguous.select("click_day"))
         .where(may_share)
         .select("*", field)
-        .join(changed.where(may_share).select(field), "field", "left_semi")
-        .join(changed.where(may_share), table.key, "left_anti")
+        .join(ambiguous.select(field), "field", "left_semi")
+        .join(ambiguous, table.key, "left_anti")
     )
     return _per_field(changed.union(namesakes.select(changed.columns)), parts)
 

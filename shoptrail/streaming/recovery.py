@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from shoptrail.sources.streams import stream_files
 from shoptrail.streaming.job import StreamJob
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
 class _CrashingJob(StreamJob):
     """Lets a job write everything for its first read, then fails before Spark can record the read as done."""
@@ -40,7 +43,7 @@ def crash_after_next_read(job: StreamJob, stream: DataFrame) -> None:
             raise
 
 
-def restart_drill[Job: StreamJob](new_job: Callable[[], Job], records: DataFrame, before_stop: Column) -> Job:
+def restart_drill(new_job: Callable[[], Job], records: DataFrame, before_stop: Column) -> Job:
     """Feed a job the ad-click `records` that meet `before_stop`, crash it, and let a new one finish with the rest.
 
     `new_job` must make the same job on the same folder each time; the second is returned.

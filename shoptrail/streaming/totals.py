@@ -56,6 +56,6 @@ class AreaLeadersJob(CityTotalsJob):
 
     def _count(self, change: DataFrame, version: int) -> None:
         super()._count(change, version)
-        touched = self.totals.changes(version).select(self.leaders.key).distinct()
+        touched = self.totals.changes(version).select(self.leaders.key)
         leaders = top_ads_json(top_area_ads(area_ad_totals(self.totals.read(matching=touched))))
-        self.leaders.upsert(leaders, version, instead_of=self.leaders.read(before=version, matching=touched))
+        self.leaders.upsert(leaders, version, instead_of=touched.distinct())

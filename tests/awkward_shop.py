@@ -114,7 +114,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     profiles += [(4, 50, "pilot", "X"), (5, None, "pilot", "F"), (6, -1, "cook", "F"), (7, 21, "cook", "M")]
     profiles += [(8, 124, "cook", "M"), (9_000_000_000, 124, "nurse", "F")]
     conditions = [
-        '{"startDate": "2024-02-26", "endDate": "2024-03-10", "startAge": "20", "endAge": 50, "targetPageFlow": "1,2,3"}',
+        '{"startDate":"2024-02-26", "endDate":"2024-03-10", "startAge":"20", "endAge":50, "targetPageFlow":"1,2,3"}',
         "{'startAge': -2, 'endAge': '0', 'targetPageFlow': '1,2,1,2, 3,4'}",
         '{"startDate": "", "endDate": null, "startAge": 122, "targetPageFlow": "1,1,02"}',
         '{"endAge": 99999999999, "targetPageFlow": "7,8,1"}',

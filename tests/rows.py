@@ -40,10 +40,12 @@ def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
 
 
 def deliver(folder: Path | str, name: str, rows: Rows) -> None:
-    """Add one file to table `name` in `folder`."""
+    """Add one file to table `name` in `folder`. A running stream sees it only once it is complete."""
     table = Path(table_path(str(folder), name))
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    file_name = f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), table / f".{file_name}")
+    (table / f".{file_name}").rename(table / file_name)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Rows], files: int = 1) -> str:

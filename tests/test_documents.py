@@ -17,7 +17,8 @@ from tests.comparison import assert_rows, sql_rows
 from tests.rows import frame
 
 # Documents made up for the test, some of them deliberately corrupted.
-LOOSE = r"""{'id': 1.10, 'a': {'name': 'd\'or "x"', 'b': null}, 'a.b': "null", 'none': [], 'name': [[1E3, {'name': true}]]}"""
+LOOSE = r"""{'id': 1.10, 'a': {'name': 'd\'or "x"', 'b': null}, 'a.b': "null",
+             'none': [], 'name': [[1E3, {'name': true}]]}"""
 UNREADABLE = [
     None,
     "",

@@ -40,9 +40,7 @@ def test_only_exact_real_times_are_parsed(strained):
     ],
 )
 def test_labels_are_utc_even_in_an_hour_that_the_session_zone_skips(strained, grain, label):
-    assert applied(
-        strained, lambda second: time_label(second, grain), [1_710_037_800], "bigint"
-    ) == {1_710_037_800: label}
+    assert strained.range(1).select(time_label(F.col("id") + 1_710_037_800, grain)).first()[0] == label
 
 
 def test_division_floors_below_zero(spark):
@@ -92,9 +90,8 @@ def test_encoded_click_parses_to_itself(spark):
     clicks = parse_ad_clicks(frame(spark, "log_line string", [("007 Øst a:b 07 x\ny dropped",)]))
     messages = encode_clicks(clicks)
     assert messages.first()[0] == "7 Øst a:b 07 x\ny"
-    assert parse_ad_clicks(messages.toDF("log_line")).select(*CLICK_FIELDS).first() == clicks.select(
-        *CLICK_FIELDS
-    ).first()
+    parsed_again = parse_ad_clicks(messages.toDF("log_line"))
+    assert parsed_again.select(*CLICK_FIELDS).first() == clicks.select(*CLICK_FIELDS).first()
 
 
 @pytest.mark.parametrize("bad", ["soon", None])

@@ -38,9 +38,8 @@ def test_payment_model_ranks_paying_sessions_higher(spark, medium_shop):
 
 def test_payment_scores_do_not_depend_on_held_out_outcomes(strained, awkward_shop):
     def scores(actions):
-        return score_sessions(
-            train_payment_model(actions, users, CUTOFF), actions, users, CUTOFF
-        ).drop("paid").collect()
+        model = train_payment_model(actions, users, CUTOFF)
+        return score_sessions(model, actions, users, CUTOFF).drop("paid").collect()
 
     log, users = read_actions(strained, awkward_shop), read_table(strained, awkward_shop, "user_info")
     unpaid_later = log.withColumn(

@@ -71,9 +71,9 @@ def test_followers_equal_those_in_a_sorted_list(spark, hot, ahead):
     for key, second, page, copies in sorted(rows):
         timelines[key] += [(second, page)] * copies
     expected = Counter(
-        (
-            key, *(steps + [None] * ahead)[place : place + ahead + 1]
-        ) for key, steps in timelines.items() for place in range(len(steps))
+        (key, *(steps + [None] * ahead)[place : place + ahead + 1])
+        for key, steps in timelines.items()
+        for place in range(len(steps))
     )
 
     steps = frame(spark, "key string, second bigint, page bigint, copies bigint", rows)

@@ -163,7 +163,9 @@ def test_consumer_starts_at_the_latest_offsets_and_then_resumes(spark, tmp_path)
         query = follow_topic(job, table_path(str(tmp_path), "ads_log"), group="test")
         try:
             send(tmp_path, (0, "a b u 1"), first_offset=offset)
-            query.processAllAvailable()
+            # The first wait can be ended by a look at the folder that began before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
         finally:
             query.stop()
         return sorted(row.log_offset for row in job.result().collect())

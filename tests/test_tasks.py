@@ -17,7 +17,5 @@ def test_each_task_is_skipped_for_a_reason_or_sized_like_a_single_run(spark, awk
         **dict.fromkeys(["task-9", "task-10", "task-11"], "the conditions are not a JSON object"),
     }
     for task_id, row in sizes.items():
-        users = [] if row.problem else audience_actions(
-            spark, awkward_shop, conditions[task_id]
-        ).select("user_id").collect()
-        assert (row.action_count, row.user_count) == (len(users), len(set(users)))
+        selected = [] if row.problem else audience_actions(spark, awkward_shop, conditions[task_id]).collect()
+        assert (row.action_count, row.user_count) == (len(selected), len({action.user_id for action in selected}))
