@@ -22,7 +22,8 @@ from shoptrail.folders import OwnFolders, is_file, list_names
 from shoptrail.reuse import cached, fits_broadcast
 from shoptrail.sources.tables import empty_table
 
-_COMPACT_EVERY = 16
+_COMPACTION_SPANS = (16, 256, 4_096)
+_SUPERSEDED_FOLDERS_KEPT = 16
 _MOST_PUSHED_VALUES = 200
 
 
@@ -126,7 +127,7 @@ class VersionedTable:
     """A table written in rising versions, such as the batch ids of a stream.
 
     A write costs only its own rows. So that reads need not open a folder per version, every 16th version first
-    compacts the 16 before it, every 256th the 256 before it, and so on. Rows are sorted by their first column,
+    compacts the 16 before it, and likewise every 256th and 4,096th. Rows are sorted by their first column,
     which should be the one that readers filter on.
     """
 
@@ -206,10 +207,8 @@ class VersionedTable:
         _write(typed.sortWithinPartitions(self.columns[0]), self._folders.new(f"{self.path}/v{first}_{last}_"))
 
     def _compact_before(self, version: int) -> None:
-        span = 1
-        while version > 0 and version % (span * _COMPACT_EVERY) == 0:
-            span *= _COMPACT_EVERY
-        parts = [part for part in self._parts() if part.first >= version - span] if span > 1 else []
+        span = max((span for span in _COMPACTION_SPANS if version % span == 0), default=0)
+        parts = [part for part in self._parts() if part.first >= version - span] if span else []
         if len(parts) > 1:
             self._write_part(self._newest(self._read_parts(parts)), parts[-1].first, parts[0].last)
             self._retire(parts)
@@ -217,7 +216,7 @@ class VersionedTable:
     def _retire(self, parts: Sequence[_Part]) -> None:
         """Remove superseded folders once enough others have followed, which gives their readers time to finish."""
         self._superseded += [part.folder for part in parts]
-        grace = max(len(parts), _COMPACT_EVERY)
+        grace = max(len(parts), _SUPERSEDED_FOLDERS_KEPT)
         expired, self._superseded = self._superseded[:-grace], self._superseded[-grace:]
         self._folders.discard(expired)
         self._finished.difference_update(expired)

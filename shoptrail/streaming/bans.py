@@ -15,7 +15,6 @@ from shoptrail.operators.clicks import arrival_ms, parse_ad_clicks
 from shoptrail.operators.fraud import CLICK_LIMIT, COUNTER_KEY, detect_blacklist_inclusive, user_ad_daily_clicks
 from shoptrail.operators.skew import lookup_join
 from shoptrail.reuse import cached
-from shoptrail.sinks.deliveries import blacklist_add
 from shoptrail.sinks.tables import KeyedTable, VersionedTable
 from shoptrail.streaming.job import StreamJob, store_updates
 
@@ -75,7 +74,7 @@ class BlacklistJob(StreamJob):
             if offences.count() == 0:
                 self.bans.upsert(earlier_bans.limit(0), version)
                 return admitted
-            first_batch = admitted.agg(F.min("batch")).scalar()
+            first_batch = admitted.agg(F.min("batch")).first()[0]
             overtaken = self.ledger.read(before=version).where(F.col("batch") >= first_batch)
             open_clicks = admitted.unionByName(_unblocked(overtaken, earlier_bans))
             self.bans.upsert(self._bans_for(offences, open_clicks), version)
@@ -113,14 +112,16 @@ class InclusiveBlacklistJob(StreamJob):
         super().__init__(spark, folder)
         self.limit = limit
         self.offences = counter_table(spark, f"{folder}/offences")
-        self.blacklist_path = f"{folder}/blacklist"
+        self.blacklist = VersionedTable(spark, f"{folder}/blacklist", "user_id string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return user_ad_daily_clicks(parse_ad_clicks(stream)).where(F.col("click_count") >= self.limit)
 
     def process(self, rows: DataFrame, version: int) -> None:
         store_updates(self.offences, rows, version)
-        blacklist_add(self.offences.changes(version), self.blacklist_path)
+        offenders = self.offences.changes(version).select("user_id")
+        self.blacklist.append(offenders.subtract(self.blacklist.read(matching=offenders)), version)
 
     def result(self) -> DataFrame:
-        return detect_blacklist_inclusive(self.offences.read(), self.limit)
+        """The stored blacklist, with each member's offences so far."""
+        return self.blacklist.read().join(detect_blacklist_inclusive(self.offences.read(), self.limit), "user_id")

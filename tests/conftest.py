@@ -8,11 +8,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shoptrail.operators.skew import MIN_HOT_ROWS_SETTING
 from shoptrail.session import build_session
 from shoptrail.sources.schemas import SCHEMAS
 from tests.awkward_shop import awkward_tables
-from tests.rows import session_settings, write_tables
+from tests.rows import write_tables
+from tests.running import STRAINED, session_settings
 
 # The tests run many small queries, for which compiling and reserving memory would cost more than they save.
 _QUICK_ON_SMALL_DATA = {
@@ -33,13 +33,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def strained(spark: SparkSession) -> Iterator[SparkSession]:
-    """The session set up so that small data takes the routes of large data, in a time zone with daylight saving."""
-    settings = {
-        MIN_HOT_ROWS_SETTING: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with session_settings(spark, settings):
+    """The session with the `STRAINED` settings."""
+    with session_settings(spark, STRAINED):
         yield spark
 
 

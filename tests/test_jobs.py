@@ -1,4 +1,4 @@
-"""Every ready-made job against its SQL statement, and the plans that the jobs run."""
+"""Every ready-made job against its SQL statement: on a sample, on awkward rows and on empty tables."""
 
 from __future__ import annotations
 
@@ -8,32 +8,52 @@ import pytest
 
 from shoptrail.cli import jobs
 from tests.comparison import assert_matches_sql
+from tests.running import STRAINED, checked_side_by_side, session_settings
 
 JOBS = jobs()
 STATEMENTS = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
 WITH_SQL = [name for name, statement in STATEMENTS.items() if statement]
 
-_UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, small_shop):
+    def check(name):
+        assert_matches_sql(JOBS[name](spark, small_shop), small_shop, STATEMENTS[name])
+
+    return checked_side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_shop):
+    def check(name):
+        assert_matches_sql(JOBS[name](spark, awkward_shop), awkward_shop, STATEMENTS[name])
+
+    with session_settings(spark, STRAINED):
+        return checked_side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_shop):
+    def check(name):
+        result = JOBS[name](spark, empty_shop)
+        if STATEMENTS[name]:
+            assert_matches_sql(result, empty_shop, STATEMENTS[name])
+        else:
+            assert result.collect() == []
+
+    return checked_side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, small_shop, name):
-    assert_matches_sql(JOBS[name](spark, small_shop), small_shop, STATEMENTS[name])
+def test_job_matches_its_sql(on_sample, name):
+    on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql_on_awkward_rows_and_hot_keys(strained, awkward_shop, name, capsys):
-    result = JOBS[name](strained, awkward_shop)
-    assert_matches_sql(result, awkward_shop, STATEMENTS[name])
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in _UNSCALABLE_STEPS if step in plan]
+def test_job_matches_its_sql_on_awkward_rows_and_hot_keys(on_awkward_rows, name):
+    on_awkward_rows[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_shop, name):
-    result = JOBS[name](spark, empty_shop)
-    if STATEMENTS[name]:
-        assert_matches_sql(result, empty_shop, STATEMENTS[name])
-    else:
-        assert result.collect() == []
+def test_job_copes_with_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

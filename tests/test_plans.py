@@ -7,7 +7,7 @@ import re
 import pytest
 
 from shoptrail.plans import ads, categories, pages, report, search, sessions
-from tests.rows import session_settings
+from tests.running import session_settings
 
 
 @pytest.fixture

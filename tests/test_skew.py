@@ -12,7 +12,8 @@ from shoptrail.operators.ranking import top_k
 from shoptrail.operators.skew import hot_keys, lookup_join, salted_join
 from shoptrail.operators.timelines import with_following, with_latest_mark
 from tests.comparison import assert_rows
-from tests.rows import frame, session_settings
+from tests.rows import frame
+from tests.running import session_settings
 
 HOT_CHOICES = [None, "key = 'a'", "true"]
 

@@ -23,9 +23,26 @@ from shoptrail.streaming.trends import MinuteCountsJob
 from tests.awkward_shop import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.rows import deliver, frame, record
+from tests.running import STRAINED, checked_side_by_side, session_settings
 
 TEN_O_CLOCK = epoch_seconds("2024-03-01 10:00:00") * 1_000
 
+ON_CLICKS = {
+    "ingest": (IngestJob, ad_streams.AD_CLICK_INGEST_STREAM_SQL),
+    "deduplication": (DeduplicationJob, ad_streams.AD_CLICK_DEDUP_STREAM_SQL),
+    "counters": (DailyCountersJob, ad_streams.USER_AD_DAILY_CLICKS_STREAM_SQL),
+    "inclusive-blacklist": (InclusiveBlacklistJob, ad_streams.AD_BLACKLIST_INCLUSIVE_STREAM_SQL),
+    "minutes": (MinuteCountsJob, ad_streams.AD_MINUTE_COUNTS_STREAM_SQL),
+    "runs": (ClickRunsJob, ad_streams.AD_CLICK_RUNS_STREAM_SQL),
+    "audience": (AudienceJob, ad_streams.AD_AUDIENCE_STREAM_SQL),
+    "conversion": (ConversionJob, ad_streams.AD_CONVERSION_STREAM_SQL),
+}
+ON_ACTIONS = {
+    "session-stats": (SessionStatsJob, action_streams.SESSION_STATS_STREAM_SQL),
+    "category-board": (CategoryBoardJob, action_streams.TOP_CATEGORIES_STREAM_SQL),
+    "page-conversion": (PageConversionJob, action_streams.PAGE_CONVERSION_STREAM_SQL),
+}
+
 
 def run_in_three_reads(new_job, open_stream, inbox):
     """Deliver the awkward logs in three unordered parts, crashing once in the second and restarting for each."""
@@ -40,50 +57,37 @@ def run_in_three_reads(new_job, open_stream, inbox):
     return job
 
 
-@pytest.mark.parametrize(
-    ("job_type", "table", "statement"),
-    [
-        (IngestJob, "ads_log", ad_streams.AD_CLICK_INGEST_STREAM_SQL),
-        (DeduplicationJob, "ads_log", ad_streams.AD_CLICK_DEDUP_STREAM_SQL),
-        (DailyCountersJob, "ads_log", ad_streams.USER_AD_DAILY_CLICKS_STREAM_SQL),
-        (InclusiveBlacklistJob, "ads_log", ad_streams.AD_BLACKLIST_INCLUSIVE_STREAM_SQL),
-        (MinuteCountsJob, "ads_log", ad_streams.AD_MINUTE_COUNTS_STREAM_SQL),
-        (ClickRunsJob, "ads_log", ad_streams.AD_CLICK_RUNS_STREAM_SQL),
-        (SessionStatsJob, "user_visit_action", action_streams.SESSION_STATS_STREAM_SQL),
-        (CategoryBoardJob, "user_visit_action", action_streams.TOP_CATEGORIES_STREAM_SQL),
-        (PageConversionJob, "user_visit_action", action_streams.PAGE_CONVERSION_STREAM_SQL),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_job_survives_disorder_and_a_crash(spark, tmp_path, awkward_shop, job_type, table, statement):
-    new_job = partial(job_type, spark, f"{tmp_path}/job")
-    job = run_in_three_reads(new_job, partial(stream_table, spark, str(tmp_path), table), tmp_path)
-    assert_matches_sql(job.result(), awkward_shop, statement)
-
-
-def test_audience_survives_disorder_and_a_crash(spark, tmp_path, awkward_shop):
-    new_job = partial(AudienceJob, spark, f"{tmp_path}/job", read_table(spark, awkward_shop, "user_info"))
-    job = run_in_three_reads(new_job, partial(stream_table, spark, str(tmp_path), "ads_log"), tmp_path)
-    assert_matches_sql(job.result(), awkward_shop, ad_streams.AD_AUDIENCE_STREAM_SQL)
-
-
-def test_conversions_do_not_depend_on_which_side_comes_first(spark, tmp_path, awkward_shop):
-    def both_streams():
-        return clicks_and_orders(
-            *(stream_table(spark, str(tmp_path), name) for name in ("ads_log", "user_visit_action"))
-        )
-
-    job = run_in_three_reads(partial(ConversionJob, spark, f"{tmp_path}/job"), both_streams, tmp_path)
-    assert_matches_sql(job.result(), awkward_shop, ad_streams.AD_CONVERSION_STREAM_SQL)
-
-
-def test_whole_job_survives_disorder_and_a_crash(spark, tmp_path, awkward_shop):
-    store = TableStore(spark, f"{tmp_path}/store")
-    new_job = partial(RealtimeJob, spark, f"{tmp_path}/job", store, read_table(spark, awkward_shop, "ad_blacklist"))
-    job = run_in_three_reads(new_job, partial(stream_table, spark, str(tmp_path), "ads_log"), tmp_path)
-    assert_matches_sql(store.read(), awkward_shop, ad_streams.AD_REALTIME_JOB_SQL)
-    assert_matches_sql(job.result(), awkward_shop, ad_streams.AD_REALTIME_JOB_SQL)
-    assert_matches_sql(job.places.guard.result(), awkward_shop, ad_streams.AD_BLACKLIST_STREAM_SQL)
+@pytest.fixture(scope="module", params=[{}, STRAINED], ids=["small-state", "large-state"])
+def in_three_reads(request, spark, tmp_path_factory, awkward_shop):
+    root = tmp_path_factory.mktemp("streams")
+
+    def open_stream(name):
+        clicks, actions = (stream_table(spark, f"{root}/{name}", table) for table in ("ads_log", "user_visit_action"))
+        return clicks_and_orders(clicks, actions) if name == "conversion" else actions if name in ON_ACTIONS else clicks
+
+    def run(name, job_type, *arguments):
+        new_job = partial(job_type, spark, f"{root}/{name}/job", *arguments)
+        return run_in_three_reads(new_job, partial(open_stream, name), root / name)
+
+    def check(name):
+        if name == "whole-job":
+            store = TableStore(spark, f"{root}/store")
+            job = run(name, RealtimeJob, store, read_table(spark, awkward_shop, "ad_blacklist"))
+            assert_matches_sql(store.read(), awkward_shop, ad_streams.AD_REALTIME_JOB_SQL)
+            assert_matches_sql(job.result(), awkward_shop, ad_streams.AD_REALTIME_JOB_SQL)
+            assert_matches_sql(job.places.guard.result(), awkward_shop, ad_streams.AD_BLACKLIST_STREAM_SQL)
+        else:
+            job_type, statement = (ON_CLICKS | ON_ACTIONS)[name]
+            users = [read_table(spark, awkward_shop, "user_info")] if name == "audience" else []
+            assert_matches_sql(run(name, job_type, *users).result(), awkward_shop, statement)
+
+    with session_settings(spark, request.param):
+        return checked_side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", ["whole-job", *ON_ACTIONS, *ON_CLICKS])
+def test_job_survives_disorder_and_a_crash(in_three_reads, name):
+    in_three_reads[name].result()
 
 
 def send(folder, *clicks, first_offset=0):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shoptrail.folders import scratch_folder, shared_root
 from shoptrail.sinks.tables import KeyedTable, RunTable, SetTable, VersionedTable
 from tests.comparison import assert_rows
-from tests.rows import frame, session_settings
+from tests.rows import frame
+from tests.running import session_settings
 
 SCHEMA = "name string, amount bigint"
 
