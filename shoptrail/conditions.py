@@ -60,6 +60,7 @@ def _age_bound(document: dict[str, Any], key: str) -> int | None:
     value = document.get(key)
     if value is None or value == "":
         return None
-    if not isinstance(value, str) or not _INTEGER.fullmatch(value):
+    digits = loose_json.scalar_text(value) or ""
+    if not _INTEGER.fullmatch(digits):
         raise ConditionsError(f"{key} is not an integer")
-    return int(max(-_BEYOND_ANY_AGE, min(float(value), _BEYOND_ANY_AGE)))
+    return int(max(-_BEYOND_ANY_AGE, min(float(digits), _BEYOND_ANY_AGE)))

@@ -7,6 +7,7 @@ read by the standard library's decoder instead, in Arrow batches. Selecting, exp
 import json
 import re
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -23,11 +24,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _QUOTED = re.compile(r'''"(?:[^"\\]++|\\.)*+"?|'((?:[^'\\]++|\\.)*+)('?)''', re.DOTALL)
 _ESCAPE_OR_QUOTE = re.compile(r'\\.|"', re.DOTALL)
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+# The encoder cannot write raw text, so numbers pass through it as strings between two of these.
+_NUMBER_MARK = uuid.uuid4().hex
 
 
-class Number(str):
+class Number:
     """A JSON number, kept as it was written."""
 
+    def __init__(self, text: str):
+        self.text = text
+
 
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean"}
 
@@ -57,15 +63,20 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def parse(text: str | None) -> dict | list | None:
-    """The document if `text` is exactly one JSON object or array, else None."""
+def _without_nulls(members: dict) -> dict:
+    return {name: value for name, value in members.items() if value is not None}
+
+
+def parse(text: str | None, keep_nulls: bool = True) -> dict | list | None:
+    """The document if `text` is exactly one JSON object or array, else None. Null members can be left out."""
     if text is None:
         return None
     if "'" in text:
         only_delimiters = '"' not in text and "\\'" not in text
         text = text.replace("'", '"') if only_delimiters else _QUOTED.sub(_double_quoted, text)
     try:
-        document = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse)
+        hook = None if keep_nulls else _without_nulls
+        document = json.loads(text, object_hook=hook, parse_int=Number, parse_float=Number, parse_constant=_refuse)
     except (ValueError, RecursionError):
         return None
     return document if isinstance(document, dict | list) else None
@@ -85,6 +96,8 @@ def scalar_text(value: Any) -> str | None:
     """A string, number or boolean as plain text; None for anything else."""
     if isinstance(value, bool):
         return "true" if value else "false"
+    if isinstance(value, Number):
+        return value.text
     return encodable(value) if isinstance(value, str) else None
 
 
@@ -103,22 +116,12 @@ def leaves(document: Any, positions: bool = True) -> Iterator[tuple[str, str | N
             yield encodable(path), key, value
 
 
-def render(document: Any, keep_nulls: bool = True) -> str:
-    """Standard JSON without white space, in the document's own key order."""
-    pieces, pending = [], [("", document)]
-    while pending:
-        lead, *values = pending.pop()
-        pieces.append(lead)
-        for value in values:
-            if isinstance(value, dict):
-                kept = [(name, member) for name, member in value.items() if keep_nulls or member is not None]
-                brackets, members = "{}", [(json.encoder.encode_basestring(name) + ":", item) for name, item in kept]
-            elif isinstance(value, list):
-                brackets, members = "[]", [("", item) for item in value]
-            else:
-                quoted = type(value) is str
-                pieces.append(json.encoder.encode_basestring(value) if quoted else scalar_text(value) or "null")
-                continue
-            pieces.append(brackets[0])
-            pending += [(brackets[1],), *(("," + label, item) for label, item in members[:0:-1]), *members[:1]]
-    return encodable("".join(pieces))
+def render(value: Any) -> str:
+    """A parsed value as standard JSON without white space, in its own key order."""
+    text = json.dumps(
+        value,
+        ensure_ascii=False,
+        separators=(",", ":"),
+        default=lambda number: _NUMBER_MARK + number.text + _NUMBER_MARK,
+    )
+    return encodable(text.replace(f'"{_NUMBER_MARK}', "").replace(f'{_NUMBER_MARK}"', ""))

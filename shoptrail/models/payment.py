@@ -48,7 +48,7 @@ def train_payment_model(actions: DataFrame, users: DataFrame, before_second: int
     # One featureless example of each outcome keeps the fit defined when the log lacks either.
     prior = actions.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=2**14)
-    regression = LogisticRegression(weightCol="copies", regParam=0.005, standardization=False, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(weightCol="copies", regParam=0.005, standardization=False, maxIter=30, tol=1e-3)
     weighted = collapse_copies(examples.unionByName(prior, allowMissingColumns=True))
     return Pipeline(stages=[hasher, regression]).fit(materialize(weighted, "payment-examples"))
 

@@ -19,11 +19,13 @@ def _one_row_each(rows: DataFrame, column: str, names: list[str]) -> DataFrame:
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Rows, nulls and exact different values of every column, from one scan."""
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in table.columns
-    ]
-    values = table.select(F.inline(F.array(*cells))).groupBy("column_name", "value").count()
+    """Rows, nulls and exact different values of every column. Columns of one type are counted together."""
+
+    def value_counts(kind: str) -> DataFrame:
+        cells = table.unpivot([], [name for name, of_kind in table.dtypes if of_kind == kind], "column_name", "value")
+        return cells.groupBy("column_name", "value").count().withColumn("value", F.col("value").cast("string"))
+
+    values = reduce(DataFrame.union, map(value_counts, sorted({kind for _, kind in table.dtypes})))
     return (
         _one_row_each(values, "column_name", table.columns)
         .groupBy("column_name")

@@ -56,7 +56,7 @@ def json_normalize(rows: DataFrame, key: str, column: str) -> DataFrame:
 
     def normalize(text: str | None) -> tuple:
         document = parse(text)
-        return (None, None) if document is None else (render(document), render(document, keep_nulls=False))
+        return (None, None) if document is None else (render(document), render(parse(text, keep_nulls=False)))
 
     forms = per_text(normalize, "struct<with_nulls: string, without_nulls: string>", column)
     return rows.select(key, forms.alias("forms")).select(key, "forms.*")

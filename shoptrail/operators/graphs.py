@@ -55,30 +55,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
-    links = materialize(lookup_join(edges, leaving, "source").select("source", "target", share), "links")
-    score = F.col("score")
-
-    with along_edges(links) as send:
-
-        def step(scores: DataFrame, base: DataFrame) -> DataFrame:
-            passed = send(scores).select("target", score * F.col("share"))
-            return base.union(passed).groupBy("node").agg(F.sum(score).alias("score"))
-
-        scores = checkpoint(nodes.select("node", F.lit(1.0).alias("score")))
-        inflow = 1 - damping
+    links = lookup_join(edges, leaving, "source").select("source", "target", share)
+    # A loop that passes nothing on keeps every node in the state and carries its previous score along.
+    nodes = checkpoint(nodes.select("node"))
+    loops = nodes.select("node", "node", F.lit(0.0))
+    score, loss = F.col("score"), F.col("previous") - F.col("received")
+
+    scores, inflow = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    with along_edges(materialize(links.union(loops), "links")) as send:
         while True:
-            base = scores.withColumn("score", F.lit(inflow))
             for _ in range(STEPS_PER_QUERY):
-                scores = step(scores, base)
+                scores = (
+                    send(scores.select("node", score))
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(
+                        F.sum(score * F.col("share")).alias("received"),
+                        F.max(F.when(F.col("source") == F.col("target"), score)).alias("previous"),
+                    )
+                    .withColumn("score", inflow + F.col("received"))
+                )
             scores = checkpoint(scores)
-            gains = step(scores, scores.withColumn("score", -score)).select(score.alias("gain"))
-            inflow, spread, mass = (
-                gains.unionByName(scores, allowMissingColumns=True)
-                .agg(-F.avg("gain"), F.stddev_pop("gain") * F.count("gain"), F.sum(score))
-                .first()
-            )
+            inflow, spread, mass = scores.agg(F.avg(loss), F.stddev_pop(loss) * F.count("*"), F.sum(score)).first()
             if mass is None or 2 * spread <= tolerance * mass * (1 - damping):
-                return scores.withColumn("score", score / F.lit(mass))
+                return scores.select("node", (score / F.lit(mass)).alias("score"))
 
 
 def hop_distances(start: DataFrame, edges: DataFrame) -> DataFrame:

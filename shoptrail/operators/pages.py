@@ -33,7 +33,7 @@ def page_transitions(steps: DataFrame, hot: Column | None, by: Sequence[str] = (
     Gives `from_page`, `from_second`, `to_page` and `to_second` (null for a session's last action), `opens` (a
     session's first action) and `copies`.
     """
-    return with_following(steps, [*by, "session_id"], hot).select(
+    return with_following(steps, ["session_id", *by], hot).select(
         *by,
         "session_id",
         F.col("page_id").alias("from_page"),

@@ -75,16 +75,23 @@ class BlacklistJob(StreamJob):
                 self.bans.upsert(earlier_bans.limit(0), version)
                 return admitted
             first_batch = admitted.agg(F.min("batch")).first()[0]
-            overtaken = self.ledger.read(before=version).where(F.col("batch") >= first_batch)
-            open_clicks = admitted.unionByName(_unblocked(overtaken, earlier_bans))
-            self.bans.upsert(self._bans_for(offences, open_clicks), version)
-
-        banned = lookup_join(open_clicks, self.bans.changes(version), "user_id")
-        taken_back = banned.where(F.col("batch") > F.col("banned_batch")).select(admitted.columns)
-        return admitted.union(taken_back.withColumn("click_count", -F.col("click_count")))
+            entered_since = self.ledger.read(before=version).where(F.col("batch") >= first_batch)
+            overtaken = _unblocked(entered_since, earlier_bans)
+            self.bans.upsert(self._bans_for(offences, admitted.union(overtaken)), version)
+
+        new_bans = self.bans.changes(version)
+        taken_back = (
+            lookup_join(overtaken, new_bans, "user_id")
+            .where(F.col("batch") > F.col("banned_batch"))
+            .withColumn("click_count", -F.col("click_count"))
+        )
+        return _unblocked(admitted, new_bans).union(taken_back.select(admitted.columns))
 
     def _bans_for(self, offences: DataFrame, open_clicks: DataFrame) -> DataFrame:
-        """Count back from each offending total to the first batch that ended above the limit."""
+        """Count back from each offending total to the first batch that ended above the limit.
+
+        `open_clicks` are all counted clicks from the read's first batch on; the limit cannot have been passed earlier.
+        """
         later_batches = Window.partitionBy(*COUNTER_KEY).orderBy(F.desc("batch"))
         count_after_batch = F.col("total") - F.sum("clicks").over(later_batches) + F.col("clicks")
         return (
