@@ -140,7 +140,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
     else:
         arguments.handler(build_session(arguments.master, dict(arguments.conf)), arguments)

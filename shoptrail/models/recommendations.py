@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import timed_actions
 from shoptrail.operators.products import product_clicks
-from shoptrail.operators.ranking import top_k
+from shoptrail.operators.ranking import most, top_k
 from shoptrail.operators.skew import lookup_join, salted_join, shuffle_width
 from shoptrail.reuse import materialize
 
@@ -32,7 +32,7 @@ def recommend_products(actions: DataFrame, before_second: int, k: int = 10) -> D
 
     def best_unseen(offers: DataFrame) -> DataFrame:
         unseen = offers.join(seen, ["user_id", "product_id"], "left_anti")
-        ranked = top_k(unseen, k, [F.desc("score"), "product_id"], per=["user_id"])
+        ranked = top_k(unseen, k, [most("score"), "product_id"], per=["user_id"])
         return ranked.select("user_id", "rank_no", "product_id", "score")
 
     picks = materialize(best_unseen(_offers_by_taste(seen, catalog)), "picks")
@@ -57,14 +57,14 @@ def _catalog(seen: DataFrame) -> DataFrame:
 
 def _offers_by_taste(seen: DataFrame, catalog: DataFrame) -> DataFrame:
     shelves = (
-        top_k(catalog, _SHELF_LENGTH, [F.desc("users"), "product_id"], per=["category"])
+        top_k(catalog, _SHELF_LENGTH, [most("users"), "product_id"], per=["category"])
         .groupBy("category")
         .agg(F.collect_list(F.struct("product_id", "users")).alias("shelf"))
         .join(catalog.groupBy("category").agg(F.sum("users").alias("category_users")), "category")
     )
     taste = F.col("count") / F.sum("count").over(Window.partitionBy("user_id"))
     tastes = seen.groupBy("user_id", "category").count().withColumn("taste", taste)
-    favourites = top_k(tastes, _FAVOURITE_CATEGORIES, [F.desc("taste"), "category"], per=["user_id"])
+    favourites = top_k(tastes, _FAVOURITE_CATEGORIES, [most("taste"), "category"], per=["user_id"])
     return (
         lookup_join(favourites, materialize(shelves, "shelves"), "category", skewed_like=seen)
         .select("*", F.inline("shelf"))
@@ -87,9 +87,15 @@ def _offers_by_popularity(users: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _numbered_by_popularity(catalog: DataFrame) -> DataFrame:
     """Give the products the positions 1, 2, ... by falling order of magnitude, without sorting them in one task."""
-    tier, lane = -F.floor(F.log2("users")), F.pmod(F.xxhash64("product_id"), F.lit(shuffle_width(catalog)))
+    tier, lane = F.floor(F.log2("users")), F.pmod(F.xxhash64("product_id"), F.lit(shuffle_width(catalog)))
     placed = catalog.withColumns({"tier": tier, "lane": lane})
-    ahead = F.sum("count").over(Window.orderBy("tier", "lane")) - F.col("count")
-    offsets = placed.groupBy("tier", "lane").count().withColumn("ahead", ahead)
+    lanes = placed.groupBy("tier", "lane").count()
+    tier_ends = (
+        lanes.select(F.explode(F.sequence(F.lit(0), "tier")).alias("tier"), "count")
+        .groupBy("tier")
+        .agg(F.sum("count").alias("tier_end"))
+    )
+    from_this_lane_on = F.sum("count").over(Window.partitionBy("tier").orderBy(F.desc("lane")))
+    offsets = lanes.join(tier_ends, "tier").withColumn("ahead", F.col("tier_end") - from_this_lane_on)
     place_in_lane = F.row_number().over(Window.partitionBy("tier", "lane").orderBy(F.desc("users"), "product_id"))
     return placed.join(offsets, ["tier", "lane"]).withColumn("position", F.col("ahead") + place_in_lane)

@@ -9,7 +9,7 @@ from shoptrail.functions.text import counts_to_json
 from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_of, floor_to, time_label, whole_steps
 from shoptrail.operators.actions import timed_actions
 from shoptrail.operators.clicks import arrival_ms
-from shoptrail.operators.ranking import top_k
+from shoptrail.operators.ranking import most, top_k
 from shoptrail.operators.skew import hot_keys
 from shoptrail.operators.timelines import with_latest_mark
 from shoptrail.reuse import materialize
@@ -34,7 +34,7 @@ def area_ad_totals(totals: DataFrame, level: str = "area") -> DataFrame:
 
 def top_area_ads(area_totals: DataFrame, k: int = TOP_ADS, level: str = "area") -> DataFrame:
     """The `k` most clicked ads of each day and place in `area_ad_totals`; ties go to the lower id as text."""
-    leaders = top_k(area_totals, k, [F.desc("click_count"), "ads_id"], per=["click_day", level])
+    leaders = top_k(area_totals, k, [most("click_count"), "ads_id"], per=["click_day", level])
     return leaders.select("click_day", level, "rank_no", "ads_id", "click_count")
 
 

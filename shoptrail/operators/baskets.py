@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.counts import total
 from shoptrail.functions.text import split_ids
-from shoptrail.operators.ranking import top_k
+from shoptrail.operators.ranking import most, top_k
 from shoptrail.operators.skew import hot_fingerprints, lookup_join, shuffle_width
 from shoptrail.reuse import materialize
 
@@ -71,7 +71,7 @@ def top_partners(baskets: DataFrame, k: int = 5, min_count: int = 2) -> DataFram
     if hot:
         anchored = baskets.withColumn("anchors", F.filter("items", lambda item: block_of(item).isNull()))
         counts = counts.union(partner_counts(anchored, min_count))
-    return top_k(counts, k, [F.desc("basket_count"), "partner"], per=["anchor"])
+    return top_k(counts, k, [most("basket_count"), "partner"], per=["anchor"])
 
 
 def partner_counts(anchored: DataFrame, min_count: int) -> DataFrame:

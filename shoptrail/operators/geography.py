@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ranking import top_k
+from shoptrail.operators.ranking import most, top_k
 from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.timelines import collapse_copies
 from shoptrail.sources.schemas import NO_ID
@@ -50,7 +50,7 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
     keys = ["area", "product_id"]
     per_city = collapse_copies(_located_clicks(actions, cities, "click_product_id", "product_id"))
     totals = per_city.groupBy(*keys).agg(F.sum("copies").alias("clicks"))
-    leaders = top_k(totals, k, [F.desc("clicks"), "product_id"], per=["area"])
+    leaders = top_k(totals, k, [most("clicks"), "product_id"], per=["area"])
     names = products.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     return (
         city_counts(per_city.join(leaders, keys), [*keys, "rank_no"])

@@ -12,7 +12,7 @@ from shoptrail.functions.counts import copies_of, total
 from shoptrail.functions.text import composite_key
 from shoptrail.functions.times import floor_to
 from shoptrail.operators.actions import session_actions
-from shoptrail.operators.ranking import top_k
+from shoptrail.operators.ranking import most, top_k
 from shoptrail.operators.timelines import with_following
 
 MAIN_FLOW = (1, 2, 3, 4, 5, 6, 7)
@@ -118,7 +118,7 @@ def top_page_paths(steps: DataFrame, hot: Column | None, length: int = 4, k: int
         .groupBy("page_path")
         .agg(F.count("*").alias("session_count"), F.sum("path_count").alias("path_count"))
     )
-    leaders = top_k(paths, k, [F.desc("session_count"), F.desc("path_count"), "page_path"])
+    leaders = top_k(paths, k, [most("session_count"), most("path_count"), "page_path"])
     return leaders.select("rank_no", *paths.columns)
 
 

@@ -8,20 +8,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
-    """The first `k` rows by `order`, overall or in each group of `per`, numbered from 1 in `rank_no`.
+def most(measure: str) -> Column:
+    """A key for `top_k` that puts the largest values of a numeric column first."""
+    return -F.col(measure)
+
+
+def top_k(rows: DataFrame, k: int, keys: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
+    """The `k` rows with the lowest `keys`, overall or in each group of `per`, numbered from 1 in `rank_no`.
 
     At most `k` rows per group leave a partition, so a large group never lands in one task. Spark trims for a
     filtered `row_number` by itself up to a threshold; for a larger `k` the groups are ranked in parts first.
     """
     if not per:
-        rows = rows.orderBy(*order).limit(k)
-    elif k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return in_rank_order(rows.orderBy(*keys).limit(k), keys)
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         parts = rows.withColumn("_part", F.spark_partition_id())
-        rows = _numbered(parts, k, order, [*per, "_part"]).drop("_part")
-    return _numbered(rows, k, order, per)
+        rows = _first_per_group(parts, k, keys, [*per, "_part"]).drop("_part")
+    return _first_per_group(rows, k, keys, per)
+
+
+def in_rank_order(few: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Add `rank_no` by ascending `keys` to rows that a limit has already made few."""
+    ordered = F.sort_array(F.collect_list(F.struct(*keys, F.struct(*few.columns).alias("row"))))["row"]
+    placed = few.select(F.posexplode(ordered).alias("place", "row"))
+    return placed.select("row.*", (F.col("place") + 1).alias("rank_no"))
 
 
-def _numbered(rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequence[str]) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+def _first_per_group(rows: DataFrame, k: int, keys: Sequence[Column | str], per: Sequence[str]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*keys))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)

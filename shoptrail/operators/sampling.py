@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import floor_to, time_label
-from shoptrail.operators.ranking import top_k
+from shoptrail.operators.ranking import in_rank_order, top_k
 from shoptrail.operators.sessions import session_details
 from shoptrail.operators.skew import lookup_join
 from shoptrail.reuse import materialize
@@ -14,15 +14,21 @@ from shoptrail.reuse import materialize
 SAMPLE_SIZE = 1_000
 DEFAULT_SEED = 42
 
+# Only the lowest lots can win, so just this many per wanted session are ranked (after Meng, "Scalable simple random
+# sampling and stratified sampling"). An hour with a quota expects 100 or more of them, and falls short of its quota
+# with a chance below 1e-40.
+_LOTS_PER_DRAW = 200
+
 
 def _lot(key: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed).cast("long"), key)
+    """A number between 0 and 1 that is uniform over the keys."""
+    return F.xxhash64(F.lit(seed).cast("long"), key) / 2.0**64 + 0.5
 
 
 def sample_exact(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer, numbered by their unique `key` in `draw_no`."""
-    drawn = rows.withColumn("_lot", _lot(key, seed)).orderBy("_lot", key).limit(size)
-    return drawn.select(F.row_number().over(Window.orderBy(key)).alias("draw_no"), *rows.columns)
+    drawn = rows.orderBy(_lot(key, seed), key).limit(size)
+    return in_rank_order(drawn, [key]).select(F.col("rank_no").alias("draw_no"), *rows.columns)
 
 
 def _with_hour(summaries: DataFrame) -> DataFrame:
@@ -35,8 +41,7 @@ def hourly_quota(summaries: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     Every hour takes the nearest whole number on its own, so quotas may be 0 and need not sum to `size`.
     """
     hours = _with_hour(summaries).groupBy("hour").agg(F.count("*").alias("session_count"))
-    # The unpartitioned window sees one row per hour of the calendar.
-    all_sessions = F.sum("session_count").over(Window.partitionBy())
+    all_sessions = hours.agg(F.sum("session_count")).scalar()
     share = F.floor(F.col("session_count").cast("double") * size / all_sessions + 0.5)
     return hours.withColumn("quota", F.least("session_count", share))
 
@@ -46,12 +51,13 @@ def sample_sessions(
 ) -> DataFrame:
     """About `size` sessions, drawn from each start hour in proportion to its traffic, with their details.
 
-    The draw works on the `session_summaries` of `actions`, which it reads twice. Keyword and product lists are built
-    only for the sessions drawn.
+    The draw works on the `session_summaries` of `actions`, which it reads more than once. Keyword and product
+    lists are built only for the sessions drawn.
     """
     lots = _with_hour(summaries).withColumn("lot", _lot("session_id", seed))
+    low_lots = lots.where(F.col("lot") * summaries.agg(F.count("start_second")).scalar() <= size * _LOTS_PER_DRAW)
     drawn = (
-        top_k(lots, size, ["lot", "session_id"], per=["hour"])
+        top_k(low_lots, size, ["lot", "session_id"], per=["hour"])
         .join(hourly_quota(summaries, size), "hour")
         .where(F.col("rank_no") <= F.col("quota"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.counts import total
 from shoptrail.functions.text import normalize_keyword
 from shoptrail.operators.actions import hot_sessions, session_actions
-from shoptrail.operators.ranking import top_k
+from shoptrail.operators.ranking import most, top_k
 from shoptrail.operators.timelines import with_latest_mark
 from shoptrail.sources.schemas import NO_ID
 
@@ -29,7 +29,7 @@ def daily_top_keywords(actions: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("action_date", "keyword")
         .agg(F.count("*").alias("search_count"), F.count_distinct("session_id").alias("session_count"))
     )
-    leaders = top_k(counts, k, [F.desc("search_count"), "keyword"], per=["action_date"])
+    leaders = top_k(counts, k, [most("search_count"), "keyword"], per=["action_date"])
     return leaders.select("action_date", "rank_no", "keyword", "search_count", "session_count")
 
 

@@ -48,7 +48,8 @@ class _Analyses:
         return sessions.session_stats(self._summaries).select(F.lit(self.conditions).alias("conditions"), "*")
 
     def session_sample(self) -> DataFrame:
-        return sampling.sample_sessions(self.audience, self._summaries, hot_sessions(self.in_period), seed=self.seed)
+        summaries = self._summaries if self.shared else materialize(self._summaries, "session-summaries")
+        return sampling.sample_sessions(self.audience, summaries, hot_sessions(self.in_period), seed=self.seed)
 
     def top_categories(self) -> DataFrame:
         return self._leaders

@@ -52,12 +52,12 @@ class BlacklistJob(StreamJob):
             self.bans.upsert(starting_bans.distinct(), _BEFORE_THE_STREAM)
 
     def process(self, rows: DataFrame, version: int) -> None:
-        self.counters.add(self.judge(rows, version), version)
+        self.counters.add(self.screen(rows, version), version)
 
     def result(self) -> DataFrame:
         return self.bans.read()
 
-    def judge(self, records: DataFrame, version: int) -> DataFrame:
+    def screen(self, records: DataFrame, version: int) -> DataFrame:
         """Store the bans that a read brings, and return by how much it changes the unblocked clicks.
 
         The result has the ledger's columns; `click_count` is negative for clicks that are taken back. The caller

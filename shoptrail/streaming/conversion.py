@@ -54,9 +54,9 @@ class ConversionJob(StreamJob):
 
             woken = self.waiting.read(before=version, matching=_with_neighbour(self.orders.changes(version), -1))
             new_clicks = rows.where(~is_order).withColumns({"clicks": F.lit(1), "click_count": F.lit(1)})
-            with cached(self._judge(new_clicks.unionByName(woken, allowMissingColumns=True))) as judged:
-                still_waiting = judged.withColumn("clicks", F.when(F.col("converted_count") == 0, F.col("clicks")))
-                dated = judged.withColumn("click_day", day_of(F.col("ts")).cast("string"))
+            with cached(self._match_orders(new_clicks.unionByName(woken, allowMissingColumns=True))) as matched:
+                still_waiting = matched.withColumn("clicks", F.when(F.col("converted_count") == 0, F.col("clicks")))
+                dated = matched.withColumn("click_day", day_of(F.col("ts")).cast("string"))
                 run_together(
                     self.spark,
                     lambda: self.waiting.upsert(still_waiting, version),
@@ -66,7 +66,7 @@ class ConversionJob(StreamJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _judge(self, clicks: DataFrame) -> DataFrame:
+    def _match_orders(self, clicks: DataFrame) -> DataFrame:
         span = F.col("span")
         own_and_previous = F.stack(F.lit(2), span, "last_order", F.lit(None), span - 1, F.lit(None), "first_order")
         deadlines = (

@@ -28,7 +28,7 @@ class CityTotalsJob(StreamJob):
     def process(self, rows: DataFrame, version: int) -> None:
         change, _ = run_together(
             self.spark,
-            lambda: self.guard.judge(rows, version),
+            lambda: self.guard.screen(rows, version),
             lambda: self.rejects.append(rejected_lines(rows), version),
         )
         run_together(self.spark, lambda: self.guard.counters.add(change, version), lambda: self._count(change, version))

@@ -64,3 +64,11 @@ def test_transitions_and_visits_come_from_the_same_scan(plan_of):
 def test_rankings_are_trimmed_before_the_shuffle(plan_of):
     assert count("TakeOrderedAndProject", plan_of(sessions.session_sample_exact)) == 1
     assert count("WindowGroupLimit", plan_of(search.daily_top_keywords)) == 2
+
+
+@pytest.mark.parametrize("job", [categories.daily_category_ranking, sessions.hourly_quota])
+def test_total_taken_in_a_subquery_reuses_the_main_shuffle(spark, small_shop, capsys, job):
+    result = job(spark, small_shop)
+    result.collect()
+    result.explain()
+    assert "ReusedExchange" in capsys.readouterr().out

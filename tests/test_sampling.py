@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shoptrail.operators.sampling import sample_exact, sample_sessions
-from shoptrail.operators.sessions import session_summaries
+from shoptrail.operators.sessions import session_details, session_summaries
 from shoptrail.plans.common import AUDIENCE_SQL
 from shoptrail.plans.report import session_hourly_sample
 from shoptrail.plans.sessions import SESSION_DETAILS_SQL, SESSION_METRICS_SQL, session_sample_exact
@@ -62,3 +62,11 @@ def test_draws_are_uniform_and_seeds_are_independent(spark):
     first, second = ({row.id for row in sample_exact(rows, "key", 1_000, seed).collect()} for seed in (1, 2))
     assert all(60 < drawn < 140 for drawn in Counter(number // 1_000 for number in first).values())
     assert 60 < len(first & second) < 140
+
+
+def test_hourly_quotas_are_met_when_most_lots_are_not_ranked(spark, medium_shop):
+    actions = read_actions(spark, medium_shop).withColumn("action_time", F.overlay("action_time", F.lit("01 0"), 9))
+    actions = actions.where(F.col("action_time").startswith("2024-03"))
+    sample = sample_sessions(actions, session_summaries(actions), None, size=6).collect()
+    assert sample
+    assert_proportional(sample, session_details(actions, None).collect(), 6)
