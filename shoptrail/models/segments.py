@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.concurrency import run_together
 from shoptrail.operators.sampling import DEFAULT_SEED
 from shoptrail.reuse import materialize
 from shoptrail.sources.schemas import NO_ID
 
 MAX_DIMENSIONS = 512
+# A single start can spend several segments on a handful of unusual users, so the best of a few is kept.
+_STARTS = 3
 
 
 def category_profiles(actions: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
@@ -46,5 +51,7 @@ def segment_users(actions: DataFrame, segments: int = 8, seed: int = DEFAULT_SEE
     if profiles.isEmpty():
         return profiles.select("user_id", "click_count", F.lit(0).alias("segment_no"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=segments, seed=seed, initSteps=5, maxIter=50, tol=1e-3, predictionCol="segment_no").fit(points)
+    kmeans = KMeans(k=segments, maxIter=50, tol=1e-3, predictionCol="segment_no")
+    fits = [partial(kmeans.copy().setSeed(seed + start).fit, points) for start in range(_STARTS)]
+    model = min(run_together(actions.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).select("user_id", "click_count", "segment_no")

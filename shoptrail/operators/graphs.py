@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins. Edges have a `source` and a `target`; node ids are integers.
 
-Several steps run in one Spark query, and the lineage is cut in shared storage between queries. The edges that leave
-a hub are salted; those that enter it are combined before the shuffle.
+The lineage is cut in shared storage as a loop goes on. The edges that leave a hub are salted; those that enter it are
+combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 def hop_distances(start: DataFrame, edges: DataFrame) -> DataFrame:
     """The `distance` of every `node` that can be reached from a `start` node, by breadth-first search to any depth.
 
-    Each level reads the stored edges once, and shuffles only those that leave the nodes found last.
+    Each level reads `edges` once, so they should be stored, and follows only those that leave the nodes found last.
     """
     reached = frontier = materialize(start.select("node", F.lit(0).alias("distance")), "frontier")
     for distance in count(1):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.reuse import estimated_bytes, fits_broadcast
 
 MIN_HOT_ROWS_SETTING = "spark.shoptrail.minHotRows"
-"""Keys with fewer rows than this session setting are never treated as hot."""
+"""Keys that are estimated to have fewer rows than this session setting are not treated as hot."""
 
 SALT = "_salt"
 

@@ -17,7 +17,7 @@ from shoptrail.plans import models
 from shoptrail.plans.common import CLICKS_SQL, COUNTERS_SQL, HELD_OUT_FROM, arrived_before, read_clicks, timed_sql
 from shoptrail.sources.tables import read_actions, read_table
 from tests.comparison import assert_rows, sql_rows
-from tests.rows import action, write_tables
+from tests.rows import action, record, write_tables
 
 CUTOFF = epoch_seconds(HELD_OUT_FROM)
 
@@ -36,6 +36,20 @@ def test_payment_model_ranks_paying_sessions_higher(spark, medium_shop):
     assert area_under_roc(paid, unpaid) >= 0.58
 
 
+def test_payment_model_finds_a_planted_signal_and_scores_every_later_session(spark, tmp_path):
+    earlier, later = "2024-03-01 10:00:00", "2024-03-09 10:00:00"
+    rows = [action(f"old-{n}", earlier, user_id=n % 2, pay_product_ids="1" if n % 2 else None) for n in range(40)]
+    rows += [action(f"user-{user_id}", later, user_id=user_id) for user_id in (0, 1, 99, None)]
+    rows += [action("old-0", later), action(None, later), action("timeless", "2024-03-09")]
+    users = [{"user_id": 0, "age": 15}, {"user_id": 1, "age": 35}, {"user_id": 1, "age": 35}]
+    scored = models.session_payment_model(
+        spark, write_tables(tmp_path, {"user_visit_action": rows, "user_info": users})
+    )
+    chances = [(row.session_id, row.pay_probability) for row in sorted(scored.collect())]
+    assert [session_id for session_id, _ in chances] == ["user-0", "user-1", "user-99", "user-None"]
+    assert [chance for _, chance in chances] == pytest.approx([0, 1, 0.5, 0.5], abs=0.1)
+
+
 def test_payment_scores_do_not_depend_on_held_out_outcomes(strained, awkward_shop):
     def scores(actions):
         model = train_payment_model(actions, users, CUTOFF)
@@ -140,6 +154,21 @@ def test_forecast_beats_the_hourly_mean(spark, medium_shop):
     assert error <= 0.85 * sum(abs(training[row.area] / 288 - row.actual_clicks) for row in forecast)
 
 
+def test_forecast_follows_the_week_and_ignores_a_burst(spark, tmp_path):
+    def clicks(day, hour, count, area="North"):
+        arrival = (epoch_seconds("2024-02-26") + day * 86_400 + hour * 3_600) * 1_000
+        return [record(0, arrival, f"1 {area} Alpha u 1")] * count
+
+    weekend = {5, 6, 12}
+    rows = [row for day in range(13) for hour in (9, 20) for row in clicks(day, hour, hour * (1 + (day in weekend)))]
+    rows += clicks(2, 3, 500) + clicks(3, 9, 1, "Rare") + clicks(12, 9, 1, "New") + clicks(-1, 9, 1, "Old")
+    rows += [record(0, 0, None), record(0, 0, "no click")]
+    forecast = models.ad_click_forecast(spark, write_tables(tmp_path, {"ads_log": rows}))
+    usual = {("North", 9): 18, ("North", 20): 40}
+    expected = [(area, hour, *[usual.get((area, hour), 0)] * 2) for area in ("North", "Rare") for hour in range(24)]
+    assert_rows(forecast, [(*row[:3], float(row[3])) for row in expected])
+
+
 def test_forecast_does_not_see_the_day_that_it_predicts(strained, small_shop):
     def predictions(clicks):
         return forecast_day(clicks, date(2024, 2, 26), date(2024, 3, 9)).drop("actual_clicks").collect()

@@ -127,6 +127,16 @@ def test_store_follows_bans_leaders_and_the_window_read_by_read(spark, tmp_path)
     assert served["last_hour_ads_click"] == {"1": '{"11:00":1}', "2": '{"10:01":1}'}
 
 
+def test_untimely_clicks_and_bad_lines_are_set_aside_with_their_text(spark, tmp_path):
+    lines = [f"{TEN_O_CLOCK + off} a b u 1" for off in (-600_001, 600_001, -600_000, 600_000)] + ["x a b u 1"]
+    deliver(tmp_path, "ads_log", [record(offset, TEN_O_CLOCK, line) for offset, line in enumerate(lines)])
+    minutes = MinuteCountsJob(spark, f"{tmp_path}/minutes").catch_up(stream_table(spark, str(tmp_path), "ads_log"))
+    ingest = IngestJob(spark, f"{tmp_path}/ingest").catch_up(stream_table(spark, str(tmp_path), "ads_log"))
+    assert_rows(minutes.result(), [("1", "2024-03-01 09:50", 1), ("1", "2024-03-01 10:10", 1)])
+    assert_rows(minutes.untimely.read().select("log_line"), [(lines[0],), (lines[1],)])
+    assert_rows(ingest.rejects.read().select("log_line", "status"), [(lines[4], "bad_ts")])
+
+
 def test_late_click_joins_two_runs(spark, tmp_path):
     job = ClickRunsJob(spark, f"{tmp_path}/job")
     send(tmp_path, (0, "a b u 1"), (120_000, "a b u 2"), (180_001, "a b u 2"))
