@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import time_label
+from shoptrail.concurrency import run_together
+from shoptrail.functions.times import DAY_MS, SECOND_MS, time_label, whole_steps
 from shoptrail.operators import pages
 from shoptrail.operators.actions import hot_sessions
 from shoptrail.operators.categories import TOP_CATEGORIES, category_counts, rank_categories
 from shoptrail.operators.sessions import bucket_counts
 from shoptrail.operators.skew import lookup_join
-from shoptrail.reuse import cached
+from shoptrail.reuse import cached, fits_broadcast
 from shoptrail.sinks.deliveries import SessionTable
 from shoptrail.sinks.tables import KeyedTable, VersionedTable
 from shoptrail.streaming.job import StreamJob, store_updates
@@ -77,46 +78,62 @@ class PageConversionJob(StreamJob):
 
     A late action can land between two stored ones and undo their transition. So for each session in a read, the
     stored steps around the new ones are paired twice, without and with them, and the difference is added to the
-    counts. The rest of the session is not sorted again, however long it is.
+    counts. The rest of the session is not sorted again, however long it is. A much smaller table of the days on
+    which each session was active tells which days of the stored steps have to be read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, flow: pages.Flow = pages.MAIN_FLOW):
         super().__init__(spark, folder)
         self.flow = flow
-        self.steps = VersionedTable(spark, f"{folder}/steps", "session_id string, second bigint, page_id bigint")
+        self.days = VersionedTable(spark, f"{folder}/days", "day bigint, session_id string")
+        self.steps = VersionedTable(
+            spark, f"{folder}/steps", "day bigint, session_id string, second bigint, page_id bigint"
+        )
         self.pairs = KeyedTable(spark, f"{folder}/pairs", "from_page bigint, to_page bigint", "transition_count bigint")
         self.rates = VersionedTable(
             spark, f"{folder}/rates", "page_step string, transition_count bigint, visit_count bigint, rate double"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return pages.page_steps(stream)
+        return pages.page_steps(stream).withColumn("day", whole_steps(F.col("second"), DAY_MS // SECOND_MS))
 
     def process(self, rows: DataFrame, version: int) -> None:
         self.steps.append(rows, version)
         new_steps = self.steps.changes(version)
-        with cached(_steps_around(new_steps, self.steps.read(before=version))) as old_steps:
+        new_days = new_steps.select(self.days.columns).distinct()
+        with cached(_around(new_days, self.days.read(before=version), "day")) as old_days:
+            stored = self.steps.read(before=version, matching=old_days)
+            run_together(
+                self.spark,
+                lambda: self.days.append(new_days.join(old_days, self.days.columns, "left_anti"), version),
+                lambda: self._count(new_steps.drop("day"), stored.drop("day"), version),
+            )
+        self.rates.replace(pages.page_conversion(pages.attach_page_visits(self.pairs.read()), self.flow), version)
+
+    def result(self) -> DataFrame:
+        return self.rates.read()
+
+    def _count(self, new_steps: DataFrame, stored: DataFrame, version: int) -> None:
+        with cached(_around(new_steps, stored, "second")) as old_steps:
             all_steps = new_steps.union(old_steps)
             hot = hot_sessions(all_steps)
             added, removed = (pages.page_transitions(steps, hot) for steps in (all_steps, old_steps))
             change = added.union(removed.withColumn("copies", -F.col("copies")))
             self.pairs.add(change.withColumnRenamed("copies", "transition_count"), version)
-        self.rates.replace(pages.page_conversion(pages.attach_page_visits(self.pairs.read()), self.flow), version)
-
-    def result(self) -> DataFrame:
-        return self.rates.read()
 
 
-def _steps_around(new_steps: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `stored` steps of each session from the last second before its new steps to the first second after."""
-    second, low, high = F.col("second"), F.col("low"), F.col("high")
-    reach = new_steps.groupBy("session_id").agg(F.min(second).alias("low"), F.max(second).alias("high"))
+def _around(new: DataFrame, stored: DataFrame, time: str) -> DataFrame:
+    """The `stored` rows of each session from the last `time` before its `new` rows to the first one after them."""
+    at, low, high = F.col(time), F.col("low"), F.col("high")
+    reach = new.groupBy("session_id").agg(F.min(at).alias("low"), F.max(at).alias("high"))
     widened = (
         lookup_join(stored, reach, "session_id")
         .groupBy("session_id")
         .agg(
-            F.coalesce(F.max(F.when(second < low, second)), F.min(low)).alias("low"),
-            F.coalesce(F.min(F.when(second > high, second)), F.max(high)).alias("high"),
+            F.coalesce(F.max(F.when(at < low, at)), F.min(low)).alias("low"),
+            F.coalesce(F.min(F.when(at > high, at)), F.max(high)).alias("high"),
         )
     )
-    return lookup_join(stored, widened, "session_id").where(second.between(low, high)).select(stored.columns)
+    # The optimizer cannot size `widened`, and would shuffle all that is stored even for a small read.
+    of_sessions = lookup_join(stored, reach, "session_id", "left_semi") if fits_broadcast(reach) else stored
+    return lookup_join(of_sessions, widened, "session_id").where(at.between(low, high)).select(stored.columns)

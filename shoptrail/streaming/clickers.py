@@ -122,7 +122,7 @@ class ClickRunsJob(StreamJob):
         with cached(reopened):
             stretch = reopened.groupBy("user_id").agg(F.min("start_ts").alias("low"), F.max("end_ts").alias("high"))
             old_cells = (
-                lookup_join(self.cells.read(before=version), stretch, "user_id")
+                lookup_join(self.cells.read(before=version, matching=reach.select("user_id")), stretch, "user_id")
                 .where(F.col("first").between(F.col("low"), F.col("high")))
                 .select(new_cells.columns)
             )
