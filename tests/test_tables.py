@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shoptrail.folders import scratch_folder, shared_root
+from shoptrail.reuse import cached, checkpoint, materialize
 from shoptrail.sinks.tables import KeyedTable, RunTable, SetTable, VersionedTable
 from tests.comparison import assert_rows
 from tests.rows import frame
@@ -94,6 +95,19 @@ def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
             assert Path(scratch_folder(spark, "test")).parent == tmp_path
 
 
+def test_intermediate_results_outlive_lost_shuffle_files_and_blocks(spark):
+    counts = spark.range(90).groupBy((F.col("id") % 3).alias("key")).count()
+    stored = [materialize(counts, "test"), checkpoint(counts)]
+    with cached(counts):
+        counts.count()
+        runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        for block_set in list(spark._jsc.getPersistentRDDs()):
+            runtime.blockManager().removeRdd(block_set)
+        for survivor in (*stored, counts):
+            assert_rows(survivor, [(0, 30), (1, 30), (2, 30)])
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
