@@ -1,0 +1,31 @@
+"""Prefix sums over a global order, without a window that one task would have to hold."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shoptrail.reuse import materialize
+
+_BASES = pa.schema({"_range": pa.int32(), "_base": pa.int64()})
+
+
+def with_total_before(rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
+    """Add column `name`: the sum of `weight` over all rows that come earlier in `order`, which must have no ties.
+
+    The rows are divided into ranges of the order. One total per range is fetched; the rest is summed inside ranges.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = sorted(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    starts = zip([number for number, _ in totals], accumulate([total for _, total in totals], initial=0))
+    table = pa.Table.from_pylist([{"_range": number, "_base": base} for number, base in starts], _BASES)
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "_range")
+        .withColumn(name, F.col("_base") + F.sum(weight).over(so_far) - weight)
+        .drop("_range", "_base")
+    )
