@@ -29,12 +29,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def create_file(spark: SparkSession, path: str):
+    """A stream, with `write` and `close`, to a new file at `path`. An existing file is an error."""
+    file_system, location = _open(spark, path)
+    return file_system.create(location, False)
+
+
 def claim(spark: SparkSession, folder: str, owner: str, note: str = "") -> bool:
     """Whether `folder` belongs to `owner`. An unclaimed one is claimed, with a file of that name holding `note`."""
     owners = list_names(spark, folder)
     if not owners:
-        file_system, location = _open(spark, f"{folder}/{owner}")
-        with closing(file_system.create(location, False)) as stream:
+        with closing(create_file(spark, f"{folder}/{owner}")) as stream:
             stream.write(note.encode())
     return not owners or owner in owners
 
