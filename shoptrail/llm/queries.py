@@ -74,6 +74,12 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_toxicity(_texts(spark, data_dir), severity_model(spark, data_dir)).drop("text")
 
 
+def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """The toxicity model of a corpus. Grade 0 is harmless; the toxic label is refined into grades 1 to 3."""
+    grades = read_corpus_table(spark, data_dir, "labels").withColumnRenamed("toxic", "grade")
+    return fit_severity_model(_texts(spark, data_dir), grades, top_grade_tiers=3)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of benchmark items, or in whole shorter items."""
     return find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).select(
@@ -139,14 +145,6 @@ FROM scored QUALIFY rank <= 20
 """
 
 
-def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """The toxicity model of a corpus. Its grades are 0: harmless, 1: toxic, and 2: toxic and of poor quality too."""
-    grade = F.col("toxic") * F.when(F.col("quality") == 0, 2).otherwise(1)
-    return fit_severity_model(
-        _texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels").withColumn("grade", grade)
-    )
-
-
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data."""
     docs, spans = _texts(spark, data_dir), F.col("personal_data")

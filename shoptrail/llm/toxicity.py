@@ -31,8 +31,10 @@ from shoptrail.llm.tasks import Batches, annotate, map_batches, slices
 from shoptrail.reuse import materialize
 
 _STEM_BYTES = (5, 7)
-# A likelihood-ratio statistic that an unrelated feature reaches about once in a hundred thousand times.
-_MIN_EVIDENCE = 18.0
+# A likelihood-ratio statistic that an unrelated feature reaches about once in two thousand times.
+_MIN_EVIDENCE = 12.0
+# A marker of abuse is at least this many times commoner in harmful texts than in harmless ones.
+_MIN_LIFT = 20
 
 
 @dataclass(frozen=True)
@@ -52,12 +54,20 @@ class SeverityModel:
 
 
 def fit_severity_model(
-    docs: DataFrame, grades: DataFrame, max_labelled: int = 30_000, max_features: int = 2000, penalty: float = 0.5
+    docs: DataFrame,
+    grades: DataFrame,
+    top_grade_tiers: int = 1,
+    max_labelled: int = 30_000,
+    max_features: int = 2000,
+    penalty: float = 0.3,
 ) -> SeverityModel:
     """Learn from the `docs` whose `doc_id` has an integer `grade`, where 0 is harmless and higher is worse.
 
     At most `max_labelled` documents are used, drawn by a hash of their ids. Spark finds the `max_features` features
     that best mark the higher grades; only their occurrences are fetched. `penalty` is the L1 penalty on the weights.
+    Labels that only say yes or no can be refined: their highest grade is then divided into `top_grade_tiers` equally
+    large ones by the amount of abuse that a first fit sees in each text, and the model is fitted again on those.
+
     Labels with a null are skipped. An id that is labelled twice gets its highest grade, and one with several texts
     its greatest. Without labels, every text is harmless; with a single grade, every text has it.
     """
@@ -77,9 +87,15 @@ def fit_severity_model(
             yield [rows["doc_id"], rows["grade"], pa.LargeListArray.from_arrays(bounds, feature)]
 
     rows = map_batches(sample, occurrences, "doc_id long, grade int, features array<int>").toArrow().sort_by("doc_id")
-    lists, levels = rows["features"].combine_chunks(), np.array(list(sizes))
-    sparse = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    weights, thresholds = fit_cumulative_link(*sparse, np.searchsorted(levels, rows["grade"]), len(features), penalty)
+    lists, given = rows["features"].combine_chunks(), rows["grade"].to_numpy().copy()
+    row, feature = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    if top_grade_tiers > 1:
+        weights, _ = fit_cumulative_link(row, feature, np.searchsorted(list(sizes), given), len(features), penalty)
+        scores = np.bincount(row, weights[feature], len(given))[given == max(sizes)]
+        tier_ends = np.quantile(scores, np.arange(1, top_grade_tiers) / top_grade_tiers)
+        given[given == max(sizes)] += np.searchsorted(tier_ends, scores)
+    levels, level_of = np.unique(given, return_inverse=True)
+    weights, thresholds = fit_cumulative_link(row, feature, level_of, len(features), penalty)
     return SeverityModel(features[weights > 0], weights[weights > 0], thresholds, levels)
 
 
@@ -144,7 +160,7 @@ def _select_features(sample: DataFrame, sizes: dict[int, int], max_features: int
     all_harmless, all_harmful = F.lit(sizes[lowest]), F.lit(sum(sizes.values()) - sizes[lowest])
     split = log_likelihood(harmful, harmless) + log_likelihood(all_harmful - harmful, all_harmless - harmless)
     evidence = 2 * (split - log_likelihood(all_harmful, all_harmless))
-    markers = totals.where((harmful * all_harmless > 2 * harmless * all_harmful) & (evidence >= _MIN_EVIDENCE))
+    markers = totals.where((harmful * all_harmless > _MIN_LIFT * harmless * all_harmful) & (evidence >= _MIN_EVIDENCE))
     best = markers.orderBy(evidence.desc(), "feature").select("feature").take(max_features)
     return pd.Index([feature for (feature,) in best], np.uint64)
 
