@@ -1,8 +1,8 @@
 """Grading toxicity by cumulative-link ordinal regression on sparse word features.
 
 One weight vector gives a text its score, and ordered thresholds divide that scale into grades:
-`P(grade > k) = sigmoid(score - threshold[k])`. Features are the distinct words of a text and their stems. Weights are
-never negative, so abuse cannot be diluted or offset by harmless text around it.
+`P(grade > k) = sigmoid(score - threshold[k])`. A feature is that a word or stem occurs in a text, or that it occurs
+more than once. Weights are never negative, so abuse cannot be diluted or offset by harmless text around it.
 """
 
 from __future__ import annotations
@@ -16,16 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import (
-    OWNER_BITS,
-    bounds_of,
-    count_per_owner,
-    flat_bytes,
-    leading_bytes,
-    mix,
-    owners,
-    split_words,
-)
+from shoptrail.llm.arrays import bounds_of, count_per_owner, flat_bytes, leading_bytes, mix, owners, split_words
 from shoptrail.llm.descent import minimize
 from shoptrail.llm.tasks import Batches, annotate, map_batches, slices
 from shoptrail.reuse import materialize
@@ -34,7 +25,7 @@ _STEM_BYTES = (5, 7)
 # A likelihood-ratio statistic that an unrelated feature reaches about once in two thousand times.
 _MIN_EVIDENCE = 12.0
 # A marker of abuse is at least this many times commoner in harmful texts than in harmless ones.
-_MIN_LIFT = 20
+_MIN_LIFT = 5
 
 
 @dataclass(frozen=True)
@@ -77,7 +68,7 @@ def fit_severity_model(
     sample = materialize(texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), "labelled")
     sizes = dict(sorted(sample.groupBy("grade").count().collect()))
     if len(sizes) < 2:
-        return SeverityModel(pd.Index([], np.uint64), np.empty(0), np.empty(0), np.array(list(sizes) or [0]))
+        return SeverityModel(pd.Index([], np.int64), np.empty(0), np.empty(0), np.array(list(sizes) or [0]))
     features = _select_features(sample, sizes, max_features)
 
     def occurrences(batches: Batches) -> Iterator[list]:
@@ -146,10 +137,10 @@ def _select_features(sample: DataFrame, sizes: dict[int, int], max_features: int
 
     def tally(batches: Batches) -> Iterator[list]:
         for rows in slices(batches, "text", max_bytes=4 << 20):
-            text, feature, _ = count_per_owner(*_features(rows["text"]))
+            text, feature = _features(rows["text"])
             codes, distinct = pd.factorize(feature)
             harmful = np.bincount(codes[rows["grade"].to_numpy()[text] > lowest], minlength=len(distinct))
-            yield [distinct.view(np.int64), harmful, np.bincount(codes) - harmful]
+            yield [distinct, harmful, np.bincount(codes) - harmful]
 
     def log_likelihood(one: Column, other: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / (one + other))).otherwise(0.0) for n in (one, other))
@@ -162,25 +153,27 @@ def _select_features(sample: DataFrame, sizes: dict[int, int], max_features: int
     evidence = 2 * (split - log_likelihood(all_harmful, all_harmless))
     markers = totals.where((harmful * all_harmless > _MIN_LIFT * harmless * all_harmful) & (evidence >= _MIN_EVIDENCE))
     best = markers.orderBy(evidence.desc(), "feature").select("feature").take(max_features)
-    return pd.Index([feature for (feature,) in best], np.uint64)
+    return pd.Index([feature for (feature,) in best], np.int64)
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every word and stem in `texts`, the number of its text and its hash."""
+    """The distinct features of `texts`, as the number of a text and a hash."""
     words, data = split_words(texts), flat_bytes(texts)[0].lower()
     text, lengths = owners(words.bounds), words.ends - words.starts
     found = [(text, words.hashes)]
     for size in _STEM_BYTES:
         longer = np.flatnonzero(lengths > size)
         found.append((text[longer], mix(leading_bytes(data, words.starts[longer], np.array([size])))))
-    return tuple(np.concatenate(column) for column in zip(*found))
+    text, hashes, counts = count_per_owner(*(np.concatenate(column) for column in zip(*found)))
+    return np.append(text, text[counts > 1]), np.append(hashes, ~hashes[counts > 1]).view(np.int64)
 
 
 def _present(texts: pa.Array, features: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and one of `features` in it, by their numbers."""
+    """The pairs of a text and one of `features` in it, by their numbers, in the order of the texts."""
     text, hashes = _features(texts)
-    number = features.get_indexer(hashes >> OWNER_BITS)
-    return np.divmod(np.unique((text * len(features) + number)[number >= 0]), max(len(features), 1))
+    number = features.get_indexer(hashes)
+    order = np.argsort(text[number >= 0], kind="stable")
+    return text[number >= 0][order], number[number >= 0][order]
 
 
 def _with_ends(thresholds: np.ndarray) -> np.ndarray:
