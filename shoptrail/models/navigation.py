@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.counts import total
 from shoptrail.operators.actions import hot_sessions, session_actions
-from shoptrail.operators.graphs import STEPS_PER_QUERY, along_edges
 from shoptrail.operators.skew import lookup_join, salted_join
 from shoptrail.operators.timelines import with_following
-from shoptrail.reuse import checkpoint, materialize
-
-DIRECT_SOLVE_PAGES = 1_000
-"""Up to this many pages, the chain's equations (a million coefficients at most) are solved directly."""
+from shoptrail.reuse import materialize
 
 
 def next_page_predictions(transitions: DataFrame, test_from_second: int) -> DataFrame:
@@ -60,57 +59,34 @@ def action_outcomes(actions: DataFrame) -> DataFrame:
     )
 
 
-def payment_probabilities(
-    outcomes: DataFrame, direct_solve_pages: int = DIRECT_SOLVE_PAGES, tolerance: float = 1e-10
-) -> DataFrame:
+def payment_probabilities(outcomes: DataFrame, block_pages: int = 1_000, tolerance: float = 1e-10) -> DataFrame:
     """For each page, the chance that a walk along the observed `action_outcomes` ends in a payment.
 
-    A site has few pages however large its log, and then the small linear system is solved exactly. Beyond
-    `direct_solve_pages` it is iterated in Spark until every probability is within `tolerance`.
+    This is block Jacobi iteration. The pages are hashed into blocks of about `block_pages`, and in each pass a task
+    solves one block's equations given what the other blocks found in the pass before. `undecided` is the chance that
+    a walk has not ended within the passes so far; it bounds the error, and they go on until it is below `tolerance`.
     """
     outcomes = materialize(outcomes, "page-outcomes")
-    # Staying on a page only postpones the outcome, so shares are taken among the actions that leave it.
-    leaves = ~F.col("next_page").eqNullSafe(F.col("page_id"))
-    pages = outcomes.groupBy("page_id").agg(
-        total("copies").alias("action_count"),
-        total("copies", leaves).alias("leaving"),
-        (total("copies", F.col("pays")) / total("copies", leaves)).alias("pays_here"),
-    )
-    moves = lookup_join(outcomes.where(F.col("next_page") != F.col("page_id")), pages, "page_id").select(
-        F.col("next_page").alias("source"),
-        F.col("page_id").alias("target"),
-        (F.col("copies") / F.col("leaving")).alias("share"),
-    )
-    few_pages = pages.orderBy("page_id").limit(direct_solve_pages + 1).toArrow()
-    if few_pages.num_rows <= direct_solve_pages:
-        solution = _solve_directly(few_pages, moves)
-    else:
-        solution = _solve_by_iteration(pages, materialize(moves, "page-moves"), tolerance)
-    return pages.join(solution.toDF("page_id", "pay_probability"), "page_id").drop("leaving", "pays_here")
-
-
-def _solve_directly(pages: pa.Table, moves: DataFrame) -> DataFrame:
-    ids = pages["page_id"].to_numpy()
-    source, target, share = (column.to_numpy() for column in moves.toArrow().columns)
-    equations = np.eye(len(ids))
-    equations[np.searchsorted(ids, target), np.searchsorted(ids, source)] = -share
-    chances = np.linalg.solve(equations, pages["pays_here"].to_numpy()).clip(0, 1)
-    return moves.sparkSession.createDataFrame(pa.table({"node": ids, "chance": chances}))
-
-
-def _solve_by_iteration(pages: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
-    """Follow the walks backwards. `undecided` is the chance that one has not ended yet, which bounds the error."""
-    base = checkpoint(pages.select(F.col("page_id").alias("node"), F.col("pays_here").alias("chance")))
-    state = base.withColumns({"chance": F.lit(0.0), "undecided": F.lit(1.0)})
-    share = F.col("share")
-    with along_edges(moves) as send:
-        while not state.where(F.col("undecided") > tolerance).isEmpty():
-            for _ in range(STEPS_PER_QUERY):
-                state = (
-                    base.withColumn("undecided", F.lit(0.0))
-                    .union(send(state).select("target", share * F.col("chance"), share * F.col("undecided")))
-                    .groupBy("node")
-                    .agg(F.sum("chance").alias("chance"), F.sum("undecided").alias("undecided"))
-                )
-            state = checkpoint(state)
-    return state.drop("undecided")
+    pages = materialize(outcomes.groupBy("page_id").agg(total("copies").alias("action_count")), "pages")
+    blocks = max(1, math.ceil(pages.count() / block_pages))
+    # Staying on a page only postpones the outcome, so those moves are left out.
+    leaving = outcomes.where(~F.col("next_page").eqNullSafe(F.col("page_id")))
+    equations = leaving.withColumn("block", F.pmod(F.xxhash64("page_id"), F.lit(blocks)))
+
+    def solve(block: pa.Table) -> pa.Table:
+        ids, row = np.unique(block["page_id"], return_inverse=True)
+        column = pc.index_in(block["next_page"], pa.array(ids)).fill_null(-1).to_numpy()
+        copies, inside = block["copies"].to_numpy(), column >= 0
+        matrix = np.diag(np.bincount(row, copies))
+        matrix[row[inside], column[inside]] = -copies[inside]
+        chance, undecided = (block[name].fill_null(0).to_numpy() * ~inside for name in ("chance", "undecided"))
+        known = [np.bincount(row, copies * values) for values in (chance + block["pays"].to_numpy(), undecided)]
+        chance, undecided = np.linalg.solve(matrix, np.column_stack(known)).clip(0, 1).T
+        return pa.table({"next_page": ids, "chance": chance, "undecided": undecided})
+
+    state = pages.select(F.col("page_id").alias("next_page"), F.lit(0.0).alias("chance"), F.lit(1.0).alias("undecided"))
+    while not state.where(F.col("undecided") > tolerance).isEmpty():
+        informed = lookup_join(equations, state, "next_page", "left").groupBy("block")
+        solved = informed.applyInArrow(solve, "next_page bigint, chance double, undecided double")
+        state = materialize(solved, "chances")
+    return pages.join(state.drop("undecided").toDF("page_id", "pay_probability"), "page_id")

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import timed_actions
+from shoptrail.operators.prefix_sums import with_total_before
 from shoptrail.operators.products import product_clicks
 from shoptrail.operators.ranking import most, top_k
-from shoptrail.operators.skew import lookup_join, salted_join, shuffle_width
+from shoptrail.operators.skew import lookup_join
 from shoptrail.reuse import materialize
 
-_FAVOURITE_CATEGORIES = 5
-_SHELF_LENGTH = 15
 _POSITIONS_PER_ROW = 1_000
-_COMMON_POSITIONS = 100
 
 
 def recommend_products(actions: DataFrame, before_second: int, k: int = 10) -> DataFrame:
-    """`k` products for every user with a product click before `before_second`, or all they have not clicked.
+    """The `k` best products for every user with a product click before `before_second`, or all they have not clicked.
 
-    A user is taken to pick a category by their own taste, then a product by its popularity within the category;
-    the score is the chance of both. That covers the popular products of a user's favourite categories. Whoever has
-    too few of those left is served from the whole catalog, at scores below 0.
+    A product belongs to the category under which most of its users clicked it. A user is taken to pick a category by
+    its share of their products, then a product by its share of the category's users; the score is the chance of both.
+    Products of categories that the user has never clicked come last, scoring -1 divided by their users.
+
+    The ranking is exact without a join of users with products. Each category is a shelf in order of popularity, and a
+    user's best `k` new products on it are among its first `k` plus as many as they have seen there.
     """
     clicks = timed_actions(product_clicks(actions), "user_id").where(F.col("second") < before_second)
     seen = materialize(
@@ -35,13 +36,19 @@ def recommend_products(actions: DataFrame, before_second: int, k: int = 10) -> D
         ranked = top_k(unseen, k, [most("score"), "product_id"], per=["user_id"])
         return ranked.select("user_id", "rank_no", "product_id", "score")
 
-    picks = materialize(best_unseen(_offers_by_taste(seen, catalog)), "picks")
-    served = picks.where(F.col("rank_no") == k).select("user_id")
-    short_users = seen.groupBy("user_id").agg((F.count("*") + k).alias("depth")).join(served, "user_id", "left_anti")
+    taste = F.col("count") / F.sum("count").over(Window.partitionBy("user_id"))
+    tastes = lookup_join(seen.drop("category"), catalog, "product_id").groupBy("user_id", "category").count()
+    by_taste = _offers(tastes.withColumn("taste", taste), catalog, k)
+    chance = F.col("taste") * F.col("users") / F.col("shelf_users")
+    picks = materialize(best_unseen(by_taste.select("user_id", "product_id", chance.alias("score"))), "picks")
+
+    # Whoever has run out of products in their own categories is served from one shelf of the whole catalog.
+    served, one_shelf = picks.where(F.col("rank_no") == k).select("user_id"), {"category": F.lit(0)}
+    short_users = seen.groupBy("user_id").count().join(served, "user_id", "left_anti")
     topped_up = (
-        picks.join(served, "user_id", "left_anti")
-        .drop("rank_no")
-        .unionByName(_offers_by_popularity(short_users, catalog))
+        _offers(short_users.withColumns(one_shelf), catalog.withColumns(one_shelf), k)
+        .select("user_id", "product_id", (-1 / F.col("users")).alias("score"))
+        .unionByName(picks.join(served, "user_id", "left_anti").drop("rank_no"))
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
     )
@@ -55,47 +62,18 @@ def _catalog(seen: DataFrame) -> DataFrame:
     return per_category.groupBy("product_id").agg(F.sum("count").alias("users"), usual.alias("category"))
 
 
-def _offers_by_taste(seen: DataFrame, catalog: DataFrame) -> DataFrame:
-    shelves = (
-        top_k(catalog, _SHELF_LENGTH, [most("users"), "product_id"], per=["category"])
-        .groupBy("category")
-        .agg(F.collect_list(F.struct("product_id", "users")).alias("shelf"))
-        .join(catalog.groupBy("category").agg(F.sum("users").alias("category_users")), "category")
+def _offers(visitors: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
+    """Pair each row of `visitors` with the `count + k` most popular products of its `category`."""
+    order = ["category", most("users"), "product_id"]
+    placed = materialize(with_total_before(catalog, order, F.lit(1), "position"), "shelves")
+    shelves = placed.groupBy("category").agg(
+        F.min("position").alias("front"), F.max("position").alias("back"), F.sum("users").alias("shelf_users")
     )
-    taste = F.col("count") / F.sum("count").over(Window.partitionBy("user_id"))
-    tastes = seen.groupBy("user_id", "category").count().withColumn("taste", taste)
-    favourites = top_k(tastes, _FAVOURITE_CATEGORIES, [most("taste"), "category"], per=["user_id"])
-    return (
-        lookup_join(favourites, materialize(shelves, "shelves"), "category", skewed_like=seen)
-        .select("*", F.inline("shelf"))
-        .select("user_id", "product_id", (F.col("taste") * F.col("users") / F.col("category_users")).alias("score"))
-    )
-
-
-def _offers_by_popularity(users: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Offer each user the first `depth` products. With `k` more than they have seen, `k` are sure to be new."""
-    last = F.least(F.col("first") + (_POSITIONS_PER_ROW - 1), "depth")
-    positions = (
-        users.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))))
+    last, first = F.least(F.col("front") + F.col("count") + k - 1, "back"), F.col("first")
+    visits = (
+        lookup_join(materialize(visitors, "visitors"), shelves, "category")
+        .withColumn("first", F.explode(F.sequence("front", last, F.lit(_POSITIONS_PER_ROW))))
         .repartition("user_id", "first")
-        .select("user_id", F.explode(F.sequence("first", last)).alias("position"))
-    )
-    offered_to_most = F.col("position") <= _COMMON_POSITIONS
-    offers = salted_join(positions, _numbered_by_popularity(catalog), ["position"], offered_to_most, "inner")
-    return offers.select("user_id", "product_id", (-1 / F.col("users")).alias("score"))
-
-
-def _numbered_by_popularity(catalog: DataFrame) -> DataFrame:
-    """Give the products the positions 1, 2, ... by falling order of magnitude, without sorting them in one task."""
-    tier, lane = F.floor(F.log2("users")), F.pmod(F.xxhash64("product_id"), F.lit(shuffle_width(catalog)))
-    placed = catalog.withColumns({"tier": tier, "lane": lane})
-    lanes = placed.groupBy("tier", "lane").count()
-    tier_ends = (
-        lanes.select(F.explode(F.sequence(F.lit(0), "tier")).alias("tier"), "count")
-        .groupBy("tier")
-        .agg(F.sum("count").alias("tier_end"))
     )
-    from_this_lane_on = F.sum("count").over(Window.partitionBy("tier").orderBy(F.desc("lane")))
-    offsets = lanes.join(tier_ends, "tier").withColumn("ahead", F.col("tier_end") - from_this_lane_on)
-    place_in_lane = F.row_number().over(Window.partitionBy("tier", "lane").orderBy(F.desc("users"), "product_id"))
-    return placed.join(offsets, ["tier", "lane"]).withColumn("position", F.col("ahead") + place_in_lane)
+    positions = F.explode(F.sequence(first, F.least(first + _POSITIONS_PER_ROW - 1, last)))
+    return lookup_join(visits.withColumn("position", positions), placed.drop("category"), "position")

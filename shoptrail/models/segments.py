@@ -5,53 +5,49 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import run_together
+from shoptrail.folders import scratch_folder
+from shoptrail.operators.prefix_sums import with_total_before
 from shoptrail.operators.sampling import DEFAULT_SEED
+from shoptrail.operators.skew import lookup_join
 from shoptrail.reuse import materialize
 from shoptrail.sources.schemas import NO_ID
 
-MAX_DIMENSIONS = 512
 # A single start can spend several segments on a handful of unusual users, so the best of a few is kept.
 _STARTS = 3
 
 
-def category_profiles(actions: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
-    """Each user's `click_count` and `profile`, the array of every category's share of their clicks.
-
-    A category has a place of its own as long as there are at most `max_dimensions`; more are hashed into that many.
-    """
+def category_profiles(actions: DataFrame) -> DataFrame:
+    """Each user's `click_count` and `profile`, a sparse vector of every category's share of their clicks. Stored."""
     category = F.col("click_category_id")
     clicks = actions.where(F.col("user_id").isNotNull() & (category != NO_ID))
-    known = sorted(row[0] for row in clicks.select(category).distinct().take(max_dimensions + 1))
-    if len(known) <= max_dimensions:
-        place = F.array_position(F.lit(known).cast("array<long>"), category) - 1
-    else:
-        place = F.pmod(F.xxhash64(category), F.lit(max_dimensions))
-    places = F.sequence(F.lit(0).cast("long"), F.lit(max(min(len(known), max_dimensions) - 1, 0)))
-    shares = F.transform(places, lambda at: F.coalesce(F.try_element_at("clicks", at), F.lit(0)) / F.col("click_count"))
-    return (
-        clicks.groupBy("user_id", place.alias("place"))
-        .count()
+    counts = materialize(clicks.groupBy("user_id", category).count(), "category-clicks")
+    places = materialize(with_total_before(counts.select(category).distinct(), [category], F.lit(1), "place"), "places")
+    entries, click_count = F.sort_array(F.collect_list(F.struct("place", "count"))), F.sum("count")
+    # The stored form of a sparse vector: a tag, the size, the indices and the values. SQL cannot make one otherwise.
+    shares = F.transform(entries["count"], lambda count: count / click_count)
+    stored_vector = F.struct(F.lit(0), F.lit(places.count()), entries["place"], shares)
+    profiles = (
+        lookup_join(counts, places, "click_category_id")
         .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("click_count"),
-            F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("clicks"),
-        )
-        .select("user_id", "click_count", shares.alias("profile"))
+        .agg(click_count.alias("click_count"), stored_vector.cast(VectorUDT.sqlType().simpleString()).alias("profile"))
     )
+    path = f"{scratch_folder(actions.sparkSession, 'category-profiles')}/rows"
+    profiles.write.parquet(path)
+    return actions.sparkSession.read.schema(profiles.drop("profile").schema.add("profile", VectorUDT())).parquet(path)
 
 
 def segment_users(actions: DataFrame, segments: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cluster the `category_profiles` by k-means and give each user a `segment_no` from 0."""
-    profiles = materialize(category_profiles(actions), "category-profiles")
+    profiles = category_profiles(actions)
     if profiles.isEmpty():
         return profiles.select("user_id", "click_count", F.lit(0).alias("segment_no"))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=segments, maxIter=50, tol=1e-3, predictionCol="segment_no")
-    fits = [partial(kmeans.copy().setSeed(seed + start).fit, points) for start in range(_STARTS)]
+    # The solver that works in blocks fails when there are fewer different profiles than segments.
+    kmeans = KMeans(k=segments, maxIter=50, tol=1e-3, solver="row", featuresCol="profile", predictionCol="segment_no")
+    fits = [partial(kmeans.copy().setSeed(seed + start).fit, profiles) for start in range(_STARTS)]
     model = min(run_together(actions.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
-    return model.transform(points).select("user_id", "click_count", "segment_no")
+    return model.transform(profiles).select("user_id", "click_count", "segment_no")

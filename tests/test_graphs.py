@@ -111,8 +111,8 @@ def test_payment_probabilities_are_a_fixed_point_of_the_observed_moves(shop):
     assert_rows(result, [(page, len(values), sum(values) / len(values)) for page, values in outcomes.items()])
 
 
-@pytest.mark.parametrize("direct_solve_pages", [3, 2])
-def test_direct_and_iterated_probabilities_agree(spark, direct_solve_pages):
+@pytest.mark.parametrize("block_pages", [3, 2, 1])
+def test_probabilities_do_not_depend_on_the_blocks(spark, block_pages):
     outcomes = [
         (1, False, 1, 1_000),
         (1, False, 2, 1),
@@ -122,4 +122,4 @@ def test_direct_and_iterated_probabilities_agree(spark, direct_solve_pages):
         (3, False, None, 3),
     ]
     counted = frame(spark, "page_id bigint, pays boolean, next_page bigint, copies bigint", outcomes)
-    assert_rows(payment_probabilities(counted, direct_solve_pages), [(1, 1_004, 0.2), (2, 4, 0.8), (3, 3, 0.0)])
+    assert_rows(payment_probabilities(counted, block_pages), [(1, 1_004, 0.2), (2, 4, 0.8), (3, 3, 0.0)])

@@ -7,6 +7,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import epoch_seconds
@@ -95,6 +96,28 @@ def test_recommendations_beat_the_most_popular_products(spark, medium_shop):
     assert sum(bool(later[user] & recommended[user]) for user in seen) >= 1.5 * baseline
 
 
+def test_recommendations_are_the_best_of_all_products(spark, small_shop):
+    all_pairs = f"""
+        WITH {timed_sql(required="user_id")}, seen AS (
+            SELECT user_id, click_product_id AS product_id, max(click_category_id) AS clicked_under FROM timed
+            WHERE click_product_id <> -1 AND sec < {CUTOFF} GROUP BY ALL
+        ), catalog AS (
+            SELECT product_id, sum(n) AS users, max([n, clicked_under])[2] AS category
+            FROM (SELECT product_id, clicked_under, count(*) AS n FROM seen GROUP BY ALL) GROUP BY ALL
+        ), tastes AS (
+            SELECT user_id, category, count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS taste
+            FROM seen JOIN catalog USING (product_id) GROUP BY user_id, category
+        ), scored AS (
+            SELECT user_id, product_id, coalesce(taste * users / shelf_users, -1 / users) AS score
+            FROM (SELECT DISTINCT user_id FROM seen)
+            CROSS JOIN (SELECT *, sum(users) OVER (PARTITION BY category) AS shelf_users FROM catalog)
+            LEFT JOIN tastes USING (user_id, category) ANTI JOIN seen USING (user_id, product_id)
+        )
+        SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS n, product_id, score
+        FROM scored QUALIFY n <= 10"""
+    assert_rows(models.product_recommendations(spark, small_shop), sql_rows(small_shop, all_pairs))
+
+
 def test_users_who_have_seen_nearly_everything_get_all_that_is_left(strained, tmp_path):
     clicks = {1: range(1_200), 2: range(3, 1_200), 3: range(0, 1_180), 4: [7], None: [5_000]}
     rows = [
@@ -134,9 +157,18 @@ def test_fewer_profiles_than_segments(spark, tmp_path):
     assert result[0].segment_no == result[1].segment_no != result[2].segment_no
 
 
-def test_too_many_categories_share_places_but_no_click_is_lost(spark, awkward_shop):
-    for row in category_profiles(read_actions(spark, awkward_shop), max_dimensions=4).collect():
-        assert (len(row.profile), sum(row.profile)) == (4, pytest.approx(1))
+def test_every_one_of_many_categories_has_its_own_place(spark, tmp_path):
+    rows = [action(None, None, user_id=category, click_category_id=7 * category) for category in range(600)]
+    profiles = category_profiles(read_actions(spark, write_tables(tmp_path, {"user_visit_action": rows})))
+    assert [row.profile for row in sorted(profiles.collect())] == [Vectors.sparse(600, {n: 1}) for n in range(600)]
+
+
+def test_three_profiles_over_many_categories(spark, tmp_path):
+    clicks = [(user, [1, 55][user % 2]) for user in range(200)] + [(200, category) for category in range(600)]
+    rows = [action(None, None, user_id=user, click_category_id=category) for user, category in clicks]
+    result = sorted(models.user_segments(spark, write_tables(tmp_path, {"user_visit_action": rows})).collect())
+    segments = [row.segment_no for row in result]
+    assert segments[:200] == segments[:2] * 100 and len(set(segments)) == 3
 
 
 def test_forecast_beats_the_hourly_mean(spark, medium_shop):
