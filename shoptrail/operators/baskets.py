@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.counts import total
 from shoptrail.functions.text import split_ids
 from shoptrail.operators.ranking import most, top_k
-from shoptrail.operators.skew import hot_fingerprints, lookup_join, shuffle_width
+from shoptrail.operators.skew import lookup_join, shuffle_width
 from shoptrail.reuse import materialize
 
 # Ship the counting code with the tasks that call it, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PARTNER_SCHEMA = "anchor string, partner string, basket_count bigint"
-_ITEMS_PER_BLOCK = 4_000_000
 _ITEMS_PER_TALLY = 1_000_000
 _LONG_BASKET = 1_000
 
@@ -42,18 +41,18 @@ def distinct_baskets(actions: DataFrame, column: str) -> DataFrame:
     )
 
 
-def top_partners(baskets: DataFrame, k: int = 5, min_count: int = 2) -> DataFrame:
+def top_partners(baskets: DataFrame, k: int = 5, min_count: int = 2, block_items: int = 4_000_000) -> DataFrame:
     """For each item (`anchor`), the `k` others that share the most of the `distinct_baskets` with it. Exact.
 
     Items are hashed into blocks, of which there are more as the data grows. A basket goes once to each block that
-    owns one of its items, and only the `k` best partners of an item leave its block. Items that are in too many
-    baskets for one block are counted where the baskets lie, and summed afterwards.
+    owns one of its items, and only the `k` best partners of an item leave its block. An item whose baskets
+    alone exceed a block's `block_items` is counted where the baskets lie, and summed afterwards.
     """
     baskets = materialize(baskets.where(F.size("items") > 1), "baskets")
     size = F.size("items").cast("long")
     traffic = baskets.agg(total(size * F.least(size, F.lit(_LONG_BASKET)))).first()[0]
-    blocks = max(shuffle_width(baskets), math.ceil(traffic / _ITEMS_PER_BLOCK))
-    hot = hot_fingerprints(baskets.select(F.explode("items").alias("item")), "item")
+    blocks = max(shuffle_width(baskets), math.ceil(traffic / block_items))
+    hot = heavy_items(baskets, block_items)
 
     def block_of(item):
         return F.when(~F.xxhash64(item).isin(hot), F.pmod(F.xxhash64(item), F.lit(blocks)))
@@ -74,6 +73,12 @@ def top_partners(baskets: DataFrame, k: int = 5, min_count: int = 2) -> DataFram
     return top_k(counts, k, [most("basket_count"), "partner"], per=["anchor"])
 
 
+def heavy_items(baskets: DataFrame, block_items: int) -> list[int]:
+    """The `xxhash64` of each item whose baskets hold more than `block_items`: at most one per block of traffic."""
+    loads = baskets.select(F.explode("items").alias("item"), F.size("items").alias("size")).groupBy("item").sum("size")
+    return [row[0] for row in loads.where(F.col("sum(size)") > block_items).select(F.xxhash64("item")).collect()]
+
+
 def partner_counts(anchored: DataFrame, min_count: int) -> DataFrame:
     """In how many baskets each of a limited set of `anchors` meets each item, if that is at least `min_count`."""
 

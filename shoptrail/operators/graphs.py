@@ -83,18 +83,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 def hop_distances(start: DataFrame, edges: DataFrame) -> DataFrame:
     """The `distance` of every `node` that can be reached from a `start` node, by breadth-first search to any depth.
 
-    Each level reads `edges` once, so they should be stored, and follows only those that leave the nodes found last.
+    The edges are partitioned once; each level sends them only the nodes found last.
     """
     reached = frontier = materialize(start.select("node", F.lit(0).alias("distance")), "frontier")
-    for distance in count(1):
-        leaving = lookup_join(edges, frontier.select(F.col("node").alias("source")), "source", "left_semi")
-        found = leaving.select(F.col("target").alias("node")).distinct().join(reached, "node", "left_anti")
-        frontier = materialize(found.withColumn("distance", F.lit(distance)), "frontier")
-        if frontier.isEmpty():
-            return reached
-        reached = reached.union(frontier)
-        if distance % STEPS_PER_QUERY == 0:
-            reached = materialize(reached, "reached")
+    with along_edges(edges.select("source", "target")) as send:
+        for distance in count(1):
+            ends = send(frontier.select("node")).select(F.col("target").alias("node")).distinct()
+            found = ends.join(reached, "node", "left_anti")
+            frontier = materialize(found.withColumn("distance", F.lit(distance)), "frontier")
+            if frontier.isEmpty():
+                return reached
+            reached = reached.union(frontier)
+            if distance % STEPS_PER_QUERY == 0:
+                reached = materialize(reached, "reached")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from shoptrail.operators.baskets import association_rules, distinct_baskets, top_partners
+from shoptrail.operators.baskets import association_rules, distinct_baskets, heavy_items, top_partners
 from tests.comparison import assert_rows
 from tests.rows import frame
 
@@ -37,8 +37,8 @@ def random_orders(count, items, sizes):
     ]
 
 
-@pytest.mark.parametrize("session", ["spark", "strained"])
-def test_top_partners_equal_those_among_all_pairs(request, session):
+@pytest.mark.parametrize(("session", "block_items"), [("spark", 4_000_000), ("strained", 600)])
+def test_top_partners_equal_those_among_all_pairs(request, session, block_items):
     orders = random_orders(150, items=120, sizes=[1, 2, 2, 3, 3, 5, 60])
     counts = Counter(pair for items in as_sets(orders) for pair in permutations(items, 2))
     expected, taken = [], Counter()
@@ -46,7 +46,13 @@ def test_top_partners_equal_those_among_all_pairs(request, session):
         taken[item] += 1
         if count >= 2 and taken[item] <= 5:
             expected.append((item, other, count, taken[item]))
-    assert_rows(top_partners(baskets_of(request.getfixturevalue(session), orders)), expected)
+    assert_rows(top_partners(baskets_of(request.getfixturevalue(session), orders), block_items=block_items), expected)
+
+
+def test_item_with_a_small_share_is_heavy_if_its_baskets_overflow_a_block(spark):
+    orders = [f"{number},x{number}" for number in range(5_000)] + [f"rare,y{number}" for number in range(51)]
+    (fingerprint,) = spark.sql("SELECT xxhash64('rare')").first()
+    assert [heavy_items(baskets_of(spark, orders), budget) for budget in (100, 102)] == [[fingerprint], []]
 
 
 def test_huge_repeated_order_needs_no_pairs(spark):
