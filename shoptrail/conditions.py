@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import re
-import sys
 from typing import Any, NamedTuple
 
-from pyspark import cloudpickle
+INTEGER = "-?[0-9]+"
+BEYOND_ANY_AGE = 2**40
 
-from shoptrail.functions import loose_json
-
-# Stored tasks are checked inside Spark tasks, by the same code as a task given on the command line.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_INTEGER = re.compile(r"-?[0-9]+")
-_BEYOND_ANY_AGE = 2**40
+_QUOTED = re.compile(r'''"(?:[^"\\]++|\\.)*+"?|'((?:[^'\\]++|\\.)*+)('?)''', re.DOTALL)
+_ESCAPE_OR_QUOTE = re.compile(r'\\.|"', re.DOTALL)
 
 
 class ConditionsError(ValueError):
@@ -36,7 +32,10 @@ def parse_conditions(text: str | None) -> Conditions:
 
     Single quotes are accepted and ages may be quoted. A bound that is absent, null or empty does not apply.
     """
-    document = loose_json.parse(text)
+    try:
+        document = json.loads(_QUOTED.sub(_double_quoted, text or ""), parse_constant=int)
+    except ValueError:
+        document = None
     if not isinstance(document, dict):
         raise ConditionsError("the conditions are not a JSON object")
     flow = document.get("targetPageFlow")
@@ -45,13 +44,20 @@ def parse_conditions(text: str | None) -> Conditions:
         end_date=_date_bound(document, "endDate"),
         start_age=_age_bound(document, "startAge"),
         end_age=_age_bound(document, "endAge"),
-        page_flow=tuple(flow.split(",")) if flow and loose_json.type_name(flow) == "string" else (),
+        page_flow=tuple(flow.split(",")) if flow and isinstance(flow, str) else (),
     )
 
 
+def _double_quoted(match: re.Match) -> str:
+    inner, closed = match.groups()
+    if not closed:
+        return match[0]
+    return '"' + _ESCAPE_OR_QUOTE.sub(lambda part: {'"': '\\"', "\\'": "'"}.get(part[0], part[0]), inner) + '"'
+
+
 def _date_bound(document: dict[str, Any], key: str) -> str | None:
     value = document.get(key)
-    if loose_json.type_name(value) not in ("string", "null"):
+    if not isinstance(value, str | None):
         raise ConditionsError(f"{key} is not a string")
     return value or None
 
@@ -60,7 +66,6 @@ def _age_bound(document: dict[str, Any], key: str) -> int | None:
     value = document.get(key)
     if value is None or value == "":
         return None
-    digits = loose_json.scalar_text(value) or ""
-    if not _INTEGER.fullmatch(digits):
+    if not re.fullmatch(INTEGER, str(value)):
         raise ConditionsError(f"{key} is not an integer")
-    return int(max(-_BEYOND_ANY_AGE, min(float(digits), _BEYOND_ANY_AGE)))
+    return int(max(-BEYOND_ANY_AGE, min(float(str(value)), BEYOND_ANY_AGE)))

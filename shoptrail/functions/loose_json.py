@@ -1,127 +1,153 @@
-"""JSON whose strings and keys may be single-quoted.
+"""JSON whose strings and keys may be single-quoted, read with built-in functions alone.
 
-Spark's JSON functions accept trailing text, respell numbers and (as variants) reorder keys, so the documents are
-read by the standard library's decoder instead, in Arrow batches. Selecting, exploding and counting stay in Spark.
+Spark's JSON functions accept trailing text, respell numbers, reorder keys (as variants) and stop at a fixed depth. So a
+regular expression cuts a text into *items*, each a scalar or a bracket with the comma and key before it, and a fold
+over the items follows the nesting. Spark's JSON functions see single strings only.
 """
 
-import json
-import re
-import sys
-import uuid
-from collections.abc import Callable, Iterator
-from typing import Any
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
-
-# Ship these helpers with the tasks that call them, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_QUOTED = re.compile(r'''"(?:[^"\\]++|\\.)*+"?|'((?:[^'\\]++|\\.)*+)('?)''', re.DOTALL)
-_ESCAPE_OR_QUOTE = re.compile(r'\\.|"', re.DOTALL)
-_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
-# The encoder cannot write raw text, so numbers pass through it as strings between two of these.
-_NUMBER_MARK = uuid.uuid4().hex
-
-
-class Number:
-    """A JSON number, kept as it was written."""
-
-    def __init__(self, text: str):
-        self.text = text
-
-
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean"}
-
-
-def per_text(function: Callable[[str | None], Any], result_type: str, texts: Column | str) -> Column:
-    """Apply `function` to a text column in Arrow batches; `result_type` is the SQL type of what it returns."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
-
-    @F.arrow_udf(spark_type)
-    def read_json(batch: pa.Array) -> pa.Array:
-        return pa.array([function(text) for text in batch.to_pylist()], arrow_type)
-
-    return read_json(texts)
-
-
-def _double_quoted(match: re.Match) -> str:
-    inner, closed = match.groups()
-    if not closed:
-        return match[0]
-    if '"' in inner or "\\" in inner:
-        inner = _ESCAPE_OR_QUOTE.sub(lambda part: {'"': '\\"', "\\'": "'"}.get(part[0], part[0]), inner)
-    return f'"{inner}"'
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _without_nulls(members: dict) -> dict:
-    return {name: value for name, value in members.items() if value is not None}
-
-
-def parse(text: str | None, keep_nulls: bool = True) -> dict | list | None:
-    """The document if `text` is exactly one JSON object or array, else None. Null members can be left out."""
-    if text is None:
-        return None
-    if "'" in text:
-        only_delimiters = '"' not in text and "\\'" not in text
-        text = text.replace("'", '"') if only_delimiters else _QUOTED.sub(_double_quoted, text)
-    hook = None if keep_nulls else _without_nulls
-    try:
-        document = json.loads(text, object_hook=hook, parse_int=Number, parse_float=Number, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    return document if isinstance(document, dict | list) else None
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def type_name(value: Any) -> str:
-    """`object`, `array`, `string`, `number`, `boolean` or `null`."""
-    return _TYPE_NAMES.get(type(value), "null")
+OPENING, CLOSING = ["{", "["], ["}", "]"]
+
+PathStep = Callable[[Column, Column], Column]
+"""Makes one step of a path from a key in standard form (null in an array) and a position."""
+
+_BLANK = r"[ \t\r\n]*+"
+_DOUBLE_QUOTED = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SINGLE_QUOTED = r"""'(?:[^'\\\x00-\x1f]++|\\['"\\/bfnrt]|\\u\p{XDigit}{4})*+'"""
+_STRING = f"{_DOUBLE_QUOTED}|{_SINGLE_QUOTED}"
+_VALUE = rf"{_STRING}|[\[\]{{}}]|true|false|null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Where no item begins, the rest of the text becomes one without a value.
+_ITEM = rf"(?s)(,?){_BLANK}(?:({_STRING}){_BLANK}:{_BLANK})?({_VALUE}){_BLANK}|.+"
+_ESCAPE_OR_TEXT = r"(?i)\\ud[89ab]..\\ud[c-f]..|\\u....|\\.|[^\\]+"
+_HALF_A_PAIR = r"(?i)^\\ud[89a-f]..$"
+
+# Growing an array copies it, so a long document is folded in runs of this many items.
+_RUN = 256
+_LEVEL = "struct<closing: string, path: string, members: int>"
+_PLACE = "struct<depth: int, path: string>"
+
+
+def with_items(rows: DataFrame, column: str, step: PathStep | None = None) -> DataFrame:
+    """Replace the text `column` by its `items`, or by null unless it is exactly one JSON object or array.
+
+    An item has a `comma` (or an empty text), a `key` (or null) and a `value`, all in standard form: double quotes, only
+    the escapes that JSON requires, and numbers as written. Its `depth` counts the brackets that are open before it, and
+    its `path` is made by `step`.
+    """
+    commas, keys, values = (F.regexp_extract_all(column, F.lit(_ITEM), group) for group in (1, 2, 3))
+    standard_keys = F.transform(keys, lambda key: F.when(key != "", _standard(key)))
+    standard_values = F.transform(values, _standard)
+    items = F.arrays_zip(commas.alias("comma"), standard_keys.alias("key"), standard_values.alias("value"))
+    placed = _let(items, lambda found: _placed(found, step or (lambda key, position: F.lit(""))))
+    # Filters are not pushed through a generator, so a later one does not read the text again.
+    return rows.withColumn("items", F.explode(F.array(placed))).drop(column)
+
+
+def scalar_text(value: Column) -> Column:
+    """A string, number or boolean in standard form as plain text; null for a JSON null or a bracket."""
+    return (
+        F.when(value.contains("\\"), _decoded(value))
+        .when(value.startswith('"'), _inside(value))
+        .when(~value.isin("null", *OPENING, *CLOSING), value)
+    )
 
 
-def encodable(text: str) -> str:
-    """Replace half a surrogate pair, which a `\\u` escape can produce and UTF-8 cannot hold."""
-    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
+def type_name(value: Column) -> Column:
+    """`object`, `array`, `string`, `number`, `boolean` or `null`, for a text in standard form."""
+    by_initial = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    names = F.create_map(*(F.lit(text) for pair in by_initial.items() for text in pair))
+    return F.coalesce(names[F.substring(value, 1, 1)], F.lit("number"))
+
+
+def render(items: Column) -> Column:
+    """Consecutive `items` as standard JSON. Their commas are set anew, so members may have been left out."""
+
+    def joined(kept: Column) -> Column:
+        def text(item: Column, place: Column) -> Column:
+            follows_member = ~F.get(kept, place - 1)["value"].isin(OPENING) & ~item["value"].isin(CLOSING)
+            return F.concat_ws("", F.when(follows_member, ","), F.concat(item["key"], F.lit(":")), item["value"])
+
+        return F.array_join(F.transform(kept, text), "")
+
+    return _let(items, joined)
+
+
+def _placed(items: Column, step: PathStep) -> Column:
+    """Fold over the items. The state is the open `level`, the `outer` ones, and whether all has been `valid`."""
+
+    def state(level: Column, outer: Column, valid: Column, places: Column) -> Column:
+        return F.struct(level.alias("level"), outer.alias("outer"), valid.alias("valid"), places.alias("places"))
+
+    def level(closing: Column, path: Column, members: Column) -> Column:
+        return F.struct(closing.alias("closing"), path.alias("path"), members.alias("members"))
+
+    def advance(so_far: Column, item: Column) -> Column:
+        open_level, outer, value = so_far["level"], so_far["outer"], item["value"]
+        closing, members, has_key = open_level["closing"], open_level["members"], item["key"].isNotNull()
+        path = F.when(closing == "", "").otherwise(F.concat(open_level["path"], step(item["key"], members)))
+        grown = level(closing, open_level["path"], members + 1)
+        fits = so_far["valid"] & ((item["comma"] == ",") == (members > 0)) & (has_key == (closing == "}"))
+        closes = so_far["valid"] & (value == closing) & (item["comma"] == "") & ~has_key
+        inner = level(F.when(value == "{", "}").otherwise("]"), path, F.lit(0))
+        places = F.concat(so_far["places"], F.array(F.struct(F.size(outer).alias("depth"), path.alias("path"))))
+        return (
+            F.when(value.isin(CLOSING), state(F.get(outer, 0), F.slice(outer, 2, F.size(outer)), closes, places))
+            .when(
+                value.isin(OPENING),
+                state(inner, F.concat(F.array(grown), outer), fits & ((closing != "") | (members == 0)), places),
+            )
+            .otherwise(state(grown, outer, fits & (closing != "") & (value != ""), places))
+        )
+
+    def advance_run(so_far: Column, first: Column) -> Column:
+        afresh = state(so_far["level"], so_far["outer"], so_far["valid"], no_places)
+        return F.aggregate(
+            F.slice(items, first + 1, _RUN),
+            afresh,
+            advance,
+            lambda end: state(end["level"], end["outer"], end["valid"], F.concat(so_far["places"], end["places"])),
+        )
+
+    def finish(end: Column) -> Column:
+        columns = [*(items[name].alias(name) for name in ("comma", "key", "value"))]
+        columns += [end["places"][name].alias(name) for name in ("depth", "path")]
+        return F.when(end["valid"] & (F.size(end["outer"]) == 0) & (F.size(items) > 0), F.arrays_zip(*columns))
+
+    no_places = F.array().cast(f"array<{_PLACE}>")
+    top = level(F.lit(""), F.lit(""), F.lit(0)).cast(_LEVEL)
+    start = state(top, F.array().cast(f"array<{_LEVEL}>"), F.lit(True), no_places)
+    return F.aggregate(F.sequence(F.lit(0), F.array_size(items), F.lit(_RUN)), start, advance_run, finish)
+
+
+def _standard(value: Column) -> Column:
+    """Only a string with an escape or a double quote inside needs more than its own quotes replaced."""
+    pieces = F.regexp_extract_all(value, F.lit(_ESCAPE_OR_TEXT), 0)
+    # UTF-8 cannot hold half a surrogate pair.
+    mended = F.transform(pieces, lambda piece: F.regexp_replace(piece, _HALF_A_PAIR, "\N{REPLACEMENT CHARACTER}"))
+    encoded = _inside(F.to_json(F.array(_decoded(F.array_join(mended, "")))))
+    escapes = F.regexp_extract_all(encoded, F.lit(_ESCAPE_OR_TEXT), 0)
+    in_lower_case = F.transform(escapes, lambda piece: F.when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece))
+    return (
+        F.when(value.contains("\\") | (value.startswith("'") & value.contains('"')), F.array_join(in_lower_case, ""))
+        .when(value.startswith("'"), F.replace(value, F.lit("'"), F.lit('"')))
+        .otherwise(value)
+    )
 
 
-def scalar_text(value: Any) -> str | None:
-    """A string, number or boolean as plain text; None for anything else."""
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, Number):
-        return value.text
-    return encodable(value) if isinstance(value, str) else None
+def _decoded(string: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>", {"mode": "FAILFAST"})[0]
 
 
-def leaves(document: Any, positions: bool = True) -> Iterator[tuple[str, str | None, Any]]:
-    """Path, member key (None in an array) and value of every scalar or null, in document order."""
-    pending = [(None, None, document)]
-    while pending:
-        path, key, value = pending.pop()
-        if isinstance(value, dict):
-            prefix = "" if path is None else f"{path}."
-            pending += [(prefix + name, name, member) for name, member in reversed(value.items())]
-        elif isinstance(value, list):
-            places = reversed(range(len(value)))
-            pending += [(f"{path or ''}[{place if positions else ''}]", None, value[place]) for place in places]
-        elif path is not None:
-            yield encodable(path), key, value
+def _inside(text: Column) -> Column:
+    return F.substring(text, 2, F.length(text) - 2)
 
 
-def render(value: Any) -> str:
-    """A parsed value as standard JSON without white space, in its own key order."""
-    text = json.dumps(
-        value,
-        ensure_ascii=False,
-        separators=(",", ":"),
-        default=lambda number: _NUMBER_MARK + number.text + _NUMBER_MARK,
-    )
-    return encodable(text.replace(f'"{_NUMBER_MARK}', "").replace(f'{_NUMBER_MARK}"', ""))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.loose_json import leaves, parse, per_text, render, scalar_text, type_name
+from shoptrail.functions.loose_json import CLOSING, OPENING, PathStep, render, scalar_text, type_name, with_items
 
 Path = Sequence[str | int]
 """Object keys and array positions from the top of a document, such as `("goods", 0, "id")`."""
@@ -16,76 +17,85 @@ Path = Sequence[str | int]
 def json_path_extract(rows: DataFrame, key: str, column: str, paths: Mapping[str, Path]) -> DataFrame:
     """`readable`, and for each named path the scalar there as text; null where the path holds no scalar."""
 
-    def extract(text: str | None) -> tuple:
-        document = parse(text)
-        found = []
-        for path in paths.values():
-            value = document
-            for step in path:
-                if isinstance(step, int):
-                    value = value[step] if isinstance(value, list) and 0 <= step < len(value) else None
-                else:
-                    value = value.get(step) if isinstance(value, dict) else None
-            found.append(scalar_text(value))
-        return document is not None, found
+    def scalar_at(path: Path) -> Column:
+        wanted = "".join(json.dumps([step] if isinstance(step, int) else step, ensure_ascii=False) for step in path)
+        found = F.filter("items", lambda item: item["path"] == wanted)
+        return F.try_element_at(F.transform(found["value"], scalar_text), F.lit(-1))
 
-    result = per_text(extract, "struct<readable: boolean, found: array<string>>", column).alias("result")
-    values = [F.col("result.found")[place].alias(name) for place, name in enumerate(paths)]
-    return rows.select(key, result).select(key, "result.readable", *values)
+    # Keys keep their quotes in these paths, so that no two places have the same one.
+    read = with_items(rows.select(key, column), column, lambda name, position: F.coalesce(name, _bracketed(position)))
+    readable = F.col("items").isNotNull().alias("readable")
+    return read.select(key, readable, *(scalar_at(path).alias(name) for name, path in paths.items()))
 
 
 def json_flatten(rows: DataFrame, key: str, column: str) -> DataFrame:
     """One row per scalar or null, with its `json_path` and `leaf_value`. Empty arrays and objects give no row."""
-    return _leaf_rows(rows, key, column, None)
+    return _leaves(rows.select(key, column), column, _dotted).select(key, "json_path", _leaf_value())
 
 
 def json_find_key(rows: DataFrame, key: str, column: str, member: str) -> DataFrame:
     """The rows of `json_flatten` for the object members named `member`, at any depth."""
-    return _leaf_rows(rows, key, column, member)
+    is_member = F.col("leaf.key") == json.dumps(member, ensure_ascii=False)
+    return _leaves(rows.select(key, column), column, _dotted).where(is_member).select(key, "json_path", _leaf_value())
 
 
-def _leaf_rows(rows: DataFrame, key: str, column: str, member: str | None) -> DataFrame:
-    def flatten(text: str | None) -> list[tuple]:
-        return [(path, scalar_text(value)) for path, name, value in leaves(parse(text)) if member in (None, name)]
+def json_normalize(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """Each document as standard JSON in its own key order, `with_nulls` and `without_nulls` among object members."""
+    not_null = F.filter("items", lambda item: item["key"].isNull() | (item["value"] != "null"))
+    forms = render(F.col("items")).alias("with_nulls"), render(not_null).alias("without_nulls")
+    return with_items(rows.select(key, column), column).select(key, *forms)
 
-    return rows.select(key, F.inline(per_text(flatten, "array<struct<json_path: string, leaf_value: string>>", column)))
 
+def json_array_rows(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """One row per element of each document that is an array, with its place, its type and its standard JSON."""
+    arrays = with_items(rows.select(key, column).where(F.col(column).rlike(r"^[ \t\r\n]*\[")), column)
+    # The items at depth 1 are the first of each element, and the array's closing bracket.
+    bounds = F.array_compact(F.transform("items", lambda item, place: F.when(item["depth"] == 1, place + 1)))
+    firsts, ends = (F.slice(bounds, start, F.size(bounds) - 1) for start in (1, 2))
+    elements = F.zip_with(firsts, ends, lambda first, end: render(F.slice("items", first, end - first)))
+    return arrays.select(key, F.posexplode(elements).alias("element_no", "element_json")).select(
+        key, "element_no", type_name(F.col("element_json")).alias("element_type"), "element_json"
+    )
 
-def json_normalize(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Each document as standard JSON in its own key order, `with_nulls` and `without_nulls` among object members."""
 
-    def normalize(text: str | None) -> tuple:
-        document = parse(text)
-        return (None, None) if document is None else (render(document), render(parse(text, keep_nulls=False)))
+def json_path_profile(rows: DataFrame, column: str) -> DataFrame:
+    """Per leaf path (array positions left out) and leaf type: the leaves, and the documents that have one."""
+    read = with_items(rows.select(column), column, lambda name, position: _dotted(name, F.lit("")))
+    shapes = F.transform(
+        F.filter("items", _is_leaf), lambda leaf: F.concat(type_name(leaf["value"]), F.lit(" "), _json_path(leaf))
+    )
+    both = F.posexplode(F.array("shapes", F.array_distinct("shapes"))).alias("once", "shapes")
+    leaf_type, json_path = (F.split("shape", " ", 2)[part] for part in (0, 1))
+    return (
+        read.select(shapes.alias("shapes"))
+        .select(both)
+        .select("once", F.explode("shapes").alias("shape"))
+        .groupBy("shape")
+        .agg(F.sum(1 - F.col("once")).alias("leaf_count"), F.sum("once").alias("document_count"))
+        .select(json_path.alias("json_path"), leaf_type.alias("leaf_type"), "leaf_count", "document_count")
+    )
 
-    forms = per_text(normalize, "struct<with_nulls: string, without_nulls: string>", column)
-    return rows.select(key, forms.alias("forms")).select(key, "forms.*")
 
+def _leaves(rows: DataFrame, column: str, step: PathStep) -> DataFrame:
+    leaves = with_items(rows, column, step).withColumn("leaf", F.explode(F.filter("items", _is_leaf)))
+    return leaves.withColumn("json_path", _json_path(F.col("leaf")))
 
-def json_array_rows(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """One row per element of each document that is an array, with its place, its type and its standard JSON."""
 
-    def elements(text: str) -> list[tuple]:
-        return [(place, type_name(value), render(value)) for place, value in enumerate(parse(text) or [])]
+def _is_leaf(item: Column) -> Column:
+    return ~item["value"].isin(*OPENING, *CLOSING)
 
-    element_type = "array<struct<element_no: int, element_type: string, element_json: string>>"
-    arrays = rows.where(F.col(column).rlike(r"^[ \t\r\n]*\["))
-    return arrays.select(key, F.inline(per_text(elements, element_type, column)))
 
+def _leaf_value() -> Column:
+    return scalar_text(F.col("leaf.value")).alias("leaf_value")
 
-def json_path_profile(rows: DataFrame, column: str) -> DataFrame:
-    """Per leaf path (array positions left out) and leaf type: the leaves, and the documents that have one."""
 
-    def shape(text: str | None) -> list[tuple]:
-        counts: dict[tuple[str, str], int] = {}
-        for path, _, value in leaves(parse(text), positions=False):
-            kind = (path, type_name(value))
-            counts[kind] = counts.get(kind, 0) + 1
-        return [(*kind, count) for kind, count in counts.items()]
+def _json_path(leaf: Column) -> Column:
+    return F.substr(leaf["path"], F.when(leaf["path"].startswith("."), 2).otherwise(1))
 
-    shapes = per_text(shape, "array<struct<json_path: string, leaf_type: string, leaf_count: bigint>>", column)
-    return (
-        rows.select(F.inline(shapes))
-        .groupBy("json_path", "leaf_type")
-        .agg(F.sum("leaf_count").alias("leaf_count"), F.count("*").alias("document_count"))
-    )
+
+def _dotted(name: Column, position: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("."), scalar_text(name)), _bracketed(position))
+
+
+def _bracketed(position: Column) -> Column:
+    return F.concat(F.lit("["), position.cast("string"), F.lit("]"))

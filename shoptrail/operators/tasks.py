@@ -5,32 +5,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.conditions import Conditions, ConditionsError, parse_conditions
-from shoptrail.functions.loose_json import per_text
+from shoptrail.conditions import BEYOND_ANY_AGE, INTEGER, Conditions
+from shoptrail.functions.loose_json import scalar_text, type_name, with_items
 from shoptrail.operators import categories, pages, sessions
 from shoptrail.operators.actions import hot_sessions
 from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.timelines import collapse_copies
-
-_CHECKED_FIELDS = (
-    "problem string, start_date string, end_date string, start_age bigint, end_age bigint, page_flow array<string>"
-)
+from shoptrail.reuse import materialize
 
 # Ages are joined to tasks by bin: one per year in this range, shared bins beyond its ends, and one for no age.
 _YOUNGEST_BIN, _OLDEST_BIN, _NO_AGE_BIN = 0, 120, -1
 
 
 def check_tasks(tasks: DataFrame) -> DataFrame:
-    """Add each task's parsed conditions as columns, or the `problem` for which it has to be skipped."""
-
-    def check(text: str | None) -> tuple:
-        try:
-            return (None, *parse_conditions(text))
-        except ConditionsError as error:
-            return (str(error), *Conditions())
-
-    checked = per_text(check, _CHECKED_FIELDS, "conditions").alias("checked")
-    return tasks.select("task_id", "conditions", checked).select("task_id", "conditions", "checked.*")
+    """Add each task's conditions as columns, by the rules of `parse_conditions`, or the `problem` with them."""
+
+    def member(key: str) -> Column:
+        found = F.filter("items", lambda item: (item["depth"] == 1) & (item["key"] == f'"{key}"'))
+        return F.try_element_at(found["value"], F.lit(-1))
+
+    def text(key: str) -> Column:
+        return F.when((type_name(F.col(key)) == "string") & is_set(key), scalar_text(F.col(key)))
+
+    def age(key: str) -> Column:
+        digits = scalar_text(F.col(key))
+        bounded = F.greatest(F.least(digits.cast("double"), F.lit(BEYOND_ANY_AGE)), F.lit(-BEYOND_ANY_AGE))
+        return F.when(digits.rlike(rf"^{INTEGER}\z"), bounded.cast("long"))
+
+    def is_set(key: str) -> Column:
+        return ~F.col(key).isin("null", '""')
+
+    bounds = {"startDate": text, "endDate": text, "startAge": age, "endAge": age}
+    problem = F.when(~F.get("items", 0)["value"].eqNullSafe("{"), "the conditions are not a JSON object")
+    for key, read in bounds.items():
+        wanted = "a string" if read is text else "an integer"
+        problem = problem.when(is_set(key) & read(key).isNull(), f"{key} is not {wanted}")
+    parsed = with_items(tasks.withColumn("text", F.col("conditions")), "text")
+    checked = parsed.withColumns({key: member(key) for key in [*bounds, "targetPageFlow"]}).select(
+        "task_id",
+        "conditions",
+        problem,
+        *(read(key) for key, read in bounds.items()),
+        F.coalesce(F.split(text("targetPageFlow"), ","), F.array()),
+    )
+    return materialize(checked.toDF("task_id", "conditions", "problem", *Conditions._fields), "checked-tasks")
 
 
 def valid_tasks(checked: DataFrame) -> DataFrame:

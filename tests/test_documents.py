@@ -5,12 +5,12 @@ from __future__ import annotations
 import ast
 import json
 from collections import Counter
+from contextlib import suppress
+from itertools import product
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoptrail.functions.loose_json import parse, render
 from shoptrail.operators import documents
 from shoptrail.plans import documents as jobs
 from tests.comparison import assert_rows, sql_rows
@@ -28,6 +28,17 @@ UNREADABLE = [
     "{} x",
     "{}{}",
     "[1,]",
+    "[,1]",
+    "[1 2]",
+    "[],[]",
+    "[]]",
+    "][",
+    "[}",
+    "[[]",
+    "{'a'}",
+    "{'a':}",
+    "['a':1]",
+    "'a':{}",
     "{'a':'b",
     "{a:1}",
     "[NaN]",
@@ -44,23 +55,46 @@ def bodies(spark, *texts):
     return frame(spark, "id bigint, body string", list(enumerate(texts)))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(VALUES, max_size=3), st.booleans())
-def test_standard_json_is_rendered_like_the_standard_library_does(document, ascii_only):
-    written = json.dumps(document, indent=1, ensure_ascii=ascii_only)
-    assert render(parse(written)) == json.dumps(document, separators=(",", ":"), ensure_ascii=False)
+def standard_forms(spark, texts):
+    return [row.with_nulls for row in sorted(documents.json_normalize(bodies(spark, *texts), "id", "body").collect())]
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.text("'\"\\a ,")))
-def test_single_quoted_strings_survive(texts):
-    quoted = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
-    assert parse(f"[{','.join(quoted)}]") == texts
+def examples_of(strategy):
+    """What Hypothesis would try, gathered so that one Spark job can take them all."""
+    found = []
 
+    @settings(deadline=None, database=None, max_examples=200)
+    @given(strategy)
+    def gather(example):
+        found.append(example)
 
-@pytest.mark.parametrize("text", UNREADABLE)
-def test_anything_but_one_object_or_array_is_unreadable(text):
-    assert parse(text) is None
+    gather()
+    return found
+
+
+def test_standard_json_is_rendered_like_the_standard_library_does(spark):
+    examples = examples_of(st.tuples(st.lists(VALUES, max_size=3), st.booleans()))
+    written = [json.dumps(document, indent=1, ensure_ascii=ascii_only) for document, ascii_only in examples]
+    assert standard_forms(spark, written) == [standard(document) for document, _ in examples]
+
+
+def test_single_quoted_strings_survive(spark):
+    examples = examples_of(st.lists(st.text("'\"\\a ,")))
+    quoted = [["'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts] for texts in examples]
+    assert standard_forms(spark, [f"[{','.join(texts)}]" for texts in quoted]) == list(map(standard, examples))
+
+
+def test_anything_but_one_object_or_array_is_unreadable(spark):
+    assert standard_forms(spark, UNREADABLE) == [None] * len(UNREADABLE)
+
+
+def test_every_short_text_is_judged_like_the_standard_library_does(spark):
+    def expected(text):
+        with suppress(ValueError):
+            return standard(json.loads(text)) if text[0] in "[{" else None
+
+    texts = ["".join(pieces) for n in range(1, 6) for pieces in product([*"[]{}:,1", '"a"'], repeat=n)]
+    assert standard_forms(spark, texts) == list(map(expected, texts))
 
 
 def test_flatten_keeps_nulls_spellings_and_equal_paths(spark):
@@ -99,8 +133,8 @@ def test_paths_give_scalars_only(spark):
 
 
 def test_depth_is_not_limited_by_the_call_stack(spark):
-    deep = bodies(spark, "[" * 2_000 + "1" + "]" * 2_000)
-    assert_rows(documents.json_flatten(deep, "id", "body"), [(0, "[0]" * 2_000, "1")])
+    deep = bodies(spark, "[" * 12_000 + "1" + "]" * 12_000)
+    assert_rows(documents.json_flatten(deep, "id", "body"), [(0, "[0]" * 12_000, "1")])
     assert_rows(documents.json_normalize(deep, "id", "body").drop("without_nulls"), deep.collect())
 
 
@@ -157,7 +191,7 @@ def without_nulls(document):
     )
 
 
-def test_jobs_agree_with_an_independent_reading_of_the_requests(spark, medium_shop):
+def test_jobs_agree_with_an_independent_reading_of_the_requests(spark, medium_shop, capsys):
     requests = {number: as_python_literal(body) for number, body in sql_rows(medium_shop, "FROM service_requests")}
     found = [
         (number, *leaf) for number, document in requests.items() if document is not None for leaf in walk(document)
@@ -192,3 +226,5 @@ def test_jobs_agree_with_an_independent_reading_of_the_requests(spark, medium_sh
     for job, rows in expected.items():
         assert rows
         assert_rows(job(spark, medium_shop), rows)
+        job(spark, medium_shop).explain()
+        assert "Python" not in capsys.readouterr().out
