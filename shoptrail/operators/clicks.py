@@ -49,8 +49,8 @@ def rejected_lines(records: DataFrame) -> DataFrame:
 
 
 def encode_clicks(clicks: DataFrame) -> DataFrame:
-    """One message per click, in the column `value`."""
-    return clicks.select(composite_key(" ", *CLICK_FIELDS).alias("value"))
+    """Add each click's message, as the column `value`."""
+    return clicks.withColumn("value", composite_key(" ", *CLICK_FIELDS))
 
 
 def arrival_ms() -> Column:

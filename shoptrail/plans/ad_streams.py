@@ -5,24 +5,32 @@ A job keeps its tables and its checkpoint in `output`. Run on the same folder ag
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.folders import scratch_folder
-from shoptrail.plans.common import CLICKS_SQL, COUNTERS_SQL, ORDERS_SQL, SECOND_PART_FROM, arrived_before
-from shoptrail.sinks.stores import TableStore
+from shoptrail.functions.times import floor_to
+from shoptrail.operators.clicks import CLICK_FIELDS, arrival_ms
+from shoptrail.plans.common import CLICKS_SQL, COUNTERS_SQL, ORDERS_SQL, SECOND_PART_FROM, arrived_before, read_clicks
+from shoptrail.sinks.deliveries import blacklist_add
+from shoptrail.sinks.stores import TableStore, open_store
+from shoptrail.sinks.topics import publish_clicks
 from shoptrail.sources.streams import read_click_stream, stream_table
 from shoptrail.sources.tables import read_table, table_path
-from shoptrail.streaming.bans import BlacklistJob, InclusiveBlacklistJob
+from shoptrail.streaming.bans import BATCH_MS, BlacklistJob, InclusiveBlacklistJob, ListedUsers, SharedBlacklistJob
 from shoptrail.streaming.clickers import AudienceJob, ClickRunsJob, DailyCountersJob
 from shoptrail.streaming.conversion import ConversionJob, clicks_and_orders
 from shoptrail.streaming.ingest import DeduplicationJob, IngestJob
 from shoptrail.streaming.job import StreamJob
-from shoptrail.streaming.realtime import RealtimeJob
+from shoptrail.streaming.realtime import RealtimeJob, follow_topic
 from shoptrail.streaming.recovery import restart_drill
 from shoptrail.streaming.totals import AreaLeadersJob, CityTotalsJob
 from shoptrail.streaming.trends import LastHourJob, MinuteCountsJob
 
+_BEFORE_ANY_RECORD = "1900-01-01"
+
 _UNBLOCKED_SQL = f"""{CLICKS_SQL}, numbered AS (
     SELECT *, arrival // 4000 * 4000 AS batch,
            row_number() OVER (PARTITION BY user_id, ads_id, click_day ORDER BY arrival) AS click_no
@@ -38,8 +46,8 @@ def _folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "stream")
 
 
-def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ad_blacklist")
+def _listed(spark: SparkSession, data_dir: str) -> ListedUsers:
+    return partial(read_table, spark, data_dir, "ad_blacklist")
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
@@ -165,8 +173,9 @@ def ad_realtime_job(
     """The whole streaming job: bans, counters, totals, area leaders and trends, as its serving store holds them.
 
     The `source` is `ads_log` and the `store` and `checkpoint` lie in `output`, unless other locations are given.
+    Without `output`, the job's tables lie in a given `checkpoint`, so that the two stay together.
     """
-    folder = _folder(spark, output)
+    folder = _folder(spark, output or (checkpoint and f"{checkpoint}/tables"))
     serving = TableStore(spark, store or f"{folder}/store")
     records = read_click_stream(spark, source or table_path(data_dir, "ads_log"))
     RealtimeJob(spark, folder, serving, _listed(spark, data_dir)).catch_up(records, checkpoint)
@@ -191,6 +200,105 @@ UNION ALL SELECT 'blacklist', user_id, '' FROM ({AD_BLACKLIST_STREAM_SQL})
 """
 
 
+def ad_live_topic_tail(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = None,
+    group: str = "dashboard",
+    store: str | None = None,
+    kafka_servers: str | None = None,
+    seconds: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Follow a topic as a consumer group every four seconds, and give the entries that its store then holds.
+
+    A new group joins a given `topic` at its latest offsets. By default the topic is `ads_log`, which the group follows
+    from its first record. `store` is a `redis://` URL or a folder. After `seconds` the job stops as soon as it has
+    caught up; on the same `output` it later goes on from there.
+    """
+    folder = _folder(spark, output)
+    job = RealtimeJob(spark, folder, open_store(spark, store or f"{folder}/store"), _listed(spark, data_dir))
+    joined_at = None if topic else _BEFORE_ANY_RECORD
+    consumer = follow_topic(job, topic or table_path(data_dir, "ads_log"), group, kafka_servers, joined_at=joined_at)
+    try:
+        if seconds:
+            consumer.awaitTermination(seconds)
+        consumer.processAllAvailable()
+    finally:
+        consumer.stop()
+    return job.result()
+
+
+AD_LIVE_TOPIC_TAIL_SQL = AD_REALTIME_JOB_SQL
+
+
+def ad_click_replay(
+    spark: SparkSession, data_dir: str, topic: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Publish the clicks to a topic in two deliveries, consume it after each, and count what came through per batch."""
+    folder = _folder(spark, output)
+    topic, first_part = topic or f"{folder}/topic", arrived_before(SECOND_PART_FROM)
+    for delivery in (first_part, ~first_part):
+        publish_clicks(read_clicks(spark, data_dir).where(delivery), topic)
+        consumer = IngestJob(spark, f"{folder}/consumer").catch_up(read_click_stream(spark, topic))
+    batch_start = floor_to(arrival_ms(), BATCH_MS).alias("batch_start")
+    return consumer.clicks.read().groupBy(batch_start, *CLICK_FIELDS).agg(F.count("*").alias("copy_count"))
+
+
+AD_CLICK_REPLAY_SQL = f"""
+WITH {CLICKS_SQL}
+SELECT arrival // 4000 * 4000 AS batch_start, ts, area, city, user_id, ads_id, count(*) AS copy_count
+FROM clicks
+GROUP BY ALL
+"""
+
+
+def ad_shared_blacklist_stream(
+    spark: SparkSession, data_dir: str, listed_at: str = SECOND_PART_FROM, output: str | None = None
+) -> DataFrame:
+    """Each user's counted and blocked clicks when `ad_blacklist` joins the job's blacklist while the job is running.
+
+    The log is replayed into the running job up to `listed_at`, the start of a batch; then the listed users are added
+    to the stored set from outside, and the rest of the log follows.
+    """
+    folder, records = _folder(spark, output), read_table(spark, data_dir, "ads_log")
+    topic, blacklist = f"{folder}/topic", f"{folder}/blacklist"
+    records.where(arrived_before(listed_at)).write.parquet(topic)
+    job = SharedBlacklistJob(spark, folder, blacklist)
+    query = job.start(read_click_stream(spark, topic), every="0 seconds")
+    try:
+        query.processAllAvailable()
+        blacklist_add(read_table(spark, data_dir, "ad_blacklist"), blacklist)
+        records.where(~arrived_before(listed_at)).write.parquet(topic, "append")
+        # The first wait can be ended by a look at the folder that began before the write finished.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return job.result()
+
+
+AD_SHARED_BLACKLIST_STREAM_SQL = f"""
+WITH {CLICKS_SQL}, batched AS (
+    SELECT *, arrival // 4000 * 4000 AS batch,
+           arrival >= epoch_ms(TIMESTAMP '{SECOND_PART_FROM}') AND user_id IN (FROM ad_blacklist) AS listed,
+           row_number() OVER (PARTITION BY user_id, ads_id, click_day ORDER BY arrival) AS click_no
+    FROM clicks
+), bans AS (
+    SELECT user_id, min(batch) AS banned_batch FROM batched WHERE click_no > 100 AND NOT listed GROUP BY ALL
+), tallies AS (
+    SELECT user_id, count(*) AS clicks, count(*) FILTER (listed OR batch > banned_batch) AS blocked
+    FROM batched LEFT JOIN bans USING (user_id)
+    GROUP BY ALL
+)
+SELECT user_id,
+       CASE WHEN user_id IN (SELECT user_id FROM bans) THEN 'job'
+            WHEN user_id IN (FROM ad_blacklist) THEN 'outside' END AS banned_by,
+       coalesce(clicks - blocked, 0) AS counted_clicks, coalesce(blocked, 0) AS blocked_clicks
+FROM tallies FULL JOIN ad_blacklist USING (user_id)
+"""
+
+
 def ad_realtime_restart(
     spark: SparkSession, data_dir: str, stop_at: str = SECOND_PART_FROM, output: str | None = None
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.folders import scratch_folder, shared_root
+from shoptrail.folders import OwnFolders, scratch_folder, shared_root
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -36,6 +36,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame, reader: SparkSession, prefix: str) -> Iterator[DataFrame]:
+    """Compute `rows` exactly once, into a new folder under `prefix` that lasts as long as the `with` block."""
+    folders = OwnFolders(reader)
+    folder = folders.new(prefix)
+    try:
+        rows.write.parquet(f"{folder}/rows")
+        yield reader.read.schema(rows.schema).parquet(f"{folder}/rows")
+    finally:
+        folders.discard([folder])
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` in the shared folder. Lighter than `materialize`, so it suits the state of a loop."""
     shared_root(rows.sparkSession)

@@ -13,6 +13,7 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.folders import claim
 from shoptrail.sinks.tables import KeyedTable
 
 # The keys that dashboards and the ad server read, and the order of the parts in their fields.
@@ -30,6 +31,9 @@ _COMMANDS_PER_REQUEST = 1_000
 class Store(Protocol):
     """Anything that entries can be published to."""
 
+    def is_current(self, writer: str, version: int) -> bool:
+        """Whether the store holds what `writer` published before `version`, so that changes are all it needs."""
+
     def kv_upsert(self, entries: DataFrame, version: int) -> None:
         """Apply `entries`, which name each key and field at most once. `version` rises with every publication."""
 
@@ -47,6 +51,12 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, "store_key string, store_field string", "store_value string")
 
+    def is_current(self, writer: str, version: int) -> bool:
+        """The versions are those of the first writer. Another is refused, or its writes would pass for repeats."""
+        if not claim(self.table.spark, f"{self.table.path}/writer", writer):
+            raise RuntimeError(f"the store in {self.table.path} was filled under another checkpoint")
+        return self.table.has(version - 1) and version > 0
+
     def kv_upsert(self, entries: DataFrame, version: int) -> None:
         """Apply `entries`, unless `version` has been applied."""
         self.table.upsert(entries, version)
@@ -76,6 +86,10 @@ class RedisStore:
 
         return cls(connect)
 
+    def is_current(self, writer: str, version: int) -> bool:
+        """Redis applies every write, so a new writer's first publication simply overwrites what it names."""
+        return version > 0
+
     def kv_upsert(self, entries: DataFrame, version: int) -> None:
         """Send `entries` from the executors, with one connection per partition and many commands per request."""
         connect, set_keys = self.connect, self.set_keys
@@ -94,3 +108,9 @@ class RedisStore:
                     request.execute()
 
         entries.select("store_key", "store_field", "store_value").foreachPartition(send)
+
+
+def open_store(spark: SparkSession, location: str) -> Store:
+    """The store at a `redis://` URL, or else in a folder."""
+    is_redis = location.startswith(("redis://", "rediss://"))
+    return RedisStore.from_url(location) if is_redis else TableStore(spark, location)

@@ -8,7 +8,7 @@ point leaves the table as it was after the last finished write. Each table has o
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -24,14 +24,18 @@ from shoptrail.sources.tables import empty_table
 
 _COMPACTION_SPANS = (16, 256, 4_096)
 _SUPERSEDED_FOLDERS_KEPT = 16
-_MOST_PUSHED_VALUES = 200
+# Parquet skips by the page, so small pages let a lookup pass over nearly all rows of other times.
+_PAGE_ROWS = {"parquet.page.row.count.limit": "256"}
 
 
-def _write(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+def write_with_marker(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> None:
+    """Write `rows` to a new `folder`, with the success marker that `is_finished` looks for."""
+    marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.mode("append").options(**marker, **(options or {})).parquet(folder)
 
 
-def _is_finished(spark: SparkSession, folder: str) -> bool:
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to `folder` has succeeded."""
     return is_file(spark, f"{folder}/_SUCCESS")
 
 
@@ -79,11 +83,14 @@ class SetTable:
             missing.write.parquet(self.path, "append")
 
 
-def _narrow(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """If `wanted` has few values in `column`, pass them to the scan of `stored` so that it can skip the others."""
-    values = [row[0] for row in wanted.select(column).distinct().take(_MOST_PUSHED_VALUES + 1)]
-    usable = len(values) <= _MOST_PUSHED_VALUES and None not in values
-    return stored.where(F.col(column).isin(values)) if usable else stored
+def _narrow(stored: DataFrame, wanted: DataFrame, period: str) -> DataFrame:
+    """Pass the periods of `wanted` to the scan of `stored`, so that it skips the others.
+
+    A period is a day, an hour or the like. Their number follows the time that is covered, not the traffic.
+    """
+    values = [row[0] for row in wanted.select(period).distinct().collect()]
+    known = F.col(period).isin([value for value in values if value is not None])
+    return stored.where(known | F.col(period).isNull() if None in values else known)
 
 
 class RunTable:
@@ -97,7 +104,7 @@ class RunTable:
 
     def _finished(self, run_folder: str) -> list[str]:
         attempts = (f"{run_folder}/{name}" for name in list_names(self.spark, run_folder))
-        return [attempt for attempt in attempts if _is_finished(self.spark, attempt)][:1]
+        return [attempt for attempt in attempts if is_finished(self.spark, attempt)][:1]
 
     def has(self, run_id: str) -> bool:
         """Whether the run's rows are stored."""
@@ -106,7 +113,7 @@ class RunTable:
     def append(self, rows: DataFrame, run_id: str) -> None:
         """Store `rows` as the run's, unless it has stored its rows before."""
         if not self.has(run_id):
-            _write(rows, OwnFolders(self.spark).new(f"{self._run_folder(run_id)}/attempt="))
+            write_with_marker(rows, OwnFolders(self.spark).new(f"{self._run_folder(run_id)}/attempt="))
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """The rows of one run, or of all."""
@@ -127,12 +134,12 @@ class VersionedTable:
     """A table written in rising versions, such as the batch ids of a stream.
 
     A write costs only its own rows. So that reads need not open a folder per version, every 16th version first
-    compacts the 16 before it, and likewise every 256th and 4,096th. Rows are sorted by their first column,
-    which should be the one that readers filter on.
+    compacts the 16 before it, and likewise every 256th and 4,096th. Rows are sorted by their first column.
+    If that is a period of time (`by_period`), a read with `matching` scans only the matching periods.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, schema: str, by_period: bool = False):
+        self.spark, self.path, self.by_period = spark, path, by_period
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint")
         self._folders = OwnFolders(spark)
@@ -170,7 +177,7 @@ class VersionedTable:
         parts = self._parts(before)
         rows = self._read_parts(parts)
         if matching is not None and parts:
-            if self.columns[0] in matching.columns and not fits_broadcast(rows):
+            if self.by_period and not fits_broadcast(rows):
                 rows = _narrow(rows, matching, self.columns[0])
             rows = _agreeing(rows, matching)
         return self._present(self._newest(rows) if len(parts) > 1 else rows).select(self.columns)
@@ -193,7 +200,7 @@ class VersionedTable:
         for part in sorted(found, key=lambda part: (-part.last, part.first)):
             if before is not None and part.last >= before:
                 continue
-            if part.folder in self._finished or _is_finished(self.spark, part.folder):
+            if part.folder in self._finished or is_finished(self.spark, part.folder):
                 self._finished.add(part.folder)
                 parts.append(part)
                 before = part.first
@@ -204,7 +211,8 @@ class VersionedTable:
 
     def _write_part(self, rows: DataFrame, first: int, last: int) -> None:
         typed = rows.to(self._stored_schema)
-        _write(typed.sortWithinPartitions(self.columns[0]), self._folders.new(f"{self.path}/v{first}_{last}_"))
+        folder = self._folders.new(f"{self.path}/v{first}_{last}_")
+        write_with_marker(typed.sortWithinPartitions(self.columns[0]), folder, _PAGE_ROWS)
 
     def _compact_before(self, version: int) -> None:
         span = max((span for span in _COMPACTION_SPANS if version % span == 0), default=0)
@@ -228,8 +236,8 @@ class KeyedTable(VersionedTable):
     The `key` columns come first. A row with null in the column after them removes its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, values: str):
-        super().__init__(spark, path, f"{key}, {values}")
+    def __init__(self, spark: SparkSession, path: str, key: str, values: str, by_period: bool = False):
+        super().__init__(spark, path, f"{key}, {values}", by_period)
         self.key = StructType.fromDDL(key).fieldNames()
         self.values = self.columns[len(self.key) :]
 
@@ -242,7 +250,7 @@ class KeyedTable(VersionedTable):
     def combined_with(self, rows: DataFrame, version: int, aggregates: Sequence[Column] = ()) -> DataFrame:
         """Per key in `rows`: `aggregates` (by default sums) over its rows and the one stored before `version`."""
         stored = self.read(before=version, matching=rows.select(self.key))
-        return self._aggregate(rows.select(self.columns).union(stored), aggregates)
+        return self.aggregate(rows.select(self.columns).union(stored), aggregates)
 
     def merge(self, rows: DataFrame, version: int, aggregates: Sequence[Column]) -> None:
         """Fold `rows` into the stored ones with `aggregates`, which must be fit to apply in stages."""
@@ -251,14 +259,15 @@ class KeyedTable(VersionedTable):
         if self.last_version() is None or fits_broadcast(rows):
             self.append(self.combined_with(rows, version, aggregates), version)
         else:
-            with cached(self._aggregate(rows, aggregates)) as partial:
+            with cached(self.aggregate(rows, aggregates)) as partial:
                 self.append(self.combined_with(partial, version, aggregates), version)
 
     def add(self, amounts: DataFrame, version: int) -> None:
         """Add signed `amounts` to the stored counts. A key whose first count falls to 0 is removed."""
         self.merge(amounts, version, ())
 
-    def _aggregate(self, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    def aggregate(self, rows: DataFrame, aggregates: Sequence[Column] = ()) -> DataFrame:
+        """`aggregates` per key of `rows`; by default sums, with null for a first sum of 0."""
         first, *others = self.values
         sums = [F.nullif(F.sum(first), F.lit(0)).alias(first), *(F.sum(name).alias(name) for name in others)]
         return rows.groupBy(self.key).agg(*(aggregates or sums))

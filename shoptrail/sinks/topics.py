@@ -3,17 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shoptrail.folders import list_names
 from shoptrail.operators.clicks import encode_clicks
+from shoptrail.sources.schemas import SCHEMAS
+
+# `monotonically_increasing_id` numbers the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 def publish_clicks(clicks: DataFrame, topic: str, kafka_servers: str | None = None) -> None:
-    """Send one UTF-8 message per click to a Kafka `topic` or, without `kafka_servers`, to the folder `topic`.
+    """Append one UTF-8 message per click to a Kafka `topic` or, without `kafka_servers`, to the folder `topic`.
 
-    The folder holds Parquet files with the column `value`; lines of text would break a message that holds a line break.
+    The folder holds `ads_log` records, so any streaming job can read it. Each writing task is a shard, whose offsets
+    go on after those of earlier deliveries, and a message keeps its click's `arrived_at`. Kafka sets that time itself.
     """
-    writer = encode_clicks(clicks).write
-    if kafka_servers is None:
-        writer.parquet(topic, "append")
-    else:
-        writer.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
+    spark, messages = clicks.sparkSession, encode_clicks(clicks)
+    if kafka_servers is not None:
+        writer = messages.select("value").write.format("kafka")
+        writer.option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
+        return
+    next_offset = 0
+    if list_names(spark, topic):
+        earlier = spark.read.schema(SCHEMAS["ads_log"]).parquet(topic)
+        next_offset = earlier.agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]
+    messages.select(
+        F.spark_partition_id().cast("long").alias("log_shard"),
+        (F.monotonically_increasing_id() % 2**_ROW_BITS + next_offset).alias("log_offset"),
+        "arrived_at",
+        F.col("value").alias("log_line"),
+    ).write.parquet(topic, "append")

@@ -2,49 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.concurrency import run_together
-from shoptrail.functions.times import DAY_MS, SECOND_MS, time_label, whole_steps
+from shoptrail.functions.times import floor_to, time_label
 from shoptrail.operators import pages
-from shoptrail.operators.actions import hot_sessions
+from shoptrail.operators.actions import hot_sessions, session_actions
 from shoptrail.operators.categories import TOP_CATEGORIES, category_counts, rank_categories
-from shoptrail.operators.sessions import bucket_counts
-from shoptrail.operators.skew import lookup_join
-from shoptrail.reuse import cached, fits_broadcast
-from shoptrail.sinks.deliveries import SessionTable
+from shoptrail.operators.sessions import as_summaries, bucket_counts, summary_merge
+from shoptrail.reuse import cached
 from shoptrail.sinks.tables import KeyedTable, VersionedTable
-from shoptrail.streaming.job import StreamJob, store_updates
+from shoptrail.streaming.job import RunningJob, StreamJob, store_updates
 
+_SLICE_SECONDS = 600
 
-class SessionStatsJob(StreamJob):
+
+def _slice_of(second: str) -> Column:
+    return floor_to(F.col(second), _SLICE_SECONDS).alias("slice")
+
+
+class SessionStatsJob(RunningJob):
     """Keeps all, short and shallow sessions per start hour.
 
-    A session that a read touches is taken out of the counts as it was and put back as it is now, which may be in
-    another bucket or an earlier hour.
+    Spark holds each session's summary. A session that a read touches is taken out of the counts as it was and put back
+    as it is now, which may be in another bucket or an earlier hour. How it was counted is filed under the slice of
+    time in which it started, and only those slices are scanned.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = SessionTable(spark, f"{folder}/sessions")
-        self.hours = KeyedTable(
-            spark,
-            f"{folder}/hours",
-            "start_hour string",
-            "session_count bigint, short_count bigint, shallow_count bigint",
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("session_id", "action_time")
-
-    def process(self, rows: DataFrame, version: int) -> None:
-        self.sessions.merge(rows, version)
-        now = self.sessions.summaries.changes(version)
-        before = self.sessions.summaries.read(before=version, matching=now.select("session_id"))
-        start_hour = time_label(F.col("start_second"), "hour").alias("start_hour")
-        added, removed = (summaries.groupBy(start_hour).agg(*bucket_counts()) for summaries in (now, before))
-        self.hours.add(added.union(removed.withColumns({name: -F.col(name) for name in self.hours.values})), version)
+        summary = "start_second bigint, end_second bigint, step_length bigint"
+        counts = "session_count bigint, short_count bigint, shallow_count bigint"
+        key = "slice bigint, session_id string"
+        self.counted = KeyedTable(spark, f"{folder}/counted", key, summary, by_period=True)
+        self.hours = KeyedTable(spark, f"{folder}/hours", "start_hour string", counts, by_period=True)
+
+    def branches(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        timed = session_actions(stream).select("session_id", "second")
+        slices = F.collect_set(_slice_of("second")).alias("slices")
+        return timed, as_summaries(timed).groupBy("session_id").agg(*summary_merge(), slices)
+
+    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
+        read = rows.groupBy("session_id").agg(F.min("second").alias("first_new"), F.count("*").alias("new_steps"))
+        resumed = running.join(read, "session_id").where(F.col("step_length") > F.col("new_steps"))
+        # If the read holds a session's earliest action, the session may have started in any of its slices before.
+        same_start = F.col("first_new") > F.col("start_second")
+        former = F.explode(F.when(same_start, F.array(_slice_of("start_second"))).otherwise(F.col("slices")))
+        with cached(self.counted.read(version, matching=resumed.select(former.alias("slice"), "session_id"))) as before:
+            start_hour = time_label(F.col("start_second"), "hour").alias("start_hour")
+            added, removed = (summaries.groupBy(start_hour).agg(*bucket_counts()) for summaries in (running, before))
+            negated = removed.withColumns({name: -F.col(name) for name in self.hours.values})
+            self.hours.add(added.union(negated), version)
+            self.counted.upsert(running.select("*", _slice_of("start_second")), version, instead_of=before)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -73,67 +82,47 @@ class CategoryBoardJob(StreamJob):
         return self.board.read()
 
 
-class PageConversionJob(StreamJob):
+class PageConversionJob(RunningJob):
     """Keeps the conversion rate of each hop of `flow`.
 
     A late action can land between two stored ones and undo their transition. So for each session in a read, the
     stored steps around the new ones are paired twice, without and with them, and the difference is added to the
-    counts. The rest of the session is not sorted again, however long it is. A much smaller table of the days on
-    which each session was active tells which days of the stored steps have to be read.
+    counts. Steps are filed by slices of time, and Spark holds the slices in which each session was active. Only the
+    slices with new steps and their active neighbours are scanned, however long the session and the history are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, flow: pages.Flow = pages.MAIN_FLOW):
         super().__init__(spark, folder)
         self.flow = flow
-        self.days = VersionedTable(spark, f"{folder}/days", "day bigint, session_id string")
         self.steps = VersionedTable(
-            spark, f"{folder}/steps", "day bigint, session_id string, second bigint, page_id bigint"
+            spark, f"{folder}/steps", "slice bigint, session_id string, second bigint, page_id bigint", by_period=True
         )
         self.pairs = KeyedTable(spark, f"{folder}/pairs", "from_page bigint, to_page bigint", "transition_count bigint")
         self.rates = VersionedTable(
             spark, f"{folder}/rates", "page_step string, transition_count bigint, visit_count bigint, rate double"
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return pages.page_steps(stream).withColumn("day", whole_steps(F.col("second"), DAY_MS // SECOND_MS))
+    def branches(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        steps = pages.page_steps(stream).select(_slice_of("second"), "*")
+        return steps, steps.groupBy("session_id").agg(F.sort_array(F.collect_set("slice")).alias("slices"))
 
-    def process(self, rows: DataFrame, version: int) -> None:
+    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
         self.steps.append(rows, version)
-        new_steps = self.steps.changes(version)
-        new_days = new_steps.select(self.days.columns).distinct()
-        with cached(_around(new_days, self.days.read(before=version), "day")) as old_days:
-            stored = self.steps.read(before=version, matching=old_days)
-            run_together(
-                self.spark,
-                lambda: self.days.append(new_days.join(old_days, self.days.columns, "left_anti"), version),
-                lambda: self._count(new_steps.drop("day"), stored.drop("day"), version),
-            )
+        touched = rows.groupBy("session_id").agg(F.collect_set("slice").alias("new")).join(running, "session_id")
+        places = F.transform("new", lambda new: F.array_position("slices", new))
+        triples = F.transform(places, lambda place: F.slice("slices", F.greatest(place - 1, F.lit(1)), 3))
+        around = touched.select(F.explode(F.array_distinct(F.flatten(triples))).alias("slice"), "session_id")
+        # Where slices between two of these are left out, the same false pair arises both times and cancels.
+        with cached(self.steps.read(before=version, matching=around).drop("slice")) as old_steps:
+            all_steps = rows.drop("slice").union(old_steps)
+            hot = hot_sessions(all_steps)
+            added, removed = (pages.page_transitions(steps, hot) for steps in (all_steps, old_steps))
+            change = added.union(removed.withColumn("copies", -F.col("copies")))
+            # All other ways of leaving a page of the flow are only needed as visits, and share a row.
+            hops = change.withColumn("to_page", F.when(pages.is_hop_of(self.flow), F.col("to_page")))
+            in_flow = hops.where(F.col("from_page").cast("string").isin([str(page) for page in self.flow]))
+            self.pairs.add(in_flow.withColumnRenamed("copies", "transition_count"), version)
         self.rates.replace(pages.page_conversion(pages.attach_page_visits(self.pairs.read()), self.flow), version)
 
     def result(self) -> DataFrame:
         return self.rates.read()
-
-    def _count(self, new_steps: DataFrame, stored: DataFrame, version: int) -> None:
-        with cached(_around(new_steps, stored, "second")) as old_steps:
-            all_steps = new_steps.union(old_steps)
-            hot = hot_sessions(all_steps)
-            added, removed = (pages.page_transitions(steps, hot) for steps in (all_steps, old_steps))
-            change = added.union(removed.withColumn("copies", -F.col("copies")))
-            self.pairs.add(change.withColumnRenamed("copies", "transition_count"), version)
-
-
-def _around(new: DataFrame, stored: DataFrame, time: str) -> DataFrame:
-    """The `stored` rows of each session from the last `time` before its `new` rows to the first one after them."""
-    at, low, high = F.col(time), F.col("low"), F.col("high")
-    reach = new.groupBy("session_id").agg(F.min(at).alias("low"), F.max(at).alias("high"))
-    widened = (
-        lookup_join(stored, reach, "session_id")
-        .groupBy("session_id")
-        .agg(
-            F.coalesce(F.max(F.when(at < low, at)), F.min(low)).alias("low"),
-            F.coalesce(F.min(F.when(at > high, at)), F.max(high)).alias("high"),
-        )
-    )
-    # The optimizer cannot size `widened`, and would shuffle all that is stored even for a small read.
-    of_sessions = lookup_join(stored, reach, "session_id", "left_semi") if fits_broadcast(reach) else stored
-    return lookup_join(of_sessions, widened, "session_id").where(at.between(low, high)).select(stored.columns)

@@ -7,85 +7,125 @@ reads it: one read may hold many batches, part of one, or batches older than tho
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.concurrency import run_together
+from shoptrail.functions.counts import total
 from shoptrail.functions.times import SECOND_MS, floor_to
 from shoptrail.operators.clicks import arrival_ms, parse_ad_clicks
-from shoptrail.operators.fraud import CLICK_LIMIT, COUNTER_KEY, detect_blacklist_inclusive, user_ad_daily_clicks
+from shoptrail.operators.fraud import (
+    CLICK_LIMIT,
+    COUNTER_KEY,
+    detect_blacklist_inclusive,
+    drop_blacklisted,
+    user_ad_daily_clicks,
+)
 from shoptrail.operators.skew import lookup_join
-from shoptrail.reuse import cached
-from shoptrail.sinks.tables import KeyedTable, VersionedTable
-from shoptrail.streaming.job import StreamJob, store_updates
+from shoptrail.sinks.tables import KeyedTable, SetTable, VersionedTable
+from shoptrail.sources.schemas import SCHEMAS
+from shoptrail.streaming.job import RunningJob, StreamJob, store_updates
 
 BATCH_MS = 4 * SECOND_MS
 
-_BEFORE_THE_STREAM = -1
+ListedUsers = Callable[[], DataFrame]
+"""Reads the `user_id` values of a stored blacklist as it stands at that moment."""
 
 
 def counter_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of clicks per day, user and ad."""
-    return KeyedTable(spark, path, "click_day string, user_id string, ads_id string", "click_count bigint")
+    return KeyedTable(spark, path, "click_day string, user_id string, ads_id string", "click_count bigint", True)
+
 
+class BlacklistJob(RunningJob):
+    """Keeps the blacklist and the daily counters of unblocked clicks.
 
-class BlacklistJob(StreamJob):
-    """Keeps the blacklist, which starts as the `listed` users, and the daily counters of unblocked clicks.
+    The `listed` users are read anew before every read, and whoever has joined them is blocked from that read on.
 
-    The filter depends on the job's own earlier output, which a streaming plan cannot express, so each read is
-    joined with the stored bans. Clicks that pass are entered in a ledger. When a read shows that a ban began before
-    some of them arrived, they are found there and taken back.
+    Spark counts all clicks per day, user and ad. Until a user is banned those are their unblocked clicks, so the counts
+    tell both whom to ban and what the counters are. The filter depends on the job's own output, which a streaming plan
+    cannot express, so each read is joined with the stored bans. Clicks that pass are entered in a ledger. When a read
+    shows that a ban began before some of them arrived, they are found there and taken back. Only such disorder makes
+    the job look up stored counters.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, listed: DataFrame | None = None, limit: int = CLICK_LIMIT):
+    def __init__(self, spark: SparkSession, folder: str, listed: ListedUsers | None = None, limit: int = CLICK_LIMIT):
         super().__init__(spark, folder)
-        self.limit = limit
-        self.bans = KeyedTable(spark, f"{folder}/bans", "user_id string", "was_listed boolean, banned_batch bigint")
+        self.listed, self.limit = listed, limit
+        self.listings = VersionedTable(spark, f"{folder}/listings", "user_id string")
+        self.bans = VersionedTable(spark, f"{folder}/bans", "user_id string, banned_batch bigint")
         self.counters = counter_table(spark, f"{folder}/counters")
         self.ledger = VersionedTable(
             spark,
             f"{folder}/ledger",
             "batch bigint, click_day string, user_id string, ads_id string, area string, city string, "
-            "click_count bigint",
+            "after_ban boolean, click_count bigint",
         )
-        if listed is not None:
-            starting_bans = listed.select("user_id", F.lit(True).alias("was_listed"), F.lit(None).alias("banned_batch"))
-            self.bans.upsert(starting_bans.distinct(), _BEFORE_THE_STREAM)
 
-    def process(self, rows: DataFrame, version: int) -> None:
-        self.counters.add(self.screen(rows, version), version)
+    def branches(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return stream, user_ad_daily_clicks(parse_ad_clicks(stream))
+
+    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
+        self.screen(rows, running, version, lambda change: None)
 
     def result(self) -> DataFrame:
-        return self.bans.read()
+        return self._blacklist(self.listings.read(), self.bans.read())
 
-    def screen(self, records: DataFrame, version: int) -> DataFrame:
-        """Store the bans that a read brings, and return by how much it changes the unblocked clicks.
+    def newly_blocked(self, version: int) -> DataFrame:
+        """The users whom the newest read has banned or found listed."""
+        return self.listings.changes(version).union(self.bans.changes(version).select("user_id"))
 
-        The result has the ledger's columns; `click_count` is negative for clicks that are taken back. The caller
-        adds it to `counters`, and to any totals of its own.
+    def screen(self, records: DataFrame, running: DataFrame, version: int, count: Callable[[DataFrame], None]) -> None:
+        """Store the bans and counters that a read brings, and `count` by how much it changes the unblocked clicks.
+
+        The change has the ledger's columns; `click_count` is negative for clicks that are taken back.
         """
-        earlier_bans = self.bans.read(before=version)
+        # A read that is offered again must meet the blacklist that it met the first time.
+        if not self.ledger.has(version):
+            self._note_listings(version)
+        blocked = self._blacklist(self.listings.read(), self.bans.read(before=version))
         clicks = parse_ad_clicks(records).withColumn("batch", floor_to(arrival_ms(), BATCH_MS))
-        passed = _unblocked(clicks, earlier_bans).groupBy(self.ledger.columns[:-1])
+        passed = _unblocked(clicks, blocked).groupBy(self.ledger.columns[:-1])
         self.ledger.append(passed.agg(F.count("*").alias("click_count")), version)
 
-        admitted = self.ledger.changes(version)
-        running = self.counters.combined_with(admitted, version)
-        with cached(running.where(F.col("click_count") > self.limit)) as offences:
-            if offences.count() == 0:
-                self.bans.upsert(earlier_bans.limit(0), version)
-                return admitted
-            first_batch = admitted.agg(F.min("batch")).first()[0]
-            entered_since = self.ledger.read(before=version).where(F.col("batch") >= first_batch)
-            overtaken = _unblocked(entered_since, earlier_bans)
-            self.bans.upsert(self._bans_for(offences, admitted.union(overtaken)), version)
-
-        new_bans = self.bans.changes(version)
-        taken_back = (
-            lookup_join(overtaken, new_bans, "user_id")
-            .where(F.col("batch") > F.col("banned_batch"))
-            .withColumn("click_count", -F.col("click_count"))
+        change = self.ledger.changes(version)
+        counters = drop_blacklisted(running, blocked).select(self.counters.columns)
+        first_batch, any_late, highest = (
+            change.select("batch", "after_ban")
+            .unionByName(counters.select("click_count"), allowMissingColumns=True)
+            .agg(F.min("batch"), F.bool_or("after_ban"), F.max("click_count"))
+            .first()
         )
-        return _unblocked(admitted, new_bans).union(taken_back.select(admitted.columns))
+        if any_late:
+            counters = counters.union(self.counters.combined_with(change.where("after_ban"), version))
+        if any_late or (highest or 0) > self.limit:
+            overtaken = _unblocked(self.ledger.read(before=version).where(F.col("batch") >= first_batch), blocked)
+            offences = counters.where(F.col("click_count") > self.limit)
+            self.bans.append(self._bans_for(offences, change.unionByName(overtaken)), version)
+            refused, taken_back = (_negated_after(rows, self.bans.changes(version)) for rows in (change, overtaken))
+            untouched = taken_back.select(*COUNTER_KEY).join(counters, list(COUNTER_KEY), "left_anti")
+            parts = counters, self.counters.read(before=version, matching=untouched), refused, taken_back
+            amounts = reduce(DataFrame.union, (part.select(self.counters.columns) for part in parts))
+            counters = self.counters.aggregate(amounts)
+            change = change.unionByName(refused).unionByName(taken_back)
+        run_together(self.spark, lambda: self.counters.upsert(counters, version), lambda: count(change))
+
+    def _note_listings(self, version: int) -> None:
+        if self.listed is not None:
+            known = self.listings.read().union(self.bans.read().select("user_id"))
+            newcomers = self.listed().select("user_id").join(known, "user_id", "left_anti")
+            if not newcomers.isEmpty():
+                self.listings.append(newcomers.distinct(), version)
+
+    @staticmethod
+    def _blacklist(listings: DataFrame, bans: DataFrame) -> DataFrame:
+        """A user is either listed or banned. Late clicks can only move a ban forward, so the earliest one holds."""
+        earliest = F.min("banned_batch").alias("banned_batch")
+        banned = bans.groupBy("user_id").agg(F.lit(False).alias("was_listed"), earliest)
+        return banned.union(listings.select("user_id", F.lit(True), F.lit(None)))
 
     def _bans_for(self, offences: DataFrame, open_clicks: DataFrame) -> DataFrame:
         """Count back from each offending total to the first batch that ended above the limit.
@@ -101,13 +141,57 @@ class BlacklistJob(StreamJob):
             .withColumn("count_after_batch", count_after_batch)
             .where(F.col("count_after_batch") > self.limit)
             .groupBy("user_id")
-            .agg(F.lit(False).alias("was_listed"), F.min("batch").alias("banned_batch"))
+            .agg(F.min("batch").alias("banned_batch"))
         )
 
 
-def _unblocked(clicks: DataFrame, bans: DataFrame) -> DataFrame:
+def _unblocked(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The clicks that count, saying whether they are only seen `after_ban` although they arrived before it."""
     free = F.col("was_listed").isNull() | (F.col("batch") <= F.col("banned_batch"))
-    return lookup_join(clicks, bans, "user_id", "left").where(free).select(clicks.columns)
+    judged = lookup_join(clicks, blocked, "user_id", "left").where(free)
+    return judged.withColumn("after_ban", F.col("was_listed").isNotNull()).drop("was_listed", "banned_batch")
+
+
+def _negated_after(entries: DataFrame, bans: DataFrame) -> DataFrame:
+    too_late = lookup_join(entries, bans, "user_id").where(F.col("batch") > F.col("banned_batch"))
+    return too_late.withColumn("click_count", -F.col("click_count")).drop("banned_batch")
+
+
+class SharedBlacklistJob(BlacklistJob):
+    """Filters by the set of users at `path`, which others write to as well, and adds its own bans to that set.
+
+    It also keeps how many clicks of each user were counted and how many were blocked.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, path: str, limit: int = CLICK_LIMIT):
+        self.shared = SetTable(spark, path, SCHEMAS["ad_blacklist"])
+        super().__init__(spark, folder, self.shared.read, limit)
+        self.tallies = VersionedTable(spark, f"{folder}/tallies", "user_id string, clicks bigint, counted bigint")
+
+    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
+        def tally(change: DataFrame) -> None:
+            amounts = parse_ad_clicks(rows).select("user_id", F.lit(1).alias("clicks"), F.lit(0).alias("counted"))
+            per_user = amounts.union(change.select("user_id", F.lit(0), "click_count")).groupBy("user_id").sum()
+            self.tallies.append(per_user.toDF(*self.tallies.columns), version)
+
+        self.screen(rows, running, version, tally)
+        if self.bans.has(version):
+            self.shared.add(self.bans.changes(version).select("user_id"))
+
+    def result(self) -> DataFrame:
+        """Each user who clicked or is in the set: who added them first, if anybody, and their clicks."""
+        by_job = self.bans.read().select("user_id", F.lit("job").alias("by"))
+        marks = by_job.union(self.shared.read().withColumn("by", F.lit("outside")))
+        return (
+            self.tallies.read()
+            .unionByName(marks, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(
+                F.min("by").alias("banned_by"),
+                total("counted").alias("counted_clicks"),
+                total(F.col("clicks") - F.col("counted")).alias("blocked_clicks"),
+            )
+        )
 
 
 class InclusiveBlacklistJob(StreamJob):

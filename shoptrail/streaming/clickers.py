@@ -2,54 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.counts import age_band
-from shoptrail.functions.times import MINUTE_MS, day_of
-from shoptrail.operators.clicks import parse_ad_clicks
-from shoptrail.operators.fraud import user_ad_daily_clicks
+from shoptrail.functions.times import DAY_MS, MINUTE_MS, day_of, whole_steps
+from shoptrail.operators.clicks import arrival_ms, parse_ad_clicks
+from shoptrail.operators.fraud import COUNTER_KEY, user_ad_daily_clicks
 from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.timelines import collapse_copies, gap_cells, split_on_gaps
 from shoptrail.reuse import cached
 from shoptrail.sinks.tables import KeyedTable, VersionedTable
 from shoptrail.streaming.bans import counter_table
-from shoptrail.streaming.job import StreamJob, store_updates
+from shoptrail.streaming.ingest import reject_table
+from shoptrail.streaming.job import RunningJob, StreamJob, store_updates
 
 RUN_GAP_MS = MINUTE_MS
 
+_GAPS_PER_SLICE = 10
+
 
 class DailyCountersJob(StreamJob):
     """Keeps clicks per day, user and ad. Spark holds the counts, and only those that change are written.
 
-    By default no day expires. With `forget_after`, such as `"3 days"`, a watermark on the clicks' own time frees
-    the state of older days, and clicks that come later than that are no longer counted.
+    No day expires, so a click counts however late it comes.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.forget_after = forget_after
         self.counters = counter_table(spark, f"{folder}/counters")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        clicks = parse_ad_clicks(stream)
-        if self.forget_after is None:
-            return user_ad_daily_clicks(clicks)
-        # A click dated far ahead would push the watermark past every open day.
-        plausible = F.col("clicked_at") <= F.col("arrived_at") + F.expr("INTERVAL 1 DAY")
-        return (
-            clicks.withColumn("clicked_at", F.timestamp_millis("ts"))
-            .where(plausible)
+        return user_ad_daily_clicks(parse_ad_clicks(stream))
+
+    def process(self, rows: DataFrame, version: int) -> None:
+        store_updates(self.counters, rows, version)
+
+    def result(self) -> DataFrame:
+        return self.counters.read()
+
+
+class ExpiringCountersJob(RunningJob):
+    """`DailyCountersJob` with bounded state: a watermark frees the days older than `forget_after`, such as `"3 days"`.
+
+    Two kinds of clicks go to `quarantine` instead of being counted: those whose day has been freed, and those dated
+    more than a day after their arrival, which would push the watermark past every open day.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str):
+        super().__init__(spark, folder)
+        self.forget_after = forget_after
+        self.counters = counter_table(spark, f"{folder}/counters")
+        self.quarantine = reject_table(spark, f"{folder}/quarantine")
+
+    def branches(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        clicks = parse_ad_clicks(stream).withColumn("ahead", F.col("ts") > arrival_ms() + DAY_MS)
+        return clicks, (
+            clicks.where(~F.col("ahead"))
+            .withColumn("clicked_at", F.timestamp_millis("ts"))
             .withWatermark("clicked_at", self.forget_after)
             .groupBy(F.window("clicked_at", "1 day"), "user_id", "ads_id")
             .agg(F.count("*").alias("click_count"))
             .withColumn("click_day", day_of(F.unix_millis("window.start")).cast("string"))
+            .drop("window")
         )
 
-    def process(self, rows: DataFrame, version: int) -> None:
-        store_updates(self.counters, rows, version)
+    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
+        self.counters.upsert(running, version)
+        status = F.when(F.col("ahead"), "dated_ahead").when(F.col("click_count").isNull(), "day_closed")
+        judged = lookup_join(rows, running, list(COUNTER_KEY), "left").withColumn("status", status)
+        self.quarantine.append(judged.where(F.col("status").isNotNull()), version)
 
     def result(self) -> DataFrame:
         return self.counters.read()
@@ -87,47 +111,56 @@ class ClickRunsJob(StreamJob):
     """Keeps each user's runs: clicks with no pause longer than `gap_ms` between them.
 
     A read reopens only the stored runs that its clicks lie between or next to, and cuts that stretch anew. A late
-    click can thus extend a run or join two.
+    click can thus extend a run or join two. Clicks and runs are filed under every slice of time that they touch, so
+    only the slices around the read's own clicks are scanned.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = RUN_GAP_MS):
         super().__init__(spark, folder)
         self.gap_ms = gap_ms
-        self.cells = VersionedTable(
-            spark,
-            f"{folder}/cells",
-            "user_id string, span bigint, ads_id string, first bigint, last bigint, row_count bigint",
-        )
+        cell = "span bigint, ads_id string, first bigint, last bigint, row_count bigint"
+        self.cells = VersionedTable(spark, f"{folder}/cells", f"slice bigint, user_id string, {cell}", by_period=True)
         self.runs = KeyedTable(
             spark,
             f"{folder}/runs",
-            "user_id string, start_ts bigint",
+            "slice bigint, user_id string, start_ts bigint",
             "end_ts bigint, click_count bigint, ad_count bigint",
+            by_period=True,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_ad_clicks(stream).select("user_id", "ts", "ads_id")
 
     def process(self, rows: DataFrame, version: int) -> None:
-        self.cells.append(gap_cells(rows, "user_id", "ts", "ads_id", self.gap_ms), version)
-        new_cells = self.cells.changes(version)
-        reach = new_cells.groupBy("user_id").agg(
-            (F.min("first") - self.gap_ms).alias("low"), (F.max("last") + self.gap_ms).alias("high")
-        )
-        reopened = (
-            self.runs.read(before=version, matching=reach.select("user_id"))
-            .join(reach, "user_id")
-            .where((F.col("end_ts") >= F.col("low")) & (F.col("start_ts") <= F.col("high")))
-        )
-        with cached(reopened):
-            stretch = reopened.groupBy("user_id").agg(F.min("start_ts").alias("low"), F.max("end_ts").alias("high"))
+        first, last, start, end = (F.col(name) for name in ("first", "last", "start_ts", "end_ts"))
+        cells = gap_cells(rows, "user_id", "ts", "ads_id", self.gap_ms)
+        self.cells.append(self._in_slices(cells, first, last), version)
+        new_cells, place = self.cells.changes(version), ["slice", "user_id"]
+        reach = self._stretches(new_cells, first - self.gap_ms, last + self.gap_ms)
+        nearby = self.runs.read(before=version, matching=reach.select(place)).join(reach, place)
+        touched = nearby.where((end >= F.col("low")) & (start <= F.col("high")))
+        with cached(touched.select("user_id", start, end).distinct()) as reopened:
+            stretch = self._stretches(reopened, start, end)
             old_cells = (
-                lookup_join(self.cells.read(before=version, matching=reach.select("user_id")), stretch, "user_id")
-                .where(F.col("first").between(F.col("low"), F.col("high")))
+                self.cells.read(before=version, matching=stretch.select(place))
+                .join(stretch, place)
+                .where(first.between(F.col("low"), F.col("high")))
                 .select(new_cells.columns)
             )
             runs = split_on_gaps(new_cells.union(old_cells), "user_id", "ads_id", self.gap_ms).drop("run_no")
-            self.runs.upsert(runs.toDF(*self.runs.columns), version, instead_of=reopened)
+            filed, outdated = (self._in_slices(r, start, end) for r in (runs.toDF(*self.runs.columns[1:]), reopened))
+            self.runs.upsert(filed, version, instead_of=outdated)
 
     def result(self) -> DataFrame:
-        return self.runs.read()
+        return self.runs.read().where(F.col("slice") == self._slice_of(F.col("start_ts"))).drop("slice")
+
+    def _slice_of(self, ts: Column) -> Column:
+        return whole_steps(ts, _GAPS_PER_SLICE * self.gap_ms)
+
+    def _in_slices(self, rows: DataFrame, low: Column, high: Column) -> DataFrame:
+        return rows.withColumn("slice", F.explode(F.sequence(self._slice_of(low), self._slice_of(high))))
+
+    def _stretches(self, rows: DataFrame, low: Column, high: Column) -> DataFrame:
+        """Per slice and user, the earliest `low` and the latest `high` of the rows that touch the slice."""
+        touching = self._in_slices(rows, low, high).groupBy("slice", "user_id")
+        return touching.agg(F.min(low).alias("low"), F.max(high).alias("high"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,11 @@ class ConversionJob(StreamJob):
         super().__init__(spark, folder)
         self.within_ms = within_ms
         span_key = "span bigint, user_id string"
-        self.orders = KeyedTable(spark, f"{folder}/orders", span_key, "first_order bigint, last_order bigint")
-        self.waiting = KeyedTable(spark, f"{folder}/waiting", f"{span_key}, ts bigint, ads_id string", "clicks bigint")
-        self.counts = KeyedTable(
-            spark, f"{folder}/counts", "click_day string, ads_id string", "click_count bigint, converted_count bigint"
+        table = partial(KeyedTable, spark, by_period=True)
+        self.orders = table(f"{folder}/orders", span_key, "first_order bigint, last_order bigint")
+        self.waiting = table(f"{folder}/waiting", f"{span_key}, ts bigint, ads_id string", "clicks bigint")
+        self.counts = table(
+            f"{folder}/counts", "click_day string, ads_id string", "click_count bigint, converted_count bigint"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -52,8 +55,10 @@ class ConversionJob(StreamJob):
             extremes = [F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order")]
             self.orders.merge(order_times, version, extremes)
 
-            woken = self.waiting.read(before=version, matching=_with_neighbour(self.orders.changes(version), -1))
             new_clicks = rows.where(~is_order).withColumns({"clicks": F.lit(1), "click_count": F.lit(1)})
+            # A new click wakes its span as an order does, so that copies of it that are waiting there are added to.
+            stirred = _with_neighbour(self.orders.changes(version), -1).union(new_clicks.select("span", "user_id"))
+            woken = self.waiting.read(before=version, matching=stirred)
             with cached(self._match_orders(new_clicks.unionByName(woken, allowMissingColumns=True))) as matched:
                 still_waiting = matched.withColumn("clicks", F.when(F.col("converted_count") == 0, F.col("clicks")))
                 dated = matched.withColumn("click_day", day_of(F.col("ts")).cast("string"))

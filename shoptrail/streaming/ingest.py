@@ -9,7 +9,7 @@ from shoptrail.concurrency import run_together
 from shoptrail.operators.clicks import CLICK_FIELDS, parse_ad_clicks, rejected_lines
 from shoptrail.sinks.tables import VersionedTable
 from shoptrail.sources.schemas import SCHEMAS
-from shoptrail.streaming.job import StreamJob, store_updates
+from shoptrail.streaming.job import RunningJob, StreamJob
 
 _TEXT_FIELDS = "area string, city string, user_id string, ads_id string"
 
@@ -28,7 +28,7 @@ class IngestJob(StreamJob):
         self.clicks = VersionedTable(
             spark,
             f"{folder}/clicks",
-            f"ts bigint, click_day string, {_TEXT_FIELDS}, log_shard bigint, log_offset bigint",
+            f"ts bigint, click_day string, {_TEXT_FIELDS}, log_shard bigint, log_offset bigint, arrived_at timestamp",
         )
 
     def process(self, rows: DataFrame, version: int) -> None:
@@ -41,33 +41,29 @@ class IngestJob(StreamJob):
     def result(self) -> DataFrame:
         """Every record with its `status`; the fields of a click are null unless that is `ok`."""
         rejects = self.rejects.read().select("log_shard", "log_offset", "status")
-        return rejects.unionByName(self.clicks.read().withColumn("status", F.lit("ok")), allowMissingColumns=True)
+        clicks = self.clicks.read().drop("arrived_at").withColumn("status", F.lit("ok"))
+        return rejects.unionByName(clicks, allowMissingColumns=True)
 
 
-class DeduplicationJob(StreamJob):
+class DeduplicationJob(RunningJob):
     """Appends each different click once, however long after the first time it is sent again.
 
     An aggregation stands in for `dropDuplicates` because it merges a flood of copies before the shuffle. A click is
-    new if the first and the last read that held it are the same.
+    new if all the copies ever counted are in the read in hand.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.clicks = VersionedTable(spark, f"{folder}/clicks", f"ts bigint, {_TEXT_FIELDS}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            parse_ad_clicks(stream)
-            .withColumn("read_at", F.current_timestamp())
-            .groupBy(*CLICK_FIELDS)
-            .agg((F.min("read_at") == F.max("read_at")).alias("is_new"))
-            .where("is_new")
-        )
+    def branches(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        clicks = parse_ad_clicks(stream).select(*CLICK_FIELDS)
+        return clicks, clicks.groupBy(*CLICK_FIELDS).count()
 
-    def process(self, rows: DataFrame, version: int) -> None:
-        store_updates(self.clicks, rows, version)
+    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
+        balance = running.union(rows.withColumn("count", F.lit(-1)))
+        earlier = balance.groupBy(*CLICK_FIELDS).agg(F.sum("count").alias("earlier_copies"))
+        self.clicks.append(earlier.where(F.col("earlier_copies") == 0), version)
 
     def result(self) -> DataFrame:
         return self.clicks.read()

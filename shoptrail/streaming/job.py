@@ -9,9 +9,11 @@ from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.folders import claim
+from shoptrail.folders import claim, list_names
+from shoptrail.reuse import stored_meanwhile
 from shoptrail.sinks.tables import VersionedTable
 
 LIVE_INTERVAL = "4 seconds"
@@ -58,7 +60,7 @@ class StreamJob(ABC):
         """Read `stream` at the interval `every`; with None, read what it holds now and then stop.
 
         The tables belong to one `checkpoint`, by default in the job's folder. Under another, whose reads would be
-        numbered from 0 again, the job refuses to run.
+        numbered from 0 again, the job refuses to run; so it does if the checkpoint is used with other tables.
         """
         writer = (
             self.prepare(stream)
@@ -75,13 +77,46 @@ class StreamJob(ABC):
         self.start(stream, checkpoint, every=None).awaitTermination()
         return self
 
+    def query_id(self) -> str:
+        """During a read, the id of the query. It is kept in the checkpoint, and so outlives restarts."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
     def _take_read(self, rows: DataFrame, version: int) -> None:
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not claim(self.spark, f"{self.folder}/query", query_id):
+        owner_folder = f"{self.folder}/query"
+        if version > 0 and not list_names(self.spark, owner_folder):
+            raise RuntimeError(f"the checkpoint is at read {version}, but {self.folder} lacks the earlier reads")
+        if not claim(self.spark, owner_folder, self.query_id()):
             raise RuntimeError(f"the tables in {self.folder} were written under another checkpoint")
         self.process(rows, version)
 
 
+class RunningJob(StreamJob):
+    """A job that sees, beside the rows of a read, the running aggregates of the keys that those rows touch.
+
+    The aggregates live in Spark's keyed state: they are combined before the shuffle and looked up key by key, so their
+    cost follows the read and not the history.
+    """
+
+    output_mode = "update"
+
+    @abstractmethod
+    def branches(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stream of rows, and the streaming aggregation."""
+
+    @abstractmethod
+    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
+        """Bring the tables up to date with one read of the two `branches`."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        rows, running = (branch.select(F.struct("*")) for branch in self.branches(stream))
+        return rows.toDF("row").unionByName(running.toDF("running"), allowMissingColumns=True)
+
+    def process(self, rows: DataFrame, version: int) -> None:
+        with stored_meanwhile(rows, self.spark, f"{self.folder}/reads/") as read:
+            branches = (read.where(F.col(name).isNotNull()).select(f"{name}.*") for name in read.columns)
+            self.update(*branches, version)
+
+
 def store_updates(table: VersionedTable, updates: DataFrame, version: int) -> None:
     """Append the output of a stateful stream. It is computed even if it is stored, or Spark's state would lag."""
     if table.has(version):

@@ -11,36 +11,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.concurrency import run_together
 from shoptrail.functions.text import composite_key
+from shoptrail.functions.times import SECOND_MS, epoch_seconds
 from shoptrail.operators.fraud import CLICK_LIMIT
 from shoptrail.sinks import stores
 from shoptrail.sinks.stores import Store, as_entries
 from shoptrail.sinks.tables import KeyedTable, RunTable
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.sources.streams import stream_files, stream_kafka
-from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.bans import ListedUsers
+from shoptrail.streaming.job import RunningJob, StreamJob
 from shoptrail.streaming.totals import AreaLeadersJob
 from shoptrail.streaming.trends import LastHourJob
 
 
-class RealtimeJob(StreamJob):
+class RealtimeJob(RunningJob):
     """Runs `AreaLeadersJob` and `LastHourJob` on one stream and publishes what each read changes to `store`.
 
-    The store only mirrors the job's tables; nothing is ever read from it.
+    The store only mirrors the job's tables; one that is new or has missed reads is given all entries.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, store: Store, listed: DataFrame | None = None, limit: int = CLICK_LIMIT
+        self,
+        spark: SparkSession,
+        folder: str,
+        store: Store,
+        listed: ListedUsers | None = None,
+        limit: int = CLICK_LIMIT,
     ):
         super().__init__(spark, folder)
         self.store = store
         self.places = AreaLeadersJob(spark, folder, listed, limit)
         self.last_hour = LastHourJob(spark, folder)
 
-    def process(self, rows: DataFrame, version: int) -> None:
+    def branches(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return self.places.branches(stream)
+
+    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
+        is_current = self.store.is_current(self.query_id(), version)
         run_together(
-            self.spark, lambda: self.places.process(rows, version), lambda: self.last_hour.process(rows, version)
+            self.spark,
+            lambda: self.places.update(rows, running, version),
+            lambda: self.last_hour.process(rows, version),
         )
-        self.store.kv_upsert(self.result() if version == 0 else self._changed_entries(version), version)
+        self.store.kv_upsert(self._changed_entries(version) if is_current else self.result(), version)
 
     def result(self) -> DataFrame:
         """All entries that the store should hold, for instance to fill a new one."""
@@ -50,7 +63,7 @@ class RealtimeJob(StreamJob):
             totals=_per_field(self.places.totals.read(), stores.TOTAL_FIELD),
             leaders=self.places.leaders.read(),
             trends=self.last_hour.trends.read(),
-            bans=guard.bans.read(),
+            bans=guard.result(),
         )
 
     def _changed_entries(self, version: int) -> DataFrame:
@@ -60,7 +73,7 @@ class RealtimeJob(StreamJob):
             totals=_changed_fields(self.places.totals, stores.TOTAL_FIELD, version),
             leaders=self.places.leaders.changes(version),
             trends=trends.read().join(trends.read(before=version).select("ads_id"), "ads_id", "full"),
-            bans=guard.bans.changes(version),
+            bans=guard.newly_blocked(version),
         )
 
 
@@ -105,18 +118,27 @@ def _changed_fields(table: KeyedTable, parts: Sequence[str], version: int) -> Da
 
 
 def follow_topic(
-    job: StreamJob, topic: str, group: str, kafka_servers: str | None = None, checkpoint: str | None = None
+    job: StreamJob,
+    topic: str,
+    group: str,
+    kafka_servers: str | None = None,
+    checkpoint: str | None = None,
+    joined_at: str | None = None,
 ) -> StreamingQuery:
     """Start `job` on the live topic: from its latest offsets the first time, and from where it stopped afterwards.
 
-    Without `kafka_servers`, `topic` is a folder that receives files of `ads_log` records. Its latest offsets, one
-    row per shard, are then recorded for `group` in the job's folder.
+    With `joined_at`, a UTC time, the first start is from the offsets that were the latest then. Without
+    `kafka_servers`, `topic` is a folder that receives files of `ads_log` records. The starting offsets, one row per
+    shard, are then recorded for `group` in the job's folder.
     """
     spark = job.spark
     if kafka_servers is not None:
-        return job.start(stream_kafka(spark, kafka_servers, topic, group), checkpoint)
+        since = {"startingTimestamp": str(epoch_seconds(joined_at) * SECOND_MS)} if joined_at else {}
+        return job.start(stream_kafka(spark, kafka_servers, topic, group, **since), checkpoint)
     starts = RunTable(spark, f"{job.folder}/starting_offsets", "log_shard bigint, latest_offset bigint")
     backlog = spark.read.schema(SCHEMAS["ads_log"]).parquet(topic)
+    if joined_at:
+        backlog = backlog.where(F.col("arrived_at") < F.timestamp_seconds(F.lit(epoch_seconds(joined_at))))
     starts.append(backlog.groupBy("log_shard").agg(F.max("log_offset").alias("latest_offset")), group)
     records = stream_files(spark, topic, "ads_log").join(starts.read(group), "log_shard", "left")
     is_new = F.col("latest_offset").isNull() | (F.col("log_offset") > F.col("latest_offset"))

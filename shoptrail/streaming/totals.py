@@ -9,29 +9,33 @@ from shoptrail.operators.ads import area_ad_totals, top_ads_json, top_area_ads
 from shoptrail.operators.clicks import rejected_lines
 from shoptrail.operators.fraud import CLICK_LIMIT
 from shoptrail.sinks.tables import KeyedTable
-from shoptrail.streaming.bans import BlacklistJob
+from shoptrail.streaming.bans import BlacklistJob, ListedUsers
 from shoptrail.streaming.ingest import reject_table
-from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.job import RunningJob
 
 
-class CityTotalsJob(StreamJob):
-    """Keeps clicks per day, area, city and ad behind a `BlacklistJob`, and quarantines lines that are no clicks."""
+class CityTotalsJob(RunningJob):
+    """Keeps clicks per day, area, city and ad behind a `BlacklistJob`, and quarantines lines that are no clicks.
 
-    def __init__(self, spark: SparkSession, folder: str, listed: DataFrame | None = None, limit: int = CLICK_LIMIT):
+    A read looks up the totals of the days that it touches: at most one row per city and ad, whatever the traffic.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, listed: ListedUsers | None = None, limit: int = CLICK_LIMIT):
         super().__init__(spark, folder)
         self.guard = BlacklistJob(spark, folder, listed, limit)
         self.rejects = reject_table(spark, f"{folder}/rejects")
-        self.totals = KeyedTable(
-            spark, f"{folder}/totals", "click_day string, area string, city string, ads_id string", "click_count bigint"
-        )
+        key = "click_day string, area string, city string, ads_id string"
+        self.totals = KeyedTable(spark, f"{folder}/totals", key, "click_count bigint", by_period=True)
+
+    def branches(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return self.guard.branches(stream)
 
-    def process(self, rows: DataFrame, version: int) -> None:
-        change, _ = run_together(
+    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
+        run_together(
             self.spark,
-            lambda: self.guard.screen(rows, version),
+            lambda: self.guard.screen(rows, running, version, lambda change: self._count(change, version)),
             lambda: self.rejects.append(rejected_lines(rows), version),
         )
-        run_together(self.spark, lambda: self.guard.counters.add(change, version), lambda: self._count(change, version))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -47,7 +51,7 @@ class AreaLeadersJob(CityTotalsJob):
     totals. The others are left alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, listed: DataFrame | None = None, limit: int = CLICK_LIMIT):
+    def __init__(self, spark: SparkSession, folder: str, listed: ListedUsers | None = None, limit: int = CLICK_LIMIT):
         super().__init__(spark, folder, listed, limit)
         self.leaders = KeyedTable(spark, f"{folder}/leaders", "click_day string, area string", "top_ads string")
 

@@ -58,7 +58,8 @@ class MinuteCountsJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, timely_ms: int = TIMELY_MS):
         super().__init__(spark, folder)
         self.timely_ms = timely_ms
-        self.minutes = KeyedTable(spark, f"{folder}/minutes", "minute bigint, ads_id string", "click_count bigint")
+        key = "minute bigint, ads_id string"
+        self.minutes = KeyedTable(spark, f"{folder}/minutes", key, "click_count bigint", by_period=True)
         self.untimely = VersionedTable(spark, f"{folder}/untimely", SCHEMAS["ads_log"])
 
     def process(self, rows: DataFrame, version: int) -> None:

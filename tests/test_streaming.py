@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from functools import partial
+from zlib import crc32
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptrail.functions.times import DAY_MS, HOUR_MS, epoch_seconds
+from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_seconds
 from shoptrail.plans import action_streams, ad_streams
+from shoptrail.plans.common import read_clicks
+from shoptrail.sinks.deliveries import blacklist_add
 from shoptrail.sinks.stores import TableStore
+from shoptrail.sinks.topics import publish_clicks
 from shoptrail.sources.streams import kafka_options, kafka_records, stream_table
 from shoptrail.sources.tables import read_table, table_path
 from shoptrail.streaming.actions import CategoryBoardJob, PageConversionJob, SessionStatsJob
 from shoptrail.streaming.bans import InclusiveBlacklistJob
-from shoptrail.streaming.clickers import AudienceJob, ClickRunsJob, DailyCountersJob
+from shoptrail.streaming.clickers import AudienceJob, ClickRunsJob, DailyCountersJob, ExpiringCountersJob
 from shoptrail.streaming.conversion import ConversionJob, clicks_and_orders
 from shoptrail.streaming.ingest import DeduplicationJob, IngestJob
 from shoptrail.streaming.realtime import RealtimeJob, follow_topic
@@ -22,7 +26,7 @@ from shoptrail.streaming.recovery import crash_after_next_read
 from shoptrail.streaming.trends import MinuteCountsJob
 from tests.awkward_shop import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.rows import deliver, frame, record
+from tests.rows import action, deliver, frame, record
 from tests.running import STRAINED, checked_side_by_side, session_settings
 
 TEN_O_CLOCK = epoch_seconds("2024-03-01 10:00:00") * 1_000
@@ -44,9 +48,15 @@ ON_ACTIONS = {
 }
 
 
-def run_in_three_reads(new_job, open_stream, inbox):
-    """Deliver the awkward logs in three unordered parts, crashing once in the second and restarting for each."""
+def run_in_three_reads(new_job, open_stream, inbox, copies_apart):
+    """Deliver the awkward logs in three unordered parts, crashing once in the second and restarting for each.
+
+    With `copies_apart`, the rows are first shuffled so that equal ones are dealt to different parts.
+    """
     tables = awkward_tables()
+    if copies_apart:
+        tables["ads_log"] = sorted(tables["ads_log"], key=lambda row: crc32(repr(row[-1]).encode()))
+        tables["user_visit_action"] = sorted(tables["user_visit_action"], key=lambda row: crc32(repr(row).encode()))
     for part in range(3):
         for name in ("ads_log", "user_visit_action"):
             deliver(inbox, name, tables[name][part::3])
@@ -57,9 +67,9 @@ def run_in_three_reads(new_job, open_stream, inbox):
     return job
 
 
-@pytest.fixture(scope="module", params=[{}, STRAINED], ids=["small-state", "large-state"])
+@pytest.fixture(scope="module", params=["small-state", "large-state", "copies-apart"])
 def in_three_reads(request, spark, tmp_path_factory, awkward_shop):
-    root = tmp_path_factory.mktemp("streams")
+    root, copies_apart = tmp_path_factory.mktemp("streams"), request.param == "copies-apart"
 
     def open_stream(name):
         clicks, actions = (stream_table(spark, f"{root}/{name}", table) for table in ("ads_log", "user_visit_action"))
@@ -67,12 +77,12 @@ def in_three_reads(request, spark, tmp_path_factory, awkward_shop):
 
     def run(name, job_type, *arguments):
         new_job = partial(job_type, spark, f"{root}/{name}/job", *arguments)
-        return run_in_three_reads(new_job, partial(open_stream, name), root / name)
+        return run_in_three_reads(new_job, partial(open_stream, name), root / name, copies_apart)
 
     def check(name):
         if name == "whole-job":
             store = TableStore(spark, f"{root}/store")
-            job = run(name, RealtimeJob, store, read_table(spark, awkward_shop, "ad_blacklist"))
+            job = run(name, RealtimeJob, store, partial(read_table, spark, awkward_shop, "ad_blacklist"))
             assert_matches_sql(store.read(), awkward_shop, ad_streams.AD_REALTIME_JOB_SQL)
             assert_matches_sql(job.result(), awkward_shop, ad_streams.AD_REALTIME_JOB_SQL)
             assert_matches_sql(job.places.guard.result(), awkward_shop, ad_streams.AD_BLACKLIST_STREAM_SQL)
@@ -81,7 +91,7 @@ def in_three_reads(request, spark, tmp_path_factory, awkward_shop):
             users = [read_table(spark, awkward_shop, "user_info")] if name == "audience" else []
             assert_matches_sql(run(name, job_type, *users).result(), awkward_shop, statement)
 
-    with session_settings(spark, request.param):
+    with session_settings(spark, STRAINED if request.param == "large-state" else {}):
         return checked_side_by_side(request, check)
 
 
@@ -148,12 +158,70 @@ def test_late_click_joins_two_runs(spark, tmp_path):
     )
 
 
-def test_watermark_closes_old_days_when_asked(spark, tmp_path):
-    job = DailyCountersJob(spark, f"{tmp_path}/job", forget_after="1 day")
+def test_watermark_closes_old_days_and_quarantines_what_it_cannot_count(spark, tmp_path):
+    job = ExpiringCountersJob(spark, f"{tmp_path}/job", forget_after="1 day")
+    deliver(tmp_path, "ads_log", [record(9, TEN_O_CLOCK, f"{TEN_O_CLOCK + 99 * DAY_MS} a b u 1")])
     for _ in range(2):
         send(tmp_path, (0, "a b u 1"), (5 * DAY_MS, "a b u 1"))
         job.catch_up(stream_table(spark, str(tmp_path), "ads_log"))
     assert_rows(job.result(), [("2024-03-01", "u", "1", 1), ("2024-03-06", "u", "1", 2)])
+    assert_rows(job.quarantine.read().select("log_offset", "status"), [(9, "dated_ahead"), (0, "day_closed")])
+
+
+def test_resent_click_that_waits_converts_with_its_copy(spark, tmp_path):
+    def after(clicks, orders):
+        send(tmp_path, *clicks)
+        deliver(tmp_path, "user_visit_action", [action("s", time, user_id=7, order_product_ids="1") for time in orders])
+        return ad_streams.ad_conversion_stream(spark, str(tmp_path), f"{tmp_path}/job")
+
+    after([(0, "a b 7 1"), (0, "a b 07 1"), (-1, "a b 7 2")], [])
+    after([(0, "a b 7 1"), (30 * MINUTE_MS, "a b 7 3"), (30 * MINUTE_MS + 1, "a b 7 3")], [])
+    counts = [("1", 3, 2), ("2", 1, 0), ("3", 2, 1)]
+    assert_rows(after([], ["2024-03-01 10:30:00"] * 2), [("2024-03-01", *row) for row in counts])
+
+
+def test_whole_job_resumes_from_its_three_locations_and_refuses_a_mix(spark, tmp_path):
+    def run(store="store", checkpoint="checkpoint", **more):
+        places = {"source": "ads_log.parquet", "store": store, "checkpoint": checkpoint, **more}
+        entries = ad_streams.ad_realtime_job(spark, str(tmp_path), **{k: f"{tmp_path}/{v}" for k, v in places.items()})
+        return {field: value for _, field, value in entries.collect()}
+
+    deliver(tmp_path, "ad_blacklist", [])
+    send(tmp_path, *[(0, "North Alpha u 1")] * 101)
+    run()
+    expected = {"u": "", "u:1:2024-03-01": "101", "2024-03-01:North:Alpha:1": "101", "North": '{"1":101}'}
+    for store in ("store", "new-store"):
+        send(tmp_path, (9_000, "North Alpha u 1"))
+        assert expected.items() < run(store).items()
+    send(tmp_path, (9_000, "North Alpha v 1"))
+    with pytest.raises(StreamingQueryException, match="filled under another checkpoint"):
+        run(checkpoint="fresh")
+    with pytest.raises(StreamingQueryException, match="lacks the earlier reads"):
+        run(output="elsewhere")
+
+
+def test_users_listed_between_reads_are_blocked_from_the_next(spark, tmp_path):
+    def after(listed, *clicks):
+        blacklist_add(frame(spark, "ad_blacklist", listed), table_path(str(tmp_path), "ad_blacklist"))
+        send(tmp_path, *clicks)
+        entries = ad_streams.ad_realtime_job(spark, str(tmp_path), f"{tmp_path}/job")
+        return dict(entries.where("store_key IN ('blacklist', 'user:ads:dayclick')").drop("store_key").collect())
+
+    assert after([("x",)], (0, "a b u 1"), (0, "a b x 1")) == {"x": "", "u:1:2024-03-01": "1"}
+    served = after([("u",)], (4_000, "a b u 1"), (4_000, "a b v 1"))
+    assert served == {"x": "", "u": "", "u:1:2024-03-01": "1", "v:1:2024-03-01": "1"}
+
+
+def test_published_topic_feeds_a_group_that_joined_after_the_backlog(spark, tmp_path, awkward_shop):
+    def tail():
+        return ad_streams.ad_live_topic_tail(spark, awkward_shop, topic, store=store, output=f"{tmp_path}/job")
+
+    topic, store, clicks = f"{tmp_path}/topic", f"{tmp_path}/store", read_clicks(spark, awkward_shop)
+    publish_clicks(clicks.limit(50), topic)
+    assert tail().where("store_key <> 'blacklist'").isEmpty()
+    publish_clicks(clicks, topic)
+    tail()
+    assert_matches_sql(TableStore(spark, store).read(), awkward_shop, ad_streams.AD_REALTIME_JOB_SQL)
 
 
 def test_many_small_reads_are_compacted_without_loss(spark, tmp_path):
