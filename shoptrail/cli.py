@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import plans
 from shoptrail.conditions import ConditionsError, parse_conditions
+from shoptrail.operators.clicks import parse_ad_clicks
 from shoptrail.report import OfflineReport
 from shoptrail.session import build_session
 from shoptrail.sinks.jdbc import Database
-from shoptrail.sinks.stores import RedisStore, TableStore
+from shoptrail.sinks.stores import open_store
+from shoptrail.sinks.topics import publish_clicks
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.sources.streams import read_click_stream
-from shoptrail.sources.tables import read_table, scan_table
+from shoptrail.sources.tables import read_table
 from shoptrail.streaming.realtime import RealtimeJob, follow_topic
 
 _SHOWN_ROWS = 30
@@ -77,6 +79,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--task-id", help="new by default; give the id of a stopped run to finish it")
     report.add_argument("--jdbc-url", help="also copy the results to this relational database")
 
+    publish = commands.add_parser("publish", help="append the logged ad clicks to a topic, for a replay")
+    publish.set_defaults(handler=_publish)
+    publish.add_argument("--data-dir", required=True, help="the folder of ads_log")
+    publish.add_argument("--topic", required=True, help="a Kafka topic, or a folder")
+    publish.add_argument("--kafka-servers", help="the brokers, if it is a Kafka topic")
+
     realtime = commands.add_parser("realtime", help="run the ad-click streaming job")
     realtime.set_defaults(handler=_realtime)
     realtime.add_argument("--source", required=True, help="a Kafka topic, or a folder that receives ads_log files")
@@ -84,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     realtime.add_argument("--store", required=True, help="the serving store: a redis:// URL or a folder")
     realtime.add_argument("--state", required=True, help="the folder of the job's own tables")
     realtime.add_argument("--checkpoint", help="the stream's checkpoint, by default in the state folder")
-    realtime.add_argument("--blacklist", help="a Parquet table of the users who are blocked from the start")
+    realtime.add_argument("--blacklist", help="a Parquet table of blocked users, read anew for every batch")
     mode = realtime.add_mutually_exclusive_group()
     mode.add_argument("--once", action="store_true", help="stop after catching up with the source")
     mode.add_argument("--group", help="join as this consumer group, at the source's latest offsets")
@@ -113,20 +121,27 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    read, place = (scan_table, arguments.database) if arguments.database else (read_table, arguments.data_dir)
-    actions, users = read(spark, place, "user_visit_action"), read(spark, place, "user_info")
     report = OfflineReport(spark, arguments.output)
-    task_id = report.run(actions, users, arguments.conditions, arguments.task_id)
+    if arguments.database:
+        task_id = report.run_on_database(arguments.database, arguments.conditions, arguments.task_id)
+    else:
+        actions, users = (read_table(spark, arguments.data_dir, name) for name in ("user_visit_action", "user_info"))
+        task_id = report.run(actions, users, arguments.conditions, arguments.task_id)
     if arguments.jdbc_url:
         report.export(task_id, _database(arguments.jdbc_url))
     report.control_totals(task_id).show(truncate=False)
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    clicks = parse_ad_clicks(read_table(spark, arguments.data_dir, "ads_log"))
+    publish_clicks(clicks, arguments.topic, arguments.kafka_servers)
+
+
 def _realtime(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    is_redis = arguments.store.startswith(("redis://", "rediss://"))
-    store = RedisStore.from_url(arguments.store) if is_redis else TableStore(spark, arguments.store)
-    listed = spark.read.schema(SCHEMAS["ad_blacklist"]).parquet(arguments.blacklist) if arguments.blacklist else None
-    job = RealtimeJob(spark, arguments.state, store, listed)
+    def listed() -> DataFrame:
+        return spark.read.schema(SCHEMAS["ad_blacklist"]).parquet(arguments.blacklist)
+
+    job = RealtimeJob(spark, arguments.state, open_store(spark, arguments.store), arguments.blacklist and listed)
     source, servers, checkpoint = arguments.source, arguments.kafka_servers, arguments.checkpoint
     if arguments.once:
         job.catch_up(read_click_stream(spark, source, servers), checkpoint)

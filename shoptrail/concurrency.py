@@ -4,11 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import cache
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """`step`, run by the first thread that asks for its result while the others wait for it."""
+    remembered, lock = cache(step), Lock()
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run all `steps` and return their results in order. The first failure is raised once every step has ended."""

@@ -33,7 +33,7 @@ def hot_fingerprints(rows: DataFrame, *keys: str) -> list[int]:
     By that definition there are at most four hot keys per shuffle task, which bounds what is fetched whatever the
     size of the data. Shares are estimated in one pass over the key columns, which a tiny input is spared.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    min_rows = _min_hot_rows(rows)
     if estimated_bytes(rows.select(*keys)) < min_rows:
         return []
     most = _HOT_KEYS_PER_TASK * shuffle_width(rows)
@@ -56,6 +56,20 @@ def hot_keys(rows: DataFrame, *keys: str) -> Column | None:
     return F.xxhash64(*keys).isin(hot) if hot else None
 
 
+def hot_among_counted(counted: DataFrame, key: str, size: str) -> Column | None:
+    """`hot_keys` without a pass over the rows, given a stored table with the `size` of each `key`."""
+    large = counted.where(F.col(size) >= _min_hot_rows(counted))
+    if large.isEmpty():
+        return None
+    hot_size = counted.agg(F.sum(size)).scalar() / (_HOT_KEYS_PER_TASK * shuffle_width(counted))
+    hot = [row[0] for row in large.where(F.col(size) > hot_size).select(F.xxhash64(key)).collect()]
+    return F.xxhash64(key).isin(hot) if hot else None
+
+
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", skewed_like: DataFrame | None = None
 ) -> DataFrame:

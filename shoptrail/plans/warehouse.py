@@ -10,23 +10,33 @@ from pyspark.sql import functions as F
 
 from shoptrail.folders import scratch_folder
 from shoptrail.operators import actions, audits
-from shoptrail.plans.common import KIND_SQL, SECOND_DELIVERY_FROM, timed_sql
+from shoptrail.plans.common import DEFAULT_CONDITIONS, DEFAULT_TASK_ID, KIND_SQL, SECOND_DELIVERY_FROM, timed_sql
+from shoptrail.plans.report import OFFLINE_REPORT_SQL
+from shoptrail.report import OfflineReport
 from shoptrail.reuse import write_and_read
-from shoptrail.sinks.catalog import WAREHOUSE_TABLES, create_database, load_warehouse
+from shoptrail.sinks.catalog import WAREHOUSE_TABLES, create_database, load_warehouse, open_database
 from shoptrail.sinks.deliveries import ActionArchive, SessionTable
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.sources.tables import read_actions, read_table, scan_table
 
 
+def _scratch_database(spark: SparkSession) -> str:
+    database = f"shoptrail_{uuid.uuid4().hex}"
+    create_database(spark, database, scratch_folder(spark, "warehouse"))
+    return database
+
+
+def _input_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}
+
+
 def warehouse_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Replace the catalog tables of the log and its dimensions, and profile every stored column.
 
     Without `database`, a new one is made in scratch space.
     """
-    if database is None:
-        database = f"shoptrail_{uuid.uuid4().hex}"
-        create_database(spark, database, scratch_folder(spark, "warehouse"))
-    load_warehouse(spark, data_dir, database)
+    database = database or _scratch_database(spark)
+    load_warehouse(spark, _input_tables(spark, data_dir), database)
     profiles = [
         audits.column_profile(scan_table(spark, database, name)).select(F.lit(name).alias("table_name"), "*")
         for name in WAREHOUSE_TABLES
@@ -42,6 +52,35 @@ WAREHOUSE_LOAD_SQL = "\nUNION ALL ".join(
 )
 
 
+def warehouse_to_report(
+    spark: SparkSession, data_dir: str, database: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Load part of the log, reload all of it, then report from the catalog alone, each in a session of its own.
+
+    Gives the rows of the four loaded tables and the control totals of the five result tables.
+    """
+    database, folder = database or _scratch_database(spark), output or scratch_folder(spark, "report")
+    early, late, reporting = (spark.newSession() for _ in range(3))
+    first_part = {"user_visit_action": read_actions(early, data_dir).where(F.col("action_date") < SECOND_DELIVERY_FROM)}
+    load_warehouse(early, _input_tables(early, data_dir) | first_part, database)
+    load_warehouse(late, _input_tables(late, data_dir), database)
+    task_id = OfflineReport(reporting, folder).run_on_database(database, DEFAULT_CONDITIONS, DEFAULT_TASK_ID)
+
+    open_database(spark, database)
+    tables = {name: scan_table(spark, database, name) for name in WAREHOUSE_TABLES}
+    loaded = [rows.agg(F.lit(name), F.count("*"), F.lit(None)) for name, rows in tables.items()]
+    results = OfflineReport(spark, folder).control_totals(task_id).drop("task_id")
+    return reduce(DataFrame.union, loaded, results.withColumnRenamed("result_table", "table_name"))
+
+
+WAREHOUSE_TO_REPORT_SQL = "\nUNION ALL ".join(
+    [
+        f"SELECT result_table AS table_name, row_count, total FROM {OFFLINE_REPORT_SQL}",
+        *(f"SELECT '{table}', count(*), NULL FROM {table}" for table in WAREHOUSE_TABLES),
+    ]
+)
+
+
 def action_validation(spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None) -> DataFrame:
     """Split the log into usable actions and quarantined ones, and count each verdict per day.
 

@@ -1,32 +1,75 @@
-"""Loading the action log and its dimensions into the catalog."""
+"""Loading the action log and its dimensions into the catalog, so that later programs find them by name.
+
+Every load of a table is written to a new, numbered folder under the database's location, and the table is pointed at
+it once it is complete. Those folders are the lasting record: a program whose catalog started empty, as Spark's
+built-in one does, gets the tables back from them with `open_database`. Earlier loads are left where they are.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoptrail.concurrency import run_together
-from shoptrail.sources.tables import read_table
+from shoptrail.folders import list_names
+from shoptrail.sinks.tables import is_finished, write_with_marker
+from shoptrail.sources.schemas import SCHEMAS
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create `database` unless it exists, at `location` or where the catalog chooses."""
+    """Create `database` unless it exists, at `location` or else under `spark.sql.warehouse.dir`."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)" + (" LOCATION :location" if location else "")
     spark.sql(statement, {"database": database, "location": location})
 
 
-def overwrite_table(rows: DataFrame, table: str, partition_by: str | None = None) -> None:
-    """Make `rows` the catalog table `table`, replacing any earlier one. A partition column moves to the end."""
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partition_by)
+def open_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Make `database` and the last complete load of each warehouse table known to a catalog that lacks them."""
+    create_database(spark, database, location)
+    for name in WAREHOUSE_TABLES:
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+        elif complete := [folder for folder in _loads(spark, table).values() if is_finished(spark, folder)]:
+            spark.catalog.createTable(table, complete[-1], "parquet", StructType.fromDDL(SCHEMAS[name]))
+
+
+def overwrite_table(rows: DataFrame, table: str, cluster_by: str | None = None) -> None:
+    """Make `rows` the table `DATABASE.NAME`, replacing any earlier one. A failed write leaves that one in place.
+
+    Files that are clustered by a column let filters on it skip the others, and unlike partitions keep it in its place.
+    """
+    spark = rows.sparkSession
+    folder = f"{_table_folder(spark, table)}/load-{max(_loads(spark, table), default=0) + 1}"
+    arranged = rows.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by) if cluster_by else rows
+    write_with_marker(arranged, folder)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+    spark.catalog.createTable(table, folder, "parquet", rows.schema)
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, database: str) -> None:
-    """Replace the four warehouse tables of `database` with those in `data_dir`, unchanged."""
+def load_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], database: str) -> None:
+    """Replace the named `tables` of `database`, unchanged. The action log is clustered by date."""
     create_database(spark, database)
     loads = [
-        partial(overwrite_table, read_table(spark, data_dir, name), f"{database}.{name}") for name in WAREHOUSE_TABLES
+        partial(overwrite_table, rows, f"{database}.{name}", "action_date" if "action_date" in rows.columns else None)
+        for name, rows in tables.items()
     ]
     run_together(spark, *loads)
+
+
+def _table_folder(spark: SparkSession, table: str) -> str:
+    database, _, name = table.rpartition(".")
+    return f"{unquote(spark.catalog.getDatabase(database).locationUri)}/{name}.loads"
+
+
+def _loads(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folders of all loads that were begun, by rising number."""
+    folder = _table_folder(spark, table)
+    found = filter(None, (re.fullmatch(r"load-(\d+)", name) for name in list_names(spark, folder)))
+    return dict(sorted((int(name[1]), f"{folder}/{name[0]}") for name in found))

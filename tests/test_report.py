@@ -183,3 +183,14 @@ def test_conditions_are_read(text, expected):
 def test_conditions_are_refused(text):
     with pytest.raises(ConditionsError):
         parse_conditions(text)
+
+
+def test_audience_is_selected_once_in_two_passes_over_the_log(strained, tmp_path):
+    def counting(name, rows):
+        seen = strained.sparkContext.accumulator(0)
+        table = frame(strained, name, rows)
+        return table.mapInArrow(lambda batches: (seen.add(len(b)) or b for b in batches), table.schema), seen
+
+    (actions, actions_read), (users, users_read) = counting("user_visit_action", ACTIONS), counting("user_info", USERS)
+    OfflineReport(strained, str(tmp_path)).run(actions, users, CONDITIONS)
+    assert (actions_read.value, users_read.value) == (2 * len(ACTIONS), len(USERS))

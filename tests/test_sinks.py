@@ -3,22 +3,30 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
 import uuid
 from contextlib import nullcontext
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from shoptrail.plans.common import DEFAULT_CONDITIONS
+from shoptrail.plans.report import OFFLINE_REPORT_SQL
 from shoptrail.plans.warehouse import action_validation, warehouse_load
+from shoptrail.report import OfflineReport
 from shoptrail.sinks import jdbc
 from shoptrail.sinks.catalog import WAREHOUSE_TABLES, create_database, overwrite_table
 from shoptrail.sinks.deliveries import ActionArchive, SessionTable, blacklist_add
 from shoptrail.sinks.stores import RedisStore
 from shoptrail.sources.tables import read_actions, read_table
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.rows import action, frame
 
+ROOT = Path(__file__).resolve().parents[1]
+
 
 def test_warehouse_load_replaces_whatever_stood_there(spark, tmp_path, awkward_shop):
     create_database(spark, "replaced", str(tmp_path))
@@ -31,6 +39,22 @@ def test_warehouse_load_replaces_whatever_stood_there(spark, tmp_path, awkward_s
         assert_rows(stored, source.collect())
 
 
+def test_loads_and_the_report_work_as_separate_programs(spark, tmp_path, small_shop, awkward_shop):
+    def program(*arguments):
+        settings = [f"spark.sql.warehouse.dir={tmp_path}/warehouse", "spark.sql.shuffle.partitions=2"]
+        options = ["--master=local[2]", *(f"--conf={setting}" for setting in settings)]
+        subprocess.run([sys.executable, "-m", "shoptrail", *options, *arguments], cwd=ROOT, check=True, timeout=300)
+
+    create_database(spark, "lasting", f"{tmp_path}/warehouse/lasting.db")
+    warehouse_load(spark, awkward_shop, "lasting")
+    program("run", "warehouse_load", small_shop, "database=lasting")
+    # A load that stopped halfway is passed over.
+    (tmp_path / "warehouse/lasting.db/user_info.loads/load-3").mkdir()
+    task = ["--task-id=task-0", f"--conditions={DEFAULT_CONDITIONS}"]
+    program("report", "--database=lasting", f"--output={tmp_path}", *task)
+    assert_matches_sql(OfflineReport(spark, str(tmp_path)).control_totals("task-0"), small_shop, OFFLINE_REPORT_SQL)
+
+
 def test_validation_stores_every_row_unchanged_under_its_verdict(spark, tmp_path, awkward_shop):
     action_validation(spark, awkward_shop, output=str(tmp_path))
     verdicts = {path.name.removeprefix("verdict=") for path in (tmp_path / "checked_actions").glob("verdict=*")}
