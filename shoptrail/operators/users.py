@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.counts import total
 from shoptrail.functions.text import exact_long
-from shoptrail.functions.times import SECOND_MS, day_of, time_label
-from shoptrail.operators.actions import timed_actions
+from shoptrail.functions.times import SECOND_MS, day_of, parse_action_time, time_label
+from shoptrail.operators.actions import ACTION_KINDS, classify_action, timed_actions
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.timelines import gap_cells, split_on_gaps
@@ -68,3 +71,53 @@ def linked_accounts(actions: DataFrame, blacklist: DataFrame) -> DataFrame:
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size"), F.count("listed").alias("listed_count")
     )
     return lookup_join(members, groups, "component").select("user_id", "group_id", "group_size", "listed_count")
+
+
+def user_activity(actions: DataFrame, users: DataFrame, clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """One row per user with a profile or an action: when and how much they browse, buy and click ads.
+
+    Each action is counted three ways in one pass: under its day, its session and its kind or clicked category. Those
+    counts are combined before the shuffle, so a crawler is spread out. All sources then meet in one aggregation.
+    """
+    second, kind = F.col("second"), F.col("kind")
+    day, category = day_of(second * SECOND_MS), F.when(kind == "click", F.col("click_category_id"))
+    facet = F.col("facet")
+    facets = (
+        classify_action(actions.where(F.col("user_id").isNotNull()))
+        .withColumn("second", parse_action_time(F.col("action_time")))
+        .withColumn("facet", F.explode(F.lit(["day", "session", "kind"])))
+        .groupBy(
+            "user_id",
+            F.when(facet == "day", day).alias("day"),
+            F.when(facet == "session", F.col("session_id")).alias("session_id"),
+            F.when(facet == "kind", kind).alias("kind"),
+            F.when(facet == "kind", category).alias("category"),
+        )
+        .agg(F.min(second).alias("first"), F.max(second).alias("last"), F.count("*").alias("actions"))
+    )
+    numeric_id = exact_long(F.col("user_id")).alias("user_id")
+    sources = [
+        facets,
+        users.select("user_id", F.lit(1).alias("profiles")),
+        clicks.select(numeric_id, F.lit(1).alias("ad_click")),
+        blacklist.select(numeric_id, F.lit(1).alias("listings")),
+    ]
+    favourite = F.when(F.col("category").isNotNull(), F.struct(-F.col("actions"), "category"))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+        .groupBy("user_id")
+        .agg(
+            (F.count("profiles") > 0).alias("has_profile"),
+            time_label(F.min("first")).alias("first_seen"),
+            time_label(F.max("last")).alias("last_seen"),
+            F.count("day").alias("active_days"),
+            F.count("session_id").alias("session_count"),
+            *(total("actions", kind == name).alias(f"{name}_count") for name in ACTION_KINDS),
+            F.min(favourite)["category"].alias("top_category_id"),
+            F.count("ad_click").alias("ad_clicks"),
+            (F.count("listings") > 0).alias("was_listed"),
+            (F.count("actions") > 0).alias("acts"),
+        )
+        .where(F.col("user_id").isNotNull() & (F.col("has_profile") | F.col("acts")))
+        .drop("acts")
+    )
