@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.ordering import with_total_before
-from shoptrail.llm.tasks import ship_package
+from shoptrail.llm.tasks import prepare_tasks
 from shoptrail.operators.ranking import top_k
 from shoptrail.reuse import materialize
 
@@ -45,7 +45,7 @@ def top_inner_products(
     repeated queries are each answered. A shorter vector is padded with zeros, and a score beyond 64 bits is held at
     the limit. If either table is empty, so is the result. A task holds one slab and one block of queries.
     """
-    ship_package(candidates)
+    prepare_tasks(candidates)
     longest_first = [F.desc("length"), "vec_id", "row_no"]
     ranked = with_total_before(_measured(candidates), longest_first, F.lit(1), "place")
     number = F.floor(F.col("place") / slab_vectors).alias("slab")
@@ -149,7 +149,8 @@ def _search_by_coordinates(
     for row in np.flatnonzero(feasible.any(axis=1)):
         probes = bucket[feasible[row]]
         scores = _to_long(probes.values.astype(kind) @ askers.values[row].astype(kind))
-        found.append(np.stack([np.full(len(scores), chosen[row]), probes.ids, scores])[:, scores >= floors[chosen[row]]])
+        verified = np.stack([np.full(len(scores), chosen[row]), probes.ids, scores])
+        found.append(verified[:, scores >= floors[chosen[row]]])
     return np.concatenate(found, axis=1)
 
 

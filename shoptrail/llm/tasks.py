@@ -27,11 +27,20 @@ from shoptrail.operators.skew import shuffle_width
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << int(OWNER_BITS)
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_package(rows: DataFrame) -> None:
-    """Make this package importable in the tasks of the application that `rows` belongs to."""
+def prepare_tasks(rows: DataFrame) -> None:
+    """Make this package importable in the tasks of the session of `rows`, and bound the batches that they are sent.
+
+    A batch is held several times over outside the executor's heap, where Spark cannot spill it. So unless the session
+    has a limit of its own, it is given one well below Spark's default.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     context = rows.sparkSession.sparkContext
     shipped = _shipped_archives(context)
     if shipped:
@@ -54,9 +63,16 @@ def _shipped_archives(context: SparkContext) -> list[str]:
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """Run `compute` on the batches of each partition. It yields its result as one array or list per column."""
-    ship_package(rows)
+    prepare_tasks(rows)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (to_batch(columns, fields) for columns in compute(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from (to_batch(columns, fields) for columns in compute(batches))
+        # The worker outlives its task, and should not sit on freed memory while the executor does other work.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -82,7 +98,7 @@ def annotate(docs: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], sch
 
     Columns of the same names are replaced; all others pass through.
     """
-    ship_package(docs)
+    prepare_tasks(docs)
     added = StructType.fromDDL(schema)
     kept, fields = docs.drop(*added.names).schema, to_arrow_schema(added)
     kept_names = kept.names

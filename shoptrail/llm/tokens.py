@@ -22,6 +22,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _SLOT_BITS = 21
 _POOL_IDS = 1 << 23
 _KEY_BYTES = 23
+# The library needs about a kilobyte for each token of a call.
+_WORDS_PER_CALL = 256
 _PUNCTUATION = b".,;:!?"
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -56,6 +58,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. Further threads would gain nothing, and each would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -97,9 +101,10 @@ class Encoder:
         return self._pool[ranges(places >> 32, counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
     def _add_to_pool(self, chunks: pa.Array) -> np.ndarray:
-        words = chunks.cast(pa.large_string()).to_pylist()
-        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.id_type)
+        words, encode = chunks.cast(pa.large_string()), self._tokenizer.encode_batch_fast
+        calls = ([words.slice(first, _WORDS_PER_CALL).to_pylist()] for first in range(0, len(words), _WORDS_PER_CALL))
+        encodings = (encode(call, is_pretokenized=True, add_special_tokens=False)[0] for call in calls)
+        ids = np.concatenate([np.array(encoding.ids, self.id_type) for encoding in encodings])
         bounds = self._used + np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(chunks)[1])
         self._pool[self._used : bounds[-1]] = ids
         self._used = int(bounds[-1])
@@ -110,7 +115,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     uncut = set(map(chr, range(33, 127))) - set(_PUNCTUATION.decode())
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
         and not (definition["normalizer"] or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(set(t["content"]) <= uncut and not (t["lstrip"] or t["rstrip"]) for t in definition["added_tokens"])
     )
