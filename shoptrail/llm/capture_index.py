@@ -52,7 +52,8 @@ def merge_capture_index(captures: DataFrame, captures_per_task: int = 500_000) -
     """
     records = captures.drop("payload", "url_key", "page_order", "run", "run_line", "index_part", "index_line")
     names, columns = [*records.columns, "url_key"], f"{records.schema.toDDL()}, url_key string"
-    runs = materialize(map_batches(records, _sort_runs, f"{columns}, page_order long, run string, run_line int"), "runs")
+    run_columns = f"{columns}, page_order long, run string, run_line int"
+    runs = materialize(map_batches(records, _sort_runs, run_columns), "runs")
     tasks = max(shuffle_width(runs), math.ceil(runs.count() / captures_per_task))
 
     def merge(batches: Batches) -> Iterator[list]:

@@ -62,7 +62,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep exactly one row of each class of `near_duplicate_classes`, one with the smallest id, with all its columns."""
+    """Keep one whole row of each class of `near_duplicate_classes`, one with the smallest id."""
     classes = _classify(docs, similarity)
     is_leader = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("digest") == F.col("leader.digest"))
     leaders = classes.where(is_leader).select(_row_key(F.col("digest")))

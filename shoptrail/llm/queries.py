@@ -97,7 +97,8 @@ WITH texts AS (
     SELECT is_item, id, row_number() OVER () AS row_no, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), items AS (
     SELECT id, words, least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
 ), item_windows AS (

@@ -51,7 +51,8 @@ def draw_tables(
     size_class = np.ceil(np.log2(np.maximum(customers, 1))).astype(np.int8)
 
     def weight_of_one_more(dishes: np.ndarray, opened: np.ndarray) -> np.ndarray:
-        return prior.new_table_weight(other_tables[dishes] + opened) * (parent_probability[dishes] + parent_step * opened)
+        from_parent = parent_probability[dishes] + parent_step * opened
+        return prior.new_table_weight(other_tables[dishes] + opened) * from_parent
 
     for exponent in range(1, EXACT_CUSTOMERS.bit_length()):
         dishes, most = np.flatnonzero(size_class == exponent), 1 << exponent

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 
+Window = tuple[int, frozenset]
+
 
 class SuffixAutomaton:
     """Built in time and space linear in the sequences. A state stands for runs that end at the same places."""
@@ -29,7 +31,7 @@ class SuffixAutomaton:
             length = length + 1 if state else 0
             yield state, length
 
-    def windows(self, labelled: Iterable[tuple[Hashable, Sequence[int], int]]) -> list[tuple[tuple[int, frozenset], ...]]:
+    def windows(self, labelled: Iterable[tuple[Hashable, Sequence[int], int]]) -> list[tuple[Window, ...]]:
         """For each state, the `(width, labels)` of the windows that end its runs, if a run is that long.
 
         `labelled` gives a label, one of the automaton's sequences, and the width of the windows over that sequence.

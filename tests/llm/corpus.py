@@ -50,7 +50,8 @@ ODD_TEXTS = [
 def table(spark: SparkSession, rows: Sequence[tuple], schema: str = TEXTS) -> DataFrame:
     """The `rows` in three partitions, under a `schema` or that of a corpus table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, r)) for r in rows], fields)).repartition(3)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields)).repartition(3)
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def by_brute_force(queries, rows, k):
 
 
 def made_up_vectors(shape):
-    """Lengths far apart call for pruning by length, tight clusters for pruning by coordinates, small values for ties."""
+    """Lengths far apart are pruned by length, and tight clusters by coordinates. Small values tie."""
     chance = np.random.default_rng(0)
     values = {
         "lengths": chance.normal(size=(2_000, 6)) * chance.lognormal(3, 1.5, size=(2_000, 1)),

@@ -16,7 +16,7 @@ from shoptrail.llm.queries import personal_data_tagger
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 
-PIECES = ["4111111111111111", "a", "_", "@", "b.c", ".", "1.2", "255", "0256", "+1", " ", "-", "(555)", "0123456", "😀", "\n"]
+PIECES = ["4111111111111111", "b.c", "1.2", "255", "0256", "+1", "(555)", "0123456", *"a_@. -😀\n"]
 UNSEEN = [
     ("We met Mrs. Zelda Quartermain on the pier.", "name", "Zelda Quartermain"),
     ("the doctor, Dr. Umberto Falk, agreed", "name", "Umberto Falk"),
@@ -55,7 +55,8 @@ def tagger(spark):
 
 def test_decoding_and_marginals_agree_with_all_paths():
     chance, bounds = np.random.default_rng(0), np.array([0, 1, 5, 5, 8, 13, 15])
-    model, features = ChainModel(chance.normal(size=(9, 3)), chance.normal(size=(3, 3))), chance.integers(9, size=(2, 15))
+    model = ChainModel(chance.normal(size=(9, 3)), chance.normal(size=(3, 3)))
+    features = chance.integers(9, size=(2, 15))
     scores, best, marginals, crossings = model.emissions(features), [], np.zeros((15, 3)), np.zeros((3, 3))
     for first, end in pairwise(bounds):
         paths, places = [list(path) for path in product(range(3), repeat=end - first)], np.arange(first, end)

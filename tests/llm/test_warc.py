@@ -17,7 +17,7 @@ from shoptrail.llm.warc import fetch_capture, read_archives, write_archives
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 
-URLS = ["http://www.Shop.example/a/", "https://shop.example:443/a#top", "http://b.example/ü x\r\nWARC-Type: no", None, ""]
+URLS = ["http://www.Shop.example/a/", "https://shop.example:443/a#top", "http://b.example/ü x\r\nA: b", None, ""]
 PAGES = [
     *((number, URLS[number % 5], f"<p>{prose(number % 40, 50)}\r\n\r\nWARC/1.1\r\n\r\n") for number in range(120)),
     *((page_id, "http://odd.example/", html) for page_id, html in ODD_TEXTS),
