@@ -8,6 +8,7 @@ over the items follows the nesting. Spark's JSON functions see single strings on
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,10 @@ _HALF_A_PAIR = r"(?i)^\\ud[89a-f]..$"
 
 # Growing an array copies it, so a long document is folded in runs of this many items.
 _RUN = 256
-_LEVEL = "struct<closing: string, path: string, members: int>"
-_PLACE = "struct<depth: int, path: string>"
+_TOP = "$"
+# A container's closing bracket, the length of its path and its members so far.
+_OUTER_ENTRY = "%s%10d%10d"
+_OUTER_ENTRY_LENGTH = 21
 
 
 def with_items(rows: DataFrame, column: str, step: PathStep | None = None) -> DataFrame:
@@ -38,7 +41,7 @@ def with_items(rows: DataFrame, column: str, step: PathStep | None = None) -> Da
 
     An item has a `comma` (or an empty text), a `key` (or null) and a `value`, all in standard form: double quotes, only
     the escapes that JSON requires, and numbers as written. Its `depth` counts the brackets that are open before it, and
-    its `path` is made by `step`.
+    a scalar's `path` is made by `step`.
     """
     commas, keys, values = (F.regexp_extract_all(column, F.lit(_ITEM), group) for group in (1, 2, 3))
     standard_keys = F.transform(keys, lambda key: F.when(key != "", _standard(key)))
@@ -78,53 +81,80 @@ def render(items: Column) -> Column:
     return _let(items, joined)
 
 
-def _placed(items: Column, step: PathStep) -> Column:
-    """Fold over the items. The state is the open `level`, the `outer` ones, and whether all has been `valid`."""
-
-    def state(level: Column, outer: Column, valid: Column, places: Column) -> Column:
-        return F.struct(level.alias("level"), outer.alias("outer"), valid.alias("valid"), places.alias("places"))
-
-    def level(closing: Column, path: Column, members: Column) -> Column:
-        return F.struct(closing.alias("closing"), path.alias("path"), members.alias("members"))
-
-    def advance(so_far: Column, item: Column) -> Column:
-        open_level, outer, value = so_far["level"], so_far["outer"], item["value"]
-        closing, members, has_key = open_level["closing"], open_level["members"], item["key"].isNotNull()
-        path = F.when(closing == "", "").otherwise(F.concat(open_level["path"], step(item["key"], members)))
-        grown = level(closing, open_level["path"], members + 1)
-        fits = so_far["valid"] & ((item["comma"] == ",") == (members > 0)) & (has_key == (closing == "}"))
-        closes = so_far["valid"] & (value == closing) & (item["comma"] == "") & ~has_key
-        inner = level(F.when(value == "{", "}").otherwise("]"), path, F.lit(0))
-        places = F.concat(so_far["places"], F.array(F.struct(F.size(outer).alias("depth"), path.alias("path"))))
-        return (
-            F.when(value.isin(CLOSING), state(F.get(outer, 0), F.slice(outer, 2, F.size(outer)), closes, places))
-            .when(
-                value.isin(OPENING),
-                state(inner, F.concat(F.array(grown), outer), fits & ((closing != "") | (members == 0)), places),
-            )
-            .otherwise(state(grown, outer, fits & (closing != "") & (value != ""), places))
-        )
+class _State(NamedTuple):
+    """What the fold knows between two items.
+
+    The open container has a `closing` bracket, a `path` and so many `members`. The fold copies its state at every
+    step, so the `outer` containers are kept compactly: as a text that starts with the innermost one's `_OUTER_ENTRY`.
+    """
+
+    closing: Column
+    path: Column
+    members: Column
+    outer: Column
+    valid: Column
+    places: Column
 
+    @classmethod
+    def of(cls, struct: Column) -> _State:
+        return cls(*(struct[name] for name in cls._fields))
+
+    def changed(self, **fields: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in self._replace(**fields)._asdict().items()))
+
+
+def _placed(items: Column, step: PathStep) -> Column:
     def advance_run(so_far: Column, first: Column) -> Column:
-        afresh = state(so_far["level"], so_far["outer"], so_far["valid"], no_places)
         return F.aggregate(
             F.slice(items, first + 1, _RUN),
-            afresh,
-            advance,
-            lambda end: state(end["level"], end["outer"], end["valid"], F.concat(so_far["places"], end["places"])),
+            _State.of(so_far).changed(places=no_places),
+            lambda state, item: _advance(_State.of(state), item, step),
+            lambda end: _State.of(end).changed(places=F.concat(so_far["places"], end["places"])),
         )
 
     def finish(end: Column) -> Column:
-        columns = [*(items[name].alias(name) for name in ("comma", "key", "value"))]
+        columns = [items[name].alias(name) for name in ("comma", "key", "value")]
         columns += [end["places"][name].alias(name) for name in ("depth", "path")]
-        return F.when(end["valid"] & (F.size(end["outer"]) == 0) & (F.size(items) > 0), F.arrays_zip(*columns))
+        return F.when(end["valid"] & (end["closing"] == _TOP) & (end["members"] == 1), F.arrays_zip(*columns))
 
-    no_places = F.array().cast(f"array<{_PLACE}>")
-    top = level(F.lit(""), F.lit(""), F.lit(0)).cast(_LEVEL)
-    start = state(top, F.array().cast(f"array<{_LEVEL}>"), F.lit(True), no_places)
+    no_places = F.array().cast("array<struct<depth: int, path: string>>")
+    start = _State(F.lit(_TOP), F.lit(""), F.lit(0), F.lit(""), F.lit(True), no_places).changed()
     return F.aggregate(F.sequence(F.lit(0), F.array_size(items), F.lit(_RUN)), start, advance_run, finish)
 
 
+def _advance(state: _State, item: Column, step: PathStep) -> Column:
+    value, has_comma, has_key = item["value"], item["comma"] == ",", item["key"].isNotNull()
+    fits = (has_comma == (state.members > 0)) & (has_key == (state.closing == "}"))
+    path, members = F.concat(state.path, step(item["key"], state.members)), state.members + 1
+
+    def places(own_path: Column) -> Column:
+        depth = (F.octet_length(state.outer) / _OUTER_ENTRY_LENGTH).cast("int")
+        return F.concat(state.places, F.array(F.struct(depth.alias("depth"), own_path.alias("path"))))
+
+    no_path = F.lit(None).cast("string")
+    opened = state.changed(
+        closing=F.when(value == "{", "}").otherwise("]"),
+        path=F.when(state.closing == _TOP, "").otherwise(path),
+        members=F.lit(0),
+        outer=F.concat(F.format_string(_OUTER_ENTRY, state.closing, F.length(state.path), members), state.outer),
+        places=places(no_path),
+    )
+    closed = state.changed(
+        closing=F.substring(state.outer, 1, 1),
+        path=F.substring(state.path, 1, F.substring(state.outer, 2, 10).cast("int")),
+        members=F.substring(state.outer, 12, 10).cast("int"),
+        outer=F.substr(state.outer.cast("binary"), F.lit(_OUTER_ENTRY_LENGTH + 1)).cast("string"),
+        places=places(no_path),
+    )
+    is_scalar = ~value.isin("", *OPENING, *CLOSING) & (state.closing != _TOP)
+    return (
+        F.when(is_scalar & fits, state.changed(members=members, places=places(path)))
+        .when(value.isin(OPENING) & fits, opened)
+        .when((value == state.closing) & ~has_comma & ~has_key, closed)
+        .otherwise(state.changed(valid=F.lit(False)))
+    )
+
+
 def _standard(value: Column) -> Column:
     """Only a string with an escape or a double quote inside needs more than its own quotes replaced."""
     pieces = F.regexp_extract_all(value, F.lit(_ESCAPE_OR_TEXT), 0)

@@ -64,7 +64,7 @@ def test_draws_are_uniform_and_seeds_are_independent(spark):
     assert 60 < len(first & second) < 140
 
 
-def test_hourly_quotas_are_met_when_most_lots_are_not_ranked(spark, medium_shop):
+def test_hourly_quotas_are_met_when_few_of_many_are_drawn(spark, medium_shop):
     actions = read_actions(spark, medium_shop).withColumn("action_time", F.overlay("action_time", F.lit("01 0"), 9))
     actions = actions.where(F.col("action_time").startswith("2024-03"))
     sample = sample_sessions(actions, session_summaries(actions), None, size=6).collect()
