@@ -33,15 +33,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import parcels
-from shoptrail.llm.arrays import GOLDEN, NOT_BLANK, bounds_of, mix, owners, ranges, split_words
-from shoptrail.llm.parcels import Parcel, deliver
+from shoptrail.llm.arrays import GOLDEN, NOT_BLANK, bounds_of, owners, ranges, split_words
+from shoptrail.llm.parcels import Parcel, deliver, store
 from shoptrail.llm.seating import Prior, draw_tables
 from shoptrail.llm.tasks import Batches, map_batches, map_groups, slices
-from shoptrail.reuse import materialize
 
 # The hash that stands for the end of a text, and as a context for its start.
 _END = np.uint64(0)
 _BLOCK_DOCUMENTS = 1 << 16
+_DISHES_AT_ONCE = 1 << 16
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -64,16 +64,16 @@ class _Kind(IntEnum):
 
     DOCUMENTS = auto()  # block to itself: ids, folds and lengths
     PAIRS = auto()  # block to cell: its distinct pairs and their training counts
-    WORDS = auto()  # cell to itself: its words, and the tables of the dishes that have a single customer
-    REPEATED = auto()  # cell to itself: the dishes that have several customers
+    WORDS = auto()  # cell to shard: its words, their counts, and the tables of the dishes that have one customer
+    VOCABULARY = auto()  # shard to itself: the sums of those, which no sweep changes
+    REPEATED = auto()  # cell to itself: the dishes that have several customers, and their words
     DISHES = auto()  # cell to itself: all its pairs
     TABLES = auto()  # cell to itself: the tables of the repeated dishes in one sweep
-    WORD_COUNTS = auto()  # shard to cell: how often the cell's words occur in training
-    WORD_TOTALS = auto()  # shard to cell: their tables as contexts, and their customers and tables in the root
+    TALLY = auto()  # cell to shard: those tables, summed by context and by word
+    TOTALS = auto()  # shard to itself: its words' tables as contexts, and their customers and tables in the root
+    SUMS = auto()  # shard to the application: those, summed over its words
+    REPLY = auto()  # shard to cell: the totals of the words that the cell named
     PLACES = auto()  # cell to itself: which of its dishes occur in which documents of a block
-    ROOT_TABLES = auto()  # shard to itself
-    TALLY = auto()  # cell to shard
-    SUMS = auto()  # shard to the application
     SCORES = auto()  # cell to block
 
 
@@ -107,23 +107,23 @@ def score_documents(docs: DataFrame, held_out: Column, sampling: Sampling = Samp
     ordered = texts.sortWithinPartitions(*texts.columns)
     send = partial(_send_pairs, cells=cells, block_bytes=sampling.block_bytes)
     sent = map_batches(ordered, lambda batches: parcels.to_rows(send(batches)), parcels.SCHEMA)
-    stored = materialize(deliver(sent, _gather_dishes), "dishes")
+    stored = store(deliver(sent, partial(_gather_dishes, cells)), "dishes")
 
     sweeps: list[DataFrame] = []
     roots: list[_Root] = []
     for number in range(1 + sampling.burn_in + sampling.samples):
-        before, root = sweeps[-1:], roots[-1] if roots else None
-        seating = _of_kinds([stored, *before], _Kind.WORDS, _Kind.REPEATED, _Kind.TABLES, _Kind.WORD_TOTALS)
+        root = roots[-1] if roots else None
+        seating = _of_kinds([stored, *sweeps[-1:]], _Kind.REPEATED, _Kind.TABLES, _Kind.REPLY)
         tallies = deliver(seating, partial(_reseat_contexts, sampling, number, root, cells))
-        inbox = reduce(DataFrame.union, [_of_kinds([sweep], _Kind.ROOT_TABLES) for sweep in before], tallies)
-        sweeps.append(materialize(deliver(inbox, partial(_reseat_root, sampling, number, root)), "sweep"))
+        inbox = tallies.union(_shard_state(sweeps, 1) if sweeps else _of_kinds([stored], _Kind.WORDS))
+        sweeps.append(store(deliver(inbox, partial(_reseat_root, sampling, number, root)), "sweep"))
         sums = parcels.from_rows(_of_kinds(sweeps[-1:], _Kind.SUMS).toArrow().to_batches())
         roots.append(_Root(*sum((parcel.arrays[0] for parcel in sums), np.zeros(4, np.int64)).tolist()))
 
     kept = slice(-sampling.samples, None)
-    model = _of_kinds([stored, sweeps[0]], _Kind.DISHES, _Kind.WORD_COUNTS, _Kind.PLACES)
-    samples = _of_kinds(sweeps[kept], _Kind.TABLES, _Kind.WORD_TOTALS)
-    scores = deliver(model.union(samples), partial(_score_pairs, sampling, roots[kept]))
+    replies = deliver(_of_kinds([stored], _Kind.WORDS).union(_shard_state(sweeps, sampling.samples)), _describe_words)
+    dishes = _of_kinds([stored, *sweeps[kept]], _Kind.DISHES, _Kind.TABLES, _Kind.PLACES)
+    scores = deliver(dishes.union(replies), partial(_score_pairs, sampling, roots[kept]))
     returned = scores.union(_of_kinds([stored], _Kind.DOCUMENTS))
     return map_groups(returned, "target", _add_up, _SCORES, ["kind", "sender"]).select(
         "doc_id",
@@ -141,115 +141,160 @@ def _of_kinds(tables: Sequence[DataFrame], *kinds: _Kind) -> DataFrame:
     return reduce(DataFrame.union, tables).where(F.col("kind").isin([int(kind) for kind in kinds]))
 
 
+def _shard_state(sweeps: Sequence[DataFrame], last: int) -> DataFrame:
+    return _of_kinds(sweeps[:1], _Kind.VOCABULARY).union(_of_kinds(sweeps[-last:], _Kind.TOTALS))
+
+
 def _send_pairs(batches: Batches, cells: int, block_bytes: int) -> Iterator[Parcel]:
     for number, rows in enumerate(slices(batches, "text", max_bytes=block_bytes, max_rows=_BLOCK_DOCUMENTS)):
-        block, words = TaskContext.get().partitionId() << 32 | number, split_words(rows["text"], NOT_BLANK)
-        held_out, lengths = rows["held_out"].to_numpy(zero_copy_only=False), np.diff(words.bounds) + 1
-        ids, no_id = rows["doc_id"].fill_null(0).to_numpy(), rows["doc_id"].is_null().to_numpy(zero_copy_only=False)
-        yield Parcel(_Kind.DOCUMENTS, block, block, (ids, no_id, held_out, lengths))
-
-        codes, vocabulary = pd.factorize(np.insert(words.hashes, words.bounds[1:], _END), sort=True)
-        events = (np.roll(codes, 1) * len(vocabulary) + codes) * len(rows) + owners(bounds_of(lengths))
-        places, times = np.unique(events, return_counts=True)
-        pairs, documents = np.divmod(places, len(rows))
-        firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
-        spread, trained = np.diff(firsts, append=len(pairs)), np.add.reduceat(times * ~held_out[documents], firsts)
-        ends = np.stack(np.divmod(pairs[firsts], len(vocabulary)))
-        cell_of = mix(vocabulary[ends[0]] * GOLDEN + vocabulary[ends[1]]) % np.uint64(cells)
-        order = np.argsort(cell_of.astype(np.min_scalar_type(cells)), kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(cell_of[order])) + 1):
-            used, (context, word) = np.unique(ends[:, own], return_inverse=True)
-            cell, where = cell_of[own[0]], ranges(firsts[own], spread[own])
-            yield Parcel(_Kind.PAIRS, cell, block, (vocabulary[used], _steps(context), word, trained[own]))
-            yield Parcel(_Kind.PLACES, cell, block, (spread[own], documents[where], times[where]))
-
-
-def _gather_dishes(inbox: Iterator[Parcel]) -> Iterator[Parcel]:
+        yield from _send_block(rows, TaskContext.get().partitionId() << 32 | number, cells)
+
+
+def _send_block(rows: pa.RecordBatch, block: int, cells: int) -> Iterator[Parcel]:
+    vocabulary, lengths, pairs, spread, documents, times = _count_pairs(rows)
+    held_out, no_id = (flags.to_numpy(zero_copy_only=False) for flags in (rows["held_out"], rows["doc_id"].is_null()))
+    yield Parcel(_Kind.DOCUMENTS, block, block, (rows["doc_id"].fill_null(0).to_numpy(), no_id, held_out, lengths))
+
+    firsts = bounds_of(spread)[:-1]
+    trained = np.add.reduceat(times * ~held_out[documents], firsts)
+    cell_of = (vocabulary[pairs // len(vocabulary)] * GOLDEN + vocabulary[pairs % len(vocabulary)]) >> np.uint64(16)
+    cell_of = (cell_of % np.uint64(cells)).astype(np.min_scalar_type(cells))
+    order = np.argsort(cell_of, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(cell_of[order])) + 1):
+        used, (context, word) = _renumber(np.stack(np.divmod(pairs[own], len(vocabulary))), len(vocabulary))
+        cell, where = cell_of[own[0]], ranges(firsts[own], spread[own])
+        yield Parcel(_Kind.PAIRS, cell, block, (_steps(vocabulary[used]), _steps(context), word, trained[own]))
+        yield Parcel(_Kind.PLACES, cell, block, (spread[own], documents[where], times[where]))
+
+
+def _count_pairs(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """A block's sorted words, its documents' lengths and its distinct pairs.
+
+    They are followed by the number of documents that have each pair, which those are, and how often each has it.
+    """
+    parts = (split_words(part["text"], NOT_BLANK) for part in slices([rows], "text"))
+    tokens, lengths = zip(*((np.insert(w.hashes, w.bounds[1:], _END), np.diff(w.bounds) + 1) for w in parts))
+    (tokens, vocabulary), lengths = pd.factorize(np.concatenate(tokens), sort=True), np.concatenate(lengths)
+    tokens += np.roll(tokens, 1) * len(vocabulary)
+    tokens, times = np.unique(tokens * len(rows) + owners(bounds_of(lengths)), return_counts=True)
+    firsts = np.flatnonzero(np.diff(tokens // len(rows), prepend=-1))
+    small = np.diff(firsts, append=len(tokens)), tokens % len(rows), times
+    return vocabulary, lengths, tokens[firsts] // len(rows), *(values.astype(np.int32) for values in small)
+
+
+def _gather_dishes(shards: int, inbox: Iterator[Parcel]) -> Iterator[Parcel]:
     cell, held, places = _open(inbox)
     yield from held[_Kind.DOCUMENTS]
-    if not (received := held.pop(_Kind.PAIRS, None)):
+    if not held[_Kind.PAIRS]:
         return
-    words, numbers = _merge([parcel.arrays[0] for parcel in received])
-    keys = [n[np.cumsum(p.arrays[1])] * len(words) + n[p.arrays[2]] for p, n in zip(received, numbers)]
-    pairs, dishes = _merge(keys)
-    dishes_of = {parcel.sender: own for parcel, own in zip(received, dishes)}
-    customers = _sums(np.concatenate(dishes), np.concatenate([parcel.arrays[3] for parcel in received]), len(pairs))
-    context, word = np.divmod(pairs, len(words))
-    single, repeated = customers == 1, customers > 1
-    fixed = _sums(context, single, len(words)), _sums(word, single, len(words)), _sums(word, customers, len(words))
-    yield Parcel(_Kind.WORDS, cell, cell, (words, *fixed))
-    yield Parcel(_Kind.REPEATED, cell, cell, (_steps(context[repeated]), word[repeated], customers[repeated]))
-    yield Parcel(_Kind.DISHES, cell, cell, (_steps(context), word, customers))
+    blocks = [parcel.sender for parcel in held[_Kind.PAIRS]]
+    words, pairs, trained = _in_common_words(held.pop(_Kind.PAIRS))
+    pairs, dishes = _merge(pairs)
+    customers = _sums(np.concatenate(dishes), trained, len(pairs))
+    dishes_of = dict(zip(blocks, dishes))
     for parcel in places:
         yield parcel._replace(arrays=(_steps(dishes_of[parcel.sender]), *parcel.arrays))
 
+    (context, word), single, repeated = np.divmod(pairs, len(words)), customers == 1, customers > 1
+    yield Parcel(_Kind.DISHES, cell, cell, (_steps(context), word, customers))
+    used, ends = _renumber(np.stack([context[repeated], word[repeated]]), len(words))
+    yield Parcel(_Kind.REPEATED, cell, cell, (words[used], _steps(ends[0]), ends[1], customers[repeated]))
+    fixed = _sums(context, single, len(words)), _sums(word, single, len(words)), _sums(word, customers, len(words))
+    yield from _to_shards(_Kind.WORDS, cell, shards, words, *fixed)
+
+
+def _in_common_words(received: Sequence[Parcel]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The words of several blocks' pairs, each block's pairs numbered by those words, and all their training counts."""
+    word_steps, context_steps, followers, trained = zip(*(parcel.arrays for parcel in received))
+    words, numbers = _merge([np.cumsum(steps) for steps in word_steps])
+    width = np.int64(len(words))
+    pairs = [n[np.cumsum(steps)] * width + n[word] for n, steps, word in zip(numbers, context_steps, followers)]
+    return words, pairs, np.concatenate(trained)
+
 
 def _reseat_contexts(
     sampling: Sampling, sweep: int, root: _Root | None, shards: int, inbox: Iterator[Parcel]
 ) -> Iterator[Parcel]:
     cell, held, _ = _open(inbox)
-    words, as_context, as_dish, counts = held[_Kind.WORDS][0].arrays
-    context_steps, word, customers = held[_Kind.REPEATED][0].arrays
-    context = np.cumsum(context_steps)
-    if root is None:
-        tables = np.ceil(np.sqrt(customers)).astype(np.int64)
-    else:
+    words, context_steps, word, customers = held[_Kind.REPEATED][0].arrays
+    context, tables = np.cumsum(context_steps), np.ceil(np.sqrt(customers)).astype(np.int64)
+    if held[_Kind.REPLY]:
         (tables,) = held[_Kind.TABLES][0].arrays
-        context_tables, root_customers, root_tables = _joined(held[_Kind.WORD_TOTALS])
+        context_tables, root_customers, root_tables = _joined(held[_Kind.REPLY])
         # The dish's own tables leave the root, which keeps no more tables than it then has customers, plus the first.
         others, step = root_customers[word] - tables, 1 / (sampling.root.strength + root.customers)
         parent = root.predict(sampling.root, others, np.minimum(root_tables[word], others + 1))
         random = np.random.default_rng([sampling.seed, sweep, cell, _Kind.TABLES])
         tables = draw_tables(customers, context_tables[context] - tables, parent, step, sampling.contexts, random)
     yield Parcel(_Kind.TABLES, cell, sweep, (tables,))
-
-    tally = words, as_context + _sums(context, tables, len(words)), as_dish + _sums(word, tables, len(words)), counts
-    shard_of = words // np.uint64((2**64 - 1) // shards)
-    for first, end in pairwise([0, *np.flatnonzero(np.diff(shard_of)) + 1, len(words)]):
-        yield Parcel(_Kind.TALLY, shard_of[first], cell, tuple(column[first:end] for column in tally))
+    tally = (_sums(end, tables, len(words)) for end in (context, word))
+    yield from _to_shards(_Kind.TALLY, cell, shards, words, *tally)
 
 
 def _reseat_root(sampling: Sampling, sweep: int, root: _Root | None, inbox: Iterator[Parcel]) -> Iterator[Parcel]:
     shard, held, _ = _open(inbox)
     yield from held[_Kind.TABLES]
-    if not (tallies := held[_Kind.TALLY]):
+    if held[_Kind.WORDS]:
+        named, *columns = _joined(held[_Kind.WORDS])
+        words, (numbers,) = _merge([named])
+        fixed = (_sums(numbers, column, len(words)) for column in columns)
+        held[_Kind.VOCABULARY] = [Parcel(_Kind.VOCABULARY, shard, shard, (words, *fixed))]
+        yield from held[_Kind.VOCABULARY]
+    if not held[_Kind.VOCABULARY]:
         return
-    words, numbers = _merge([parcel.arrays[0] for parcel in tallies])
-    context_tables, customers, counts = (_sums(np.concatenate(numbers), c, len(words)) for c in _joined(tallies)[1:])
+    words, *fixed, counts = held[_Kind.VOCABULARY][0].arrays
+    context_tables, customers = tallied = np.array(fixed, np.int64)
+    numbers = [np.searchsorted(words, parcel.arrays[0]) for parcel in held[_Kind.TALLY]]
+    for parcel, own in zip(held[_Kind.TALLY], numbers):
+        tallied[:, own] += parcel.arrays[1:]
     tables = np.sign(customers)
     if root is not None:
-        others, base = root.tables - held[_Kind.ROOT_TABLES][0].arrays[0], np.full(len(words), 1 / (root.vocabulary + 1))
-        random = np.random.default_rng([sampling.seed, sweep, shard, _Kind.ROOT_TABLES])
-        tables *= draw_tables(customers, others, base, 0, sampling.root, random)
+        others = root.tables - held[_Kind.TOTALS][0].arrays[2].astype(np.int64)
+        random = np.random.default_rng([sampling.seed, sweep, shard, _Kind.TOTALS])
+        uniform = np.full(len(words), 1 / (root.vocabulary + 1))
+        tables *= draw_tables(customers, others, uniform, 0, sampling.root, random)
     sums = _Root(customers.sum(), tables.sum(), counts.sum(), np.count_nonzero(counts))
-    yield Parcel(_Kind.ROOT_TABLES, shard, shard, (tables,))
+    yield Parcel(_Kind.TOTALS, shard, sweep, (context_tables, customers, tables))
     yield Parcel(_Kind.SUMS, shard, shard, (np.array(sums),))
-    for parcel, own in zip(tallies, numbers):
-        totals = context_tables[own], customers[own], tables[own]
-        yield Parcel(_Kind.WORD_TOTALS, parcel.sender, sweep << 32 | shard, totals)
-        if root is None:
-            yield Parcel(_Kind.WORD_COUNTS, parcel.sender, shard, (counts[own],))
+    for parcel, own in zip(held[_Kind.TALLY], numbers):
+        yield Parcel(_Kind.REPLY, parcel.sender, shard, (context_tables[own], customers[own], tables[own]))
 
 
-def _score_pairs(sampling: Sampling, roots: Sequence[_Root], inbox: Iterator[Parcel]) -> Iterator[Parcel]:
-    cell, held, places = _open(inbox)
-    context_steps, word, customers = held[_Kind.DISHES][0].arrays
-    context, (counts,) = np.cumsum(context_steps), _joined(held[_Kind.WORD_COUNTS])
-    totals = (column.reshape(len(roots), -1) for column in _joined(held.pop(_Kind.WORD_TOTALS)))
-    tables, probability = np.sign(customers), np.zeros(len(customers))
-    for root, seated, context_tables, root_customers, root_tables in zip(roots, held[_Kind.TABLES], *totals):
+def _describe_words(inbox: Iterator[Parcel]) -> Iterator[Parcel]:
+    """Tell every cell the count of each of its words, followed by the word's totals in each sample."""
+    shard, held, _ = _open(inbox)
+    words, *_, counts = held[_Kind.VOCABULARY][0].arrays
+    columns = [counts, *(column for sample in held[_Kind.TOTALS] for column in sample.arrays)]
+    for parcel in held[_Kind.WORDS]:
+        own = np.searchsorted(words, parcel.arrays[0])
+        yield Parcel(_Kind.REPLY, parcel.sender, shard, tuple(column[own] for column in columns))
+
+
+def _score_dishes(sampling: Sampling, roots: Sequence[_Root], held: dict[int, list[Parcel]]) -> list[np.ndarray]:
+    """For each dish of a cell: whether its word is unknown, its unigram score and its score under the model."""
+    context_steps, word, customers = held.pop(_Kind.DISHES)[0].arrays
+    context, (counts, *totals) = np.cumsum(context_steps), _joined(held.pop(_Kind.REPLY))
+    tables, probability = np.sign(customers), np.zeros(len(word))
+    for number, (root, seated) in enumerate(zip(roots, held.pop(_Kind.TABLES), strict=True)):
+        context_tables, root_customers, root_tables = totals[3 * number : 3 * number + 3]
         tables[customers > 1] = seated.arrays[0]
-        parent = root.predict(sampling.root, root_customers, root_tables)[word]
-        # Every token is followed by one, so a restaurant has as many customers as its word has occurrences.
-        probability += sampling.contexts.predict(customers, tables, counts[context], context_tables[context], parent)
+        parent = root.predict(sampling.root, root_customers, root_tables)
+        for some in (slice(first, first + _DISHES_AT_ONCE) for first in range(0, len(word), _DISHES_AT_ONCE)):
+            # Every token is followed by one, so a restaurant has as many customers as its word has occurrences.
+            restaurant = counts[context[some]], context_tables[context[some]], parent[word[some]]
+            probability[some] += sampling.contexts.predict(customers[some], tables[some], *restaurant) / len(roots)
     smoothing, root = sampling.base_smoothing, roots[0]
     base = np.log10((counts + smoothing) / (root.tokens + smoothing * (root.vocabulary + 1)))
-    per_token = (counts == 0)[word], base[word], np.log10(probability / len(roots))
+    return [(counts == 0)[word], base[word], np.log10(probability, out=probability)]
 
+
+def _score_pairs(sampling: Sampling, roots: Sequence[_Root], inbox: Iterator[Parcel]) -> Iterator[Parcel]:
+    cell, held, places = _open(inbox)
+    per_token = _score_dishes(sampling, roots, held)
     for parcel in places:
         dish_steps, spread, documents, times = parcel.arrays
-        dishes, (document, present) = np.repeat(np.cumsum(dish_steps), spread), pd.factorize(documents, sort=True)
-        unknown, *scores = (np.bincount(document, values[dishes] * times) for values in per_token)
+        dishes, present = np.repeat(np.cumsum(dish_steps), spread), np.flatnonzero(np.bincount(documents))
+        unknown, *scores = (np.bincount(documents, values[dishes] * times)[present] for values in per_token)
         yield Parcel(_Kind.SCORES, parcel.sender, cell, (_steps(present), unknown.astype(np.int64), *scores))
 
 
@@ -272,10 +317,30 @@ def _open(inbox: Iterator[Parcel]) -> tuple[int, defaultdict[int, list[Parcel]],
     return parcel.target, held, inbox
 
 
-def _merge(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sorted union of several arrays of `keys`, and the place in it of each of their elements."""
-    places, union = pd.factorize(np.concatenate(keys), sort=True)
-    return union, np.split(places, np.cumsum([len(part) for part in keys])[:-1])
+def _to_shards(kind: _Kind, cell: int, shards: int, words: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
+    """A shard owns a range of hashes, so each gets a slice of the sorted `words` and of their `columns`."""
+    targets, firsts = np.unique(words // np.uint64((2**64 - 1) // shards), return_index=True)
+    for shard, (first, end) in zip(targets, pairwise([*firsts, len(words)])):
+        yield Parcel(kind, shard, cell, tuple(column[first:end] for column in (words, *columns)))
+
+
+def _merge(runs: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted union of sorted `runs`, and the place in it of each of their elements."""
+    keys = np.concatenate(runs)
+    order = np.argsort(keys, kind="stable")
+    keys, places = keys[order], np.empty(len(keys), np.int32)
+    is_first = np.append(True, keys[1:] != keys[:-1])
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return keys[is_first], np.split(places, np.cumsum([len(run) for run in runs])[:-1])
+
+
+def _renumber(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `numbers`, which are below `limit`, in order, and each element's place among them."""
+    is_used, places = np.zeros(limit, bool), np.empty(limit, np.int64)
+    is_used[numbers] = True
+    used = np.flatnonzero(is_used)
+    places[used] = np.arange(len(used))
+    return used, places[numbers]
 
 
 def _joined(received: Sequence[Parcel]) -> list[np.ndarray]:
@@ -288,4 +353,4 @@ def _sums(keys: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
 
 def _steps(ascending: np.ndarray) -> np.ndarray:
     """Differences, which are small and so pack well. A cumulative sum undoes them."""
-    return np.diff(ascending, prepend=0)
+    return np.diff(ascending, prepend=ascending.dtype.type(0))

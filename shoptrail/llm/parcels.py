@@ -10,11 +10,21 @@ import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
+from shoptrail.folders import scratch_folder
 from shoptrail.llm.tasks import SLICE_BYTES, Batches, map_groups
 
 SCHEMA = "kind int, target long, sender long, payload binary"
 
 _TYPES = [np.dtype(name) for name in ("<i8", "<u8", "<f8")]
+# Parcels are large and packed already. Parquet's defaults would buffer a hundred of them at a time and pack them again.
+_STORAGE = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(1 << 20),
+    "parquet.page.size": str(1 << 17),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 
 
 class Parcel(NamedTuple):
@@ -31,6 +41,13 @@ def deliver(rows: DataFrame, receive: Callable[[Iterator[Parcel]], Iterable[Parc
     return map_groups(rows, "target", lambda batches: to_rows(receive(from_rows(batches))), SCHEMA, ["kind", "sender"])
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute parcels once into a scratch table that outlives any executor, and read it back."""
+    path = f"{scratch_folder(rows.sparkSession, label)}/parcels"
+    rows.write.options(**_STORAGE).parquet(path)
+    return rows.sparkSession.read.schema(SCHEMA).parquet(path)
+
+
 def to_rows(parcels: Iterable[Parcel]) -> Iterator[list]:
     """The columns of `SCHEMA`, a slice at a time."""
     rows, held = [], 0
@@ -45,7 +62,7 @@ def to_rows(parcels: Iterable[Parcel]) -> Iterator[list]:
 
 
 def from_rows(batches: Batches) -> Iterator[Parcel]:
-    """The parcels in rows of `SCHEMA`. Signed integers and booleans come back as 64-bit integers."""
+    """The parcels in rows of `SCHEMA`. Signed integers and booleans come back in 32 bits if small, else in 64."""
     for batch in batches:
         addresses = zip(*(batch[name].to_pylist() for name in ("kind", "target", "sender")))
         for address, payload in zip(addresses, batch["payload"]):
@@ -59,7 +76,7 @@ def _pack(arrays: tuple[np.ndarray, ...]) -> bytes:
         values = np.ascontiguousarray(array, array.dtype if array.dtype in _TYPES else np.int64)
         width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
         header += [_TYPES.index(values.dtype), len(values), width]
-        planes.append(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+        planes += [values.view(np.uint8)[plane::8].copy() for plane in range(width)]
     return zstandard.compress(b"".join([np.array(header, "<i8").tobytes(), *planes]), 1)
 
 
@@ -67,8 +84,8 @@ def _unpack(payload: bytes) -> tuple[np.ndarray, ...]:
     stream = io.BytesIO(zstandard.decompress(payload))
     count, arrays = int.from_bytes(stream.read(8), "little"), []
     for kind, length, width in np.frombuffer(stream.read(24 * count), "<i8").reshape(count, 3).tolist():
-        values = np.zeros((length, 8), np.uint8)
+        values = np.zeros(length, "<i4" if _TYPES[kind].kind == "i" and width < 4 else _TYPES[kind])
         for plane in range(width):
-            values[:, plane] = np.frombuffer(stream.read(length), np.uint8)
-        arrays.append(values.view(_TYPES[kind]).ravel())
+            values.view(np.uint8)[plane :: values.itemsize] = np.frombuffer(stream.read(length), np.uint8)
+        arrays.append(values)
     return tuple(arrays)
