@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
@@ -49,7 +50,7 @@ def prepare_tasks(rows: DataFrame) -> None:
     with zipfile.ZipFile(archive, "w") as sources:
         for module in sorted(package.rglob("*.py")):
             sources.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(rows.sparkSession, 'code')}/shoptrail-sources.zip"
+    path = f"{scratch_folder(rows.sparkSession, 'code')}/shoptrail-{uuid.uuid4().hex}.zip"
     with closing(create_file(rows.sparkSession, path)) as stream:
         stream.write(archive.getvalue())
     context.addPyFile(path)
