@@ -9,15 +9,15 @@ from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import once, run_together
 from shoptrail.conditions import ConditionsError, parse_conditions
 from shoptrail.folders import claim
 from shoptrail.operators import categories, pages, sampling, sessions
-from shoptrail.operators.actions import sessionless_actions
-from shoptrail.operators.audience import repeat_copies, select_actions, tag_task
+from shoptrail.operators.actions import hot_sessions, sessionless_actions
+from shoptrail.operators.audience import filter_dates, repeat_copies, select_actions, tag_task
 from shoptrail.operators.skew import hot_among_counted
 from shoptrail.reuse import materialize
 from shoptrail.sinks import jdbc
@@ -28,29 +28,44 @@ from shoptrail.sources.tables import scan_table
 
 
 class _Analyses:
-    """The five analyses of one audience. It is selected once, when first needed, and what they share is stored."""
+    """The five analyses of one audience.
 
-    def __init__(self, actions: DataFrame, users: DataFrame, conditions: str, seed: int):
-        self.conditions, self.seed, self.parsed = conditions, seed, parse_conditions(conditions)
-        self.audience = once(lambda: materialize(select_actions(actions, users, self.parsed), "audience"))
-        self._summaries = once(lambda: materialize(sessions.session_summaries(self.audience()), "session-summaries"))
-        self._hot = once(lambda: hot_among_counted(self._summaries(), "session_id", "step_length"))
-        self._leaders = once(lambda: materialize(categories.top_categories(self.audience()), "top-categories"))
+    If several are wanted, the audience and all else that they have in common is computed once, stored and `shared`.
+    A single analysis reads just its own columns of the log, which costs less than storing the audience would.
+    """
+
+    def __init__(self, actions: DataFrame, users: DataFrame, conditions: str, seed: int, shared: bool):
+        self.conditions, self.seed, self.shared = conditions, seed, shared
+        self.parsed = parse_conditions(conditions)
+        self._in_period = filter_dates(actions, self.parsed.start_date, self.parsed.end_date)
+        self.audience = self._keep(select_actions(actions, users, self.parsed), "audience")
+        self._summaries = once(lambda: self._keep(sessions.session_summaries(self.audience), "session-summaries"))
+        self._leaders = once(lambda: self._keep(categories.top_categories(self.audience), "top-categories"))
+        self._hot = once(self._find_hot_sessions)
+
+    def _keep(self, rows: DataFrame, label: str) -> DataFrame:
+        return materialize(rows, label) if self.shared else rows
+
+    def _find_hot_sessions(self) -> Column | None:
+        if self.shared:
+            return hot_among_counted(self._summaries(), "session_id", "step_length")
+        return hot_sessions(self._in_period)
 
     def session_stats(self) -> DataFrame:
         return sessions.session_stats(self._summaries()).select(F.lit(self.conditions).alias("conditions"), "*")
 
     def session_sample(self) -> DataFrame:
-        return sampling.sample_sessions(self.audience(), self._summaries(), self._hot(), seed=self.seed)
+        summaries = self._summaries() if self.shared else materialize(self._summaries(), "session-summaries")
+        return sampling.sample_sessions(self.audience, summaries, self._hot(), seed=self.seed)
 
     def top_categories(self) -> DataFrame:
         return self._leaders()
 
     def top_category_sessions(self) -> DataFrame:
-        return categories.top_category_sessions(self.audience(), self._leaders())
+        return categories.top_category_sessions(self.audience, self._leaders())
 
     def page_conversion(self) -> DataFrame:
-        transitions = pages.page_transitions(pages.page_steps(self.audience()), self._hot())
+        transitions = pages.page_transitions(pages.page_steps(self.audience), self._hot())
         return pages.page_conversion(pages.page_transition_counts(transitions), self.parsed.page_flow)
 
 
@@ -136,10 +151,10 @@ class OfflineReport:
         The id is new unless one is given. Unreadable conditions are refused before anything is written, and a
         failed write fails the run.
         """
-        analyses = _Analyses(actions, users, conditions, seed)
         task_id = task_id or str(uuid.uuid4())
         missing = [name for name in results if not self.tables[name].has(task_id)]
         self._register(task_id, conditions)
+        analyses = _Analyses(actions, users, conditions, seed, shared=len(missing) > 1)
 
         def store(subject: str) -> None:
             for name in missing:
@@ -147,7 +162,7 @@ class OfflineReport:
                     self.tables[name].append(tag_task(_RESULTS[name].compute(analyses), task_id), task_id)
 
         def quarantine() -> None:
-            unusable = sessionless_actions(analyses.audience())
+            unusable = sessionless_actions(analyses.audience)
             self.quarantine.append(tag_task(repeat_copies(unusable), task_id), task_id)
 
         subjects = {_RESULTS[name].subject for name in results}
