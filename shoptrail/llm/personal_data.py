@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.crf import ChainModel, fit_chain
+from shoptrail.llm.samples import bounded_sample
 from shoptrail.llm.tasks import annotate
 from shoptrail.llm.word_shapes import N_FEATURES, shape_features, tokenize
+from shoptrail.reuse import materialize
 
 Span = tuple[str, int, int]
 Example = tuple[str, Sequence[Span]]
@@ -67,17 +69,20 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
-def pattern_labelled_lines(docs: DataFrame, max_lines: int = 900, max_line_length: int = 400) -> list[Example]:
+def pattern_labelled_lines(
+    docs: DataFrame, max_documents: int = 5_000, max_lines: int = 900, max_line_length: int = 400
+) -> list[Example]:
     """Lines of the corpus as the patterns label them, from which a tagger learns what its ordinary prose looks like.
 
-    At most `max_lines` lines of up to `max_line_length` characters are drawn by a hash, a third of them from those
-    with an `@` or a digit.
+    From `max_documents` ids, at most `max_lines` lines of up to `max_line_length` characters are drawn by a hash, a
+    third of them among those with an `@` or a digit.
     """
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    short, suspicious = lines.where(F.length("line").between(1, max_line_length)), F.col("line").rlike(_ANY_PATTERN_NEEDS)
+    ids = bounded_sample(docs.select("doc_id"), "doc_id", max_documents)
+    lines = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(F.explode(F.split("text", "\n")).alias("line"))
+    short = materialize(lines.where(F.length("line").between(1, max_line_length)).distinct(), "lines")
+    suspicious = F.col("line").rlike(_ANY_PATTERN_NEEDS)
     strata = (suspicious, max_lines // 3), (~suspicious, max_lines - max_lines // 3)
-    lot = F.xxhash64("doc_id", "line")
-    drawn = {row["line"] for stratum, count in strata for row in short.where(stratum).orderBy(lot).take(count)}
+    drawn = [line for stratum, n in strata for (line,) in short.where(stratum).orderBy(F.xxhash64("line")).take(n)]
     return [(line, pattern_spans(line)) for line in sorted(drawn)]
 
 
@@ -88,7 +93,8 @@ def fit_tagger(examples: Sequence[Example]) -> ChainModel:
     labels = np.zeros(len(starts), np.int64)
     for origin, (_, spans) in zip(tokens.code_points(tokens.text_bounds), examples):
         for kind, start, end in spans:
-            covered = labels[np.searchsorted(ends, origin + start, side="right") : np.searchsorted(starts, origin + end)]
+            first = np.searchsorted(ends, origin + start, side="right")
+            covered = labels[first : np.searchsorted(starts, origin + end)]
             if not covered.any():
                 covered[:] = 2 * KINDS.index(kind) + 2
                 covered[:1] -= 1
