@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import bounds_of, count_per_owner, flat_bytes, leading_bytes, mix, owners, split_words
 from shoptrail.llm.descent import minimize
+from shoptrail.llm.samples import bounded_sample
 from shoptrail.llm.tasks import Batches, annotate, map_batches, slices
 from shoptrail.reuse import materialize
 
@@ -63,7 +64,7 @@ def fit_severity_model(
     its greatest. Without labels, every text is harmless; with a single grade, every text has it.
     """
     graded = grades.select("doc_id", F.col("grade").cast("int")).dropna().groupBy("doc_id").max("grade")
-    drawn = graded.toDF("doc_id", "grade").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    drawn = bounded_sample(graded.toDF("doc_id", "grade"), "doc_id", max_labelled)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = materialize(texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), "labelled")
     sizes = dict(sorted(sample.groupBy("grade").count().collect()))
