@@ -48,9 +48,9 @@ def rejected_lines(records: DataFrame) -> DataFrame:
     return records.withColumn("status", line_status()).where(F.col("status") != "ok")
 
 
-def encode_clicks(clicks: DataFrame) -> DataFrame:
-    """Add each click's message, as the column `value`."""
-    return clicks.withColumn("value", composite_key(" ", *CLICK_FIELDS))
+def encode_clicks(clicks: DataFrame, *kept: str) -> DataFrame:
+    """One message per click, in the column `value`, followed by the `kept` columns."""
+    return clicks.select(composite_key(" ", *CLICK_FIELDS).alias("value"), *kept)
 
 
 def arrival_ms() -> Column:

@@ -19,16 +19,15 @@ def publish_clicks(clicks: DataFrame, topic: str, kafka_servers: str | None = No
     The folder holds `ads_log` records, so any streaming job can read it. Each writing task is a shard, whose offsets
     go on after those of earlier deliveries, and a message keeps its click's `arrived_at`. Kafka sets that time itself.
     """
-    spark, messages = clicks.sparkSession, encode_clicks(clicks)
     if kafka_servers is not None:
-        writer = messages.select("value").write.format("kafka")
+        writer = encode_clicks(clicks).write.format("kafka")
         writer.option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
         return
-    next_offset = 0
+    spark, next_offset = clicks.sparkSession, 0
     if list_names(spark, topic):
         earlier = spark.read.schema(SCHEMAS["ads_log"]).parquet(topic)
         next_offset = earlier.agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]
-    messages.select(
+    encode_clicks(clicks, "arrived_at").select(
         F.spark_partition_id().cast("long").alias("log_shard"),
         (F.monotonically_increasing_id() % 2**_ROW_BITS + next_offset).alias("log_offset"),
         "arrived_at",
