@@ -221,6 +221,15 @@ def test_fraud_scores_single_out_those_who_stay_under_the_limit(spark, medium_sh
     assert min(under_the_limit) > np.quantile([scores[user] for user, peak in peaks.items() if peak < 10], 0.99)
 
 
+def test_high_fraud_scores_agree_with_the_verdicts_of_the_staff(spark, medium_shop):
+    scores = models.click_fraud_scores(spark, medium_shop)
+    suspects = {row.user_id for row in scores.where("fraud_score > 0.5").collect()}
+    reviews = sql_rows(medium_shop, f"SELECT user_id, verdict FROM '{medium_shop}/click_reviews.parquet'")
+    verdicts = Counter(verdict for user_id, verdict in reviews if user_id in suspects)
+    # Among all reviewed users, a third are judged to be automated.
+    assert verdicts["automated"] >= max(10, 5 * verdicts["human"])
+
+
 def test_each_fraud_signal_catches_its_own_pattern(spark, tmp_path):
     hour, day = 3_600_000, 86_400_000
     patterns = {
