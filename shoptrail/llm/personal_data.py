@@ -10,6 +10,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -35,26 +36,39 @@ _ANY_PATTERN_NEEDS = "[0-9@]"
 
 
 def _digits(text: str) -> list[int]:
-    return [int(character) for character in text if character.isdigit()]
+    return [int(character) for character in text if character.isdecimal()]
 
 
-def _is_ip(match: re.Match) -> bool:
-    parts = [part.lstrip("0") for part in match[0].split(".")]
-    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+def _is_ip(text: str) -> bool:
+    parts = [part.lstrip("0") or "0" for part in text.split(".")]
+    return len(parts) == 4 and all(len(part) <= 3 and part.isdecimal() and int(part) <= 255 for part in parts)
 
 
-def _is_card(match: re.Match) -> bool:
-    digits = _digits(match[0])[::-1]
-    return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+def _is_card(text: str, min_digits: int = 14) -> bool:
+    digits = _digits(text)[::-1]
+    checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return min_digits <= len(digits) <= 19 and checksum % 10 == 0
+
+
+def _is_phone(text: str, min_digits: int = 10) -> bool:
+    return min_digits <= len(_digits(text)) <= 15
 
 
 # To stay linear on long runs, the first pattern also consumes runs that lead to no address, and the second never starts
 # inside a number.
-_PATTERNS: dict[str, tuple[re.Pattern, Callable[[re.Match], bool]]] = {
-    "email": (re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), lambda match: bool(match[1])),
+_PATTERNS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
+    "email": (re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), lambda text: "@" in text),
     "ip": (re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"), _is_ip),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
-    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 10 <= len(_digits(match[0])) <= 15),
+    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
+}
+
+# Shapes cannot tell a card from a serial number, so a tagged span of these kinds must also pass a check of its content.
+_TAG_CHECKS: dict[str, Callable[[str], object]] = {
+    "email": re.compile(r"(?>.+?(?:@|\bat\b)).+(?:\.|\bdot\b).+", re.IGNORECASE).fullmatch,
+    "ip": _is_ip,
+    "card": partial(_is_card, min_digits=13),
+    "phone": partial(_is_phone, min_digits=7),
 }
 
 
@@ -65,7 +79,7 @@ def pattern_spans(text: str) -> list[Span]:
         for kind, (pattern, is_valid) in _PATTERNS.items()
         if kind != "email" or "@" in text
         for match in pattern.finditer(text)
-        if is_valid(match)
+        if is_valid(match[0])
     ]
 
 
@@ -123,7 +137,9 @@ def find_personal_data(docs: DataFrame, tagger: ChainModel) -> DataFrame:
     """Add `personal_data`, the spans in each whole `text` by start and then in `KINDS` order. Nothing is shuffled.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and says whether it was found `by_pattern`.
-    Those of the patterns all stay and may overlap across kinds; one of the tagger's is added unless it touches them.
+    Those of the patterns all stay and may overlap across kinds. One of the tagger's is added unless it touches them or
+    cannot be of its kind, like a card number that fails Luhn's check.
+
     Null and empty texts have none. Repeated rows each get their spans, and a column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
@@ -155,15 +171,20 @@ def _all_spans(tagger: ChainModel, texts: pa.Array) -> dict[int, list[tuple[str,
     suspicious = pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_PATTERN_NEEDS)).to_pylist()
     found = {}
     for number in {*suspicious, *tagged}:
-        exact = sorted(pattern_spans(_text_at(texts, number)), key=lambda span: span[1])
+        text = _text_at(texts, number)
+        exact = sorted(pattern_spans(text), key=lambda span: span[1])
         starts, reach = [start for _, start, _ in exact], list(accumulate((end for *_, end in exact), max, initial=0))
-        added = [span for span in tagged.get(number, []) if reach[bisect_left(starts, span[2])] <= span[1]]
-        spans = [(*span, True) for span in exact] + [(*span, False) for span in added]
+        apart = [span for span in tagged.get(number, []) if reach[bisect_left(starts, span[2])] <= span[1]]
+        spans = [(*span, True) for span in exact] + [(*span, False) for span in apart if _is_plausible(text, *span)]
         if spans:
             found[number] = sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
     return found
 
 
+def _is_plausible(text: str, kind: str, start: int, end: int) -> bool:
+    return kind not in _TAG_CHECKS or bool(_TAG_CHECKS[kind](text[start:end]))
+
+
 def _masked(text: str, spans: Sequence[tuple[str, int, int, bool]]) -> str:
     parts, done = [], 0
     for kind, start, end, _ in spans:

@@ -30,6 +30,9 @@ Blocked {ip|198.51.100.4}, then {ip|192.0.2.118}.
 Paid with card {card|4111 1111 1111 1111} yesterday.
 Visa {card|4012-8888-8888-1881} has expired.
 The number {card|5555555555554444} was declined.
+Both {card|4242424242424242} {card|5105105105105100} were refused.
+row 7 {card|4000056655665556} 12 29
+seen with {card|6011111111111117} {ip|192.0.2.77} twice
 SSN: {id_number|000-12-3456}
 The social security number is {id_number|666-45-0192}.
 with {id_number|900-71-2284} on the form

@@ -86,6 +86,23 @@ def test_pattern_spans_all_stay(spark, tagger):
     assert_rows(spans, [(doc_id, plain_spans(text)) for doc_id, text in rows] + [(i, []) for i, _ in ODD_TEXTS])
 
 
+def test_look_alikes_are_left_alone(spark, tagger):
+    texts = [
+        "The number 5555555555554445 was declined.",
+        "Paid with card 4111 1111 1111 1112 yesterday.",
+        "The request came from 203.0.913.57 at night.",
+        "write to " + "at " * 20_000,
+    ]
+    assert {0, 1, 2} <= tagged_spans(tagger, pa.array(texts)).keys()
+    assert_rows(mask_personal_data(table(spark, list(enumerate(texts))), tagger), enumerate(texts))
+
+
+def test_tagger_finds_the_cards_that_other_digits_hide_from_the_pattern(spark, tagger):
+    text = "Both 4012888888881881 5200828282828210 were used."
+    assert plain_spans(text) == []
+    assert_rows(mask_personal_data(table(spark, [(1, text)]), tagger), [(1, "Both [CARD] [CARD] were used.")])
+
+
 def test_masks_replace_the_spans_only(spark, tagger):
     long = f"{'x' * 300_000} {prose(1, 50_000)}"
     rows = [(1, "Grüße 😀 an ada.k@example.org,\nMr. Ivo Stark: 192.0.2.1"), (2, f"{long} +1 (555) 010-1234")]
