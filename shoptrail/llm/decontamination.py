@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import Words, flat_bytes, split_words, token_edges
 from shoptrail.llm.suffix_automaton import SuffixAutomaton
-from shoptrail.llm.tasks import annotate
+from shoptrail.llm.tasks import Batches, annotate, map_groups
+from shoptrail.operators.skew import lookup_join
 from shoptrail.reuse import materialize
 
 _SPAN = "struct<first_word: long, end_word: long, first_byte: int, end_byte: int>"
 _FINDINGS = f"n_words long, n_hit long, longest_match long, hit_spans array<{_SPAN}>, item_ids array<string>"
-_FINDING_NAMES = ["n_words", "n_hit", "longest_match", "hit_spans", "item_ids"]
+_CARRIED = ["longest_match", "hit_spans", "item_ids"]
+_FINDING_NAMES = ["n_words", "n_hit", *_CARRIED]
 
 
 def find_contamination(
@@ -30,6 +34,7 @@ def find_contamination(
     min_words: int = 10,
     min_item_share: float = 1.0,
     automaton_bytes: int = 1 << 20,
+    automata_per_pass: int = 16,
 ) -> DataFrame:
     """Mark the words of each `text` that repeat `min_words` consecutive words, or `min_item_share`, of an item.
 
@@ -37,8 +42,9 @@ def find_contamination(
     `longest_match` (the longest offending run found in a single item, else 0), `hit_spans` (disjoint ranges of words
     and of bytes, ends exclusive) and the sorted `item_ids` as text. Columns of those names are replaced.
 
-    The corpus is not shuffled. An automaton is broadcast and covers about `automaton_bytes` of benchmark text; a
-    larger benchmark takes one pass per automaton, with the same result.
+    Tasks build an automaton, of some ten times that size, for about every `automaton_bytes` of benchmark text. A pass
+    broadcasts `automata_per_pass` of them and reads the corpus where it lies. If the benchmark needs several passes,
+    the earlier ones store only their hits, which one join brings to the last; the result is the same.
 
     Null and empty texts have no words, and texts are read whole. Repeated documents are each marked, and repeated
     items count once. An item without words matches nothing; one without an id marks words but is not listed. With an
@@ -47,14 +53,15 @@ def find_contamination(
     if min_words < 1 or not 0 < min_item_share <= 1:
         raise ValueError("min_words must be positive and min_item_share in (0, 1]")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0)
-    passes = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_bytes))
-    marked = docs.drop(*_FINDING_NAMES)
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).distinct().toArrow()
-        matcher = docs.sparkSession.sparkContext.broadcast(Matcher(part, min_words, min_item_share))
-        earlier = materialize(marked, "marked") if number else marked
-        marked = annotate(earlier, partial(_scan, matcher), _FINDINGS)
-    return marked
+    automata = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_bytes))
+    dealt = items.withColumn("automaton", F.pmod(F.xxhash64("item_id", "text"), F.lit(automata)))
+    passes = math.ceil(automata / automata_per_pass)
+
+    def matchers_of(number: int) -> Broadcast:
+        return _share_matchers(dealt.where(F.col("automaton") % passes == number), min_words, min_item_share)
+
+    hits = [_stored_hits(docs, matchers_of(number)) for number in range(passes - 1)]
+    return annotate(_with_hits(docs.drop(*_FINDING_NAMES), hits), partial(_scan, matchers_of(passes - 1)), _FINDINGS)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.5, **limits) -> DataFrame:
@@ -120,13 +127,47 @@ class Matcher:
                         found.item_groups.add(item_ids)
 
 
-def _scan(matcher: Broadcast, rows: pa.RecordBatch) -> list:
+def _share_matchers(items: DataFrame, min_words: int, min_item_share: float) -> Broadcast:
+    """Broadcast a list with a `Matcher` for each `automaton` among the `items`."""
+
+    def build(batches: Batches) -> Iterator[list]:
+        yield [[pickle.dumps(Matcher(pa.Table.from_batches(batches), min_words, min_item_share))]]
+
+    built = map_groups(items.distinct(), "automaton", build, "matcher binary").collect()
+    return items.sparkSession.sparkContext.broadcast([pickle.loads(matcher) for (matcher,) in built])
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+
+
+def _stored_hits(docs: DataFrame, matchers: Broadcast) -> DataFrame:
+    """What the `matchers`, which are used up by this, find in each text that has a hit, by the text's `digest`."""
+    marked = annotate(docs.select("text"), partial(_scan, matchers), _FINDINGS)
+    hits = materialize(marked.where(F.col("n_hit") > 0).select(_text_digest(), *_CARRIED), "hits")
+    matchers.destroy()
+    return hits
+
+
+def _with_hits(docs: DataFrame, hits: Sequence[DataFrame]) -> DataFrame:
+    """Copies of a text have equal hits, so its sets hold at most one entry for each pass."""
+    if not hits:
+        return docs
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    per_text = reduce(DataFrame.union, hits).groupBy("digest")
+    merged = materialize(per_text.agg(F.max("longest_match").alias("longest_match"), *lists), "hits")
+    rows = docs.select(_text_digest(), F.struct("*").alias("row"))
+    return lookup_join(rows, merged, "digest", "left").select("row.*", *_CARRIED)
+
+
+def _scan(matchers: Broadcast, rows: pa.RecordBatch) -> list:
     words, findings = split_words(rows["text"]), defaultdict(Finding)
-    if "n_hit" in rows.schema.names:
-        for text in np.flatnonzero(rows["n_hit"].to_numpy()).tolist():
-            longest, spans, item_ids = (rows[name][text].as_py() for name in _FINDING_NAMES[2:])
+    if "hit_spans" in rows.schema.names:
+        for text in np.flatnonzero(rows["hit_spans"].is_valid()).tolist():
+            longest, spans, item_ids = (rows[name][text].as_py() for name in _CARRIED)
             findings[text] = Finding(longest, [(s["first_word"], s["end_word"]) for s in spans], {frozenset(item_ids)})
-    matcher.value.search(words, findings)
+    for matcher in matchers.value:
+        matcher.search(words, findings)
 
     n_hit, longest = np.zeros((2, len(rows)), np.int64)
     spans, item_ids, text_starts = [[]] * len(rows), [[]] * len(rows), flat_bytes(rows["text"])[1]

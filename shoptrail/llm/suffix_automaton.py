@@ -2,80 +2,103 @@
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 Window = tuple[int, frozenset]
 
 
 class SuffixAutomaton:
-    """Built in time and space linear in the sequences. A state stands for runs that end at the same places."""
+    """Built in space linear in the sequences. A state stands for runs that end at the same places.
+
+    It is kept in flat arrays, with each state's moves sorted by token, so that a task can hold many automata.
+    """
 
     def __init__(self, sequences: Iterable[Sequence[int]]):
-        self._moves: list[dict[int, int]] = [{}]
-        self._link, self._longest = [-1], [0]
-        for sequence in sequences:
-            state = 0
-            for token in sequence:
-                state = self._extend(state, token)
+        graph = _Graph(sequences)
+        self._link, self._longest = array("i", graph.link), array("i", graph.longest)
+        self._bounds = array("i", accumulate(map(len, graph.moves), initial=0))
+        self._tokens = array("i", (token for moves in graph.moves for token in sorted(moves)))
+        self._targets = array("i", (moves[token] for moves in graph.moves for token in sorted(moves)))
 
     def matches(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and the length of the longest known run that ends with it."""
-        moves, link, longest = self._moves, self._link, self._longest
         state = length = 0
         for token in tokens:
-            while state and token not in moves[state]:
-                state = link[state]
-                length = longest[state]
-            state = moves[state].get(token, 0)
-            length = length + 1 if state else 0
+            while not (target := self._move(state, token)) and state:
+                state = self._link[state]
+                length = self._longest[state]
+            state, length = target, length + 1 if target else 0
             yield state, length
 
     def windows(self, labelled: Iterable[tuple[Hashable, Sequence[int], int]]) -> list[tuple[Window, ...]]:
         """For each state, the `(width, labels)` of the windows that end its runs, if a run is that long.
 
         `labelled` gives a label, one of the automaton's sequences, and the width of the windows over that sequence.
+        States with equal windows share one object.
         """
         labels: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
         for label, sequence, width in labelled:
             state = 0
             for count, token in enumerate(sequence, 1):
-                state = self._moves[state][token]
+                state = self._move(state, token)
                 while self._longest[self._link[state]] >= width:
                     state = self._link[state]
                 if count >= width:
                     labels[state][width].add(label)
-        ending = [()] * len(self._moves)
+        ending, distinct = [()] * len(self._link), {}
         for state in sorted(range(1, len(ending)), key=self._longest.__getitem__):
-            own = tuple((width, frozenset(found)) for width, found in labels.get(state, {}).items())
-            ending[state] = ending[self._link[state]] + own
+            own = tuple((width, frozenset(found)) for width, found in labels.pop(state, {}).items())
+            windows = ending[self._link[state]] + own
+            ending[state] = distinct.setdefault(windows, windows)
         return ending
 
+    def _move(self, state: int, token: int) -> int:
+        """Where `token` leads from `state`; 0, the start, if it continues none of its runs."""
+        end = self._bounds[state + 1]
+        place = bisect_left(self._tokens, token, self._bounds[state], end)
+        return self._targets[place] if place < end and self._tokens[place] == token else 0
+
+
+class _Graph:
+    """An automaton under construction: each state's `moves`, suffix `link` and `longest` run."""
+
+    def __init__(self, sequences: Iterable[Sequence[int]]):
+        self.moves: list[dict[int, int]] = [{}]
+        self.link, self.longest = [-1], [0]
+        for sequence in sequences:
+            state = 0
+            for token in sequence:
+                state = self._extend(state, token)
+
     def _extend(self, last: int, token: int) -> int:
-        if token in self._moves[last]:
+        if token in self.moves[last]:
             return self._split(last, token)
-        new = self._add_state({}, 0, self._longest[last] + 1)
-        while last >= 0 and token not in self._moves[last]:
-            self._moves[last][token] = new
-            last = self._link[last]
+        new = self._add_state({}, 0, self.longest[last] + 1)
+        while last >= 0 and token not in self.moves[last]:
+            self.moves[last][token] = new
+            last = self.link[last]
         if last >= 0:
-            self._link[new] = self._split(last, token)
+            self.link[new] = self._split(last, token)
         return new
 
     def _split(self, state: int, token: int) -> int:
         """The state whose longest run is that of `state` plus `token`, split off from longer runs if need be."""
-        target = self._moves[state][token]
-        if self._longest[target] == self._longest[state] + 1:
+        target = self.moves[state][token]
+        if self.longest[target] == self.longest[state] + 1:
             return target
-        shorter = self._add_state(dict(self._moves[target]), self._link[target], self._longest[state] + 1)
-        self._link[target] = shorter
-        while state >= 0 and self._moves[state].get(token) == target:
-            self._moves[state][token] = shorter
-            state = self._link[state]
+        shorter = self._add_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
+        self.link[target] = shorter
+        while state >= 0 and self.moves[state].get(token) == target:
+            self.moves[state][token] = shorter
+            state = self.link[state]
         return shorter
 
     def _add_state(self, moves: dict[int, int], link: int, longest: int) -> int:
-        self._moves.append(moves)
-        self._link.append(link)
-        self._longest.append(longest)
-        return len(self._moves) - 1
+        self.moves.append(moves)
+        self.link.append(link)
+        self.longest.append(longest)
+        return len(self.moves) - 1

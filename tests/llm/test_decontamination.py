@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoptrail.llm.decontamination import decontaminate, find_contamination
+from shoptrail.llm.decontamination import Matcher, decontaminate, find_contamination
 from shoptrail.llm.suffix_automaton import SuffixAutomaton
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
@@ -43,13 +45,16 @@ def test_automaton_tracks_the_longest_match(items, text):
     assert lengths == [max(found, default=0) for found in known[1 : len(text) + 1]]
 
 
-@pytest.mark.parametrize(("min_words", "share", "automaton_bytes"), [(10, 1.0, 1 << 20), (10, 1.0, 400), (7, 0.6, 900)])
-def test_hits_are_those_of_every_window(strained, min_words, share, automaton_bytes):
+@pytest.mark.parametrize(
+    ("min_words", "share", "automaton_bytes", "per_pass"),
+    [(10, 1.0, 1 << 20, 16), (10, 1.0, 400, 16), (10, 1.0, 400, 1), (10, 1.0, 100, 5), (7, 0.6, 900, 1)],
+)
+def test_hits_are_those_of_every_window(strained, min_words, share, automaton_bytes, per_pass):
     items = [(number, prose(number, 4 + number, FEW_WORDS)) for number in range(25)]
     items += [items[3], (30, items[20][1]), (31, None), (32, "?!"), (33, "One"), (None, "no id at all")]
     rows = [*((number, prose(100 + number, 5 * number, FEW_WORDS)) for number in range(80)), *items[:25], *ODD_TEXTS]
     docs, benchmark = with_clashes(table(strained, rows)), table(strained, items, "benchmark")
-    found = find_contamination(docs, benchmark, min_words, share, automaton_bytes)
+    found = find_contamination(docs, benchmark, min_words, share, automaton_bytes, per_pass)
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), by_brute_force(rows, items, min_words, share))
 
 
@@ -64,6 +69,12 @@ def test_passages_are_cut_and_cannot_close_up(spark):
     assert find_contamination(cleaned, benchmark).where("n_hit > 0").isEmpty()
 
 
+def test_an_automaton_is_small_enough_to_share():
+    texts = [prose(number, 40) for number in range(500)]
+    matcher = Matcher(pa.table({"item_id": list(map(str, range(500))), "text": texts}), 10, 1.0)
+    assert len(pickle.dumps(matcher)) < 6 * len("".join(texts).encode())
+
+
 def test_empty_tables(spark):
     assert_rows(decontaminate(table(spark, [(1, "a b")]), table(spark, [], "benchmark")), [(1, "a b")])
     assert decontaminate(table(spark, []), table(spark, [(1, "a")], "benchmark")).isEmpty()
