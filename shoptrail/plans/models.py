@@ -6,14 +6,17 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.folders import scratch_folder
 from shoptrail.functions.times import epoch_seconds
+from shoptrail.models.automated_clickers import habit_measures, latest_verdicts, score_clickers, train_clicker_model
 from shoptrail.models.forecast import forecast_day
 from shoptrail.models.fraud_scores import behaviour_measures, fraud_scores
 from shoptrail.models.payment import score_sessions, train_payment_model
 from shoptrail.models.recommendations import recommend_products
 from shoptrail.models.segments import segment_users
+from shoptrail.operators.clicks import parse_ad_clicks
 from shoptrail.plans.common import HELD_OUT_FROM, read_clicks
 from shoptrail.sources.tables import read_actions, read_table
 
@@ -49,3 +52,18 @@ def click_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for automated behaviour for every ad-clicking user, from click rhythm, places and site activity."""
     blacklist = read_table(spark, data_dir, "ad_blacklist")
     return fraud_scores(behaviour_measures(read_clicks(spark, data_dir), read_actions(spark, data_dir), blacklist))
+
+
+def automated_clicker_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn from the staff's reviews which clickers are programs, and score every user of both click topics.
+
+    A fifth of the users are `held_out`: their verdicts, in `automated`, are not learnt from and so test the model.
+    It is saved under `output`, if that is given.
+    """
+    records = read_table(spark, data_dir, "ads_log").union(read_table(spark, data_dir, "partner_ads_log"))
+    measures = habit_measures(parse_ad_clicks(records))
+    verdicts, held_out = latest_verdicts(read_table(spark, data_dir, "click_reviews")), F.crc32("user_id") % 5 == 0
+    model = train_clicker_model(measures, verdicts.where(~held_out))
+    if output:
+        model.save(f"{output}/clicker_model")
+    return score_clickers(model, measures).join(verdicts, "user_id", "left").withColumn("held_out", held_out)

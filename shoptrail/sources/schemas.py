@@ -3,6 +3,8 @@
 NO_ID = -1
 """Stands for "none" in `click_category_id` and `click_product_id`."""
 
+_TOPIC_RECORDS = "log_shard bigint, log_offset bigint, arrived_at timestamp, log_line string"
+
 SCHEMAS = {
     "user_visit_action": (
         "action_date string, user_id bigint, session_id string, page_id bigint, action_time string, "
@@ -13,7 +15,9 @@ SCHEMAS = {
     "user_info": "user_id bigint, username string, full_name string, age int, professional string, gender string",
     "product_info": "product_id bigint, product_name string, extend_info string",
     "city_info": "city_id bigint, city_name string, area string",
-    "ads_log": "log_shard bigint, log_offset bigint, arrived_at timestamp, log_line string",
+    "ads_log": _TOPIC_RECORDS,
+    "partner_ads_log": _TOPIC_RECORDS,
+    "click_reviews": "review_id bigint, user_id string, reviewed_at timestamp, verdict string",
     "ad_blacklist": "user_id string",
     "report_tasks": "task_id string, conditions string",
     "service_requests": "request_id bigint, body string",
