@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.folders import OwnFolders, is_file, list_names
 from shoptrail.reuse import cached, fits_broadcast
+from shoptrail.sizing import bounded_tasks
 from shoptrail.sources.tables import empty_table
 
 _COMPACTION_SPANS = (16, 256, 4_096)
@@ -77,10 +78,12 @@ class SetTable:
             .where(~F.col("_stored"))
             .drop("_stored")
         )
-        if self.divided_by:
-            missing.hint("rebalance", self.divided_by).write.parquet(self.path, "append", self.divided_by)
-        else:
-            missing.write.parquet(self.path, "append")
+        # Nearly every row is a group of its own, so a task holds all the rows that it is given.
+        with bounded_tasks(rows.sparkSession, rows.unionByName(stored).count()):
+            if self.divided_by:
+                missing.hint("rebalance", self.divided_by).write.parquet(self.path, "append", self.divided_by)
+            else:
+                missing.write.parquet(self.path, "append")
 
 
 def _narrow(stored: DataFrame, wanted: DataFrame, period: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shoptrail.operators.skew import MIN_HOT_ROWS_SETTING
+from shoptrail.sizing import ROWS_PER_TASK_SETTING
 
 STRAINED = {
     MIN_HOT_ROWS_SETTING: "1",
@@ -19,6 +20,14 @@ STRAINED = {
 }
 """Settings under which small data takes the routes of large data, a join without keys fails, and clocks change."""
 
+SMALL_TASKS = {
+    ROWS_PER_TASK_SETTING: "200",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
+"""Settings under which a few thousand rows are too many for the session's own shuffle partitions."""
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from shoptrail.reuse import cached, checkpoint, materialize
 from shoptrail.sinks.tables import KeyedTable, RunTable, SetTable, VersionedTable
 from tests.comparison import assert_rows
 from tests.rows import frame
-from tests.running import session_settings
+from tests.running import SMALL_TASKS, session_settings
 
 SCHEMA = "name string, amount bigint"
 
@@ -112,3 +113,13 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_larger_additions_to_a_set_get_more_tasks_not_larger_ones(spark, tmp_path, rows):
+    table = SetTable(spark, str(tmp_path), SCHEMA)
+    values = [(None, None), *(("a", amount) for amount in range(3_000))]
+    with session_settings(spark, SMALL_TASKS):
+        table.add(rows(*values[:1_000]))
+        table.add(rows(*values, *values[-10:]))
+    assert_rows(table.read(), values)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("*.parquet")) <= 300
