@@ -138,11 +138,12 @@ class VersionedTable:
 
     A write costs only its own rows. So that reads need not open a folder per version, every 16th version first
     compacts the 16 before it, and likewise every 256th and 4,096th. Rows are sorted by their first column.
-    If that is a period of time (`by_period`), a read with `matching` scans only the matching periods.
+    If that is a period of time (`by_period`), a read with `matching` scans only the matching periods. A table that is
+    only read whole can do without the `sort`, and its writing tasks then need not hold their rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by_period: bool = False):
-        self.spark, self.path, self.by_period = spark, path, by_period
+    def __init__(self, spark: SparkSession, path: str, schema: str, by_period: bool = False, sort: bool = True):
+        self.spark, self.path, self.by_period, self.sort = spark, path, by_period, sort
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint")
         self._folders = OwnFolders(spark)
@@ -215,7 +216,7 @@ class VersionedTable:
     def _write_part(self, rows: DataFrame, first: int, last: int) -> None:
         typed = rows.to(self._stored_schema)
         folder = self._folders.new(f"{self.path}/v{first}_{last}_")
-        write_with_marker(typed.sortWithinPartitions(self.columns[0]), folder, _PAGE_ROWS)
+        write_with_marker(typed.sortWithinPartitions(self.columns[0]) if self.sort else typed, folder, _PAGE_ROWS)
 
     def _compact_before(self, version: int) -> None:
         span = max((span for span in _COMPACTION_SPANS if version % span == 0), default=0)

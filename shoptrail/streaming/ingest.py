@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from shoptrail.concurrency import run_together
 from shoptrail.operators.clicks import CLICK_FIELDS, parse_ad_clicks, rejected_lines
 from shoptrail.sinks.tables import VersionedTable
 from shoptrail.sources.schemas import SCHEMAS
-from shoptrail.streaming.job import RunningJob, StreamJob
+from shoptrail.streaming.job import StreamJob, store_updates
 
 _TEXT_FIELDS = "area string, city string, user_id string, ads_id string"
 
@@ -45,25 +48,27 @@ class IngestJob(StreamJob):
         return rejects.unionByName(clicks, allowMissingColumns=True)
 
 
-class DeduplicationJob(RunningJob):
+class DeduplicationJob(StreamJob):
     """Appends each different click once, however long after the first time it is sent again.
 
-    An aggregation stands in for `dropDuplicates` because it merges a flood of copies before the shuffle. A click is
-    new if all the copies ever counted are in the read in hand.
+    Clicks pass through Spark's keyed state one by one, so no task holds its share of a read, as it would for an
+    aggregation. Copies within a batch of rows are merged before the shuffle, so a flood does not land in one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.clicks = VersionedTable(spark, f"{folder}/clicks", f"ts bigint, {_TEXT_FIELDS}")
+        self.clicks = VersionedTable(spark, f"{folder}/clicks", f"ts bigint, {_TEXT_FIELDS}", sort=False)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    def branches(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
         clicks = parse_ad_clicks(stream).select(*CLICK_FIELDS)
-        return clicks, clicks.groupBy(*CLICK_FIELDS).count()
+        return clicks.mapInArrow(merge_copies, clicks.schema).dropDuplicates()
 
-    def update(self, rows: DataFrame, running: DataFrame, version: int) -> None:
-        balance = running.union(rows.withColumn("count", F.lit(-1)))
-        earlier = balance.groupBy(*CLICK_FIELDS).agg(F.sum("count").alias("earlier_copies"))
-        self.clicks.append(earlier.where(F.col("earlier_copies") == 0), version)
+    def process(self, rows: DataFrame, version: int) -> None:
+        store_updates(self.clicks, rows, version)
 
     def result(self) -> DataFrame:
         return self.clicks.read()

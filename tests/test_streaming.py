@@ -273,3 +273,15 @@ def test_kafka_rows_become_records(spark):
         "startingOffsets": "latest",
         "kafka.group.id": "dashboard",
     }
+
+
+def test_deduplication_holds_no_read_in_a_task_and_thins_a_flood(spark, tmp_path, capsys):
+    send(tmp_path, *((after, "a b u 1") for number in range(50) for after in (number, *[0] * 100)))
+    job = DeduplicationJob(spark, f"{tmp_path}/job")
+    query = job.start(stream_table(spark, str(tmp_path), "ads_log"), every=None)
+    query.awaitTermination()
+    assert_rows(job.result(), [(TEN_O_CLOCK + after, "a", "b", "u", "1") for after in range(50)])
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "Aggregate" not in plan and "Sort" not in plan
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
