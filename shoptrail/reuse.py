@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.folders import OwnFolders, scratch_folder, shared_root
+from shoptrail.sizing import rows_per_task
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,7 +43,8 @@ def stored_meanwhile(rows: DataFrame, reader: SparkSession, prefix: str) -> Iter
     folders = OwnFolders(reader)
     folder = folders.new(prefix)
     try:
-        rows.write.parquet(f"{folder}/rows")
+        # A scan cannot split a row group, and one of the usual size would hold millions of rows.
+        rows.write.option("maxRecordsPerFile", rows_per_task(reader)).parquet(f"{folder}/rows")
         yield reader.read.schema(rows.schema).parquet(f"{folder}/rows")
     finally:
         folders.discard([folder])

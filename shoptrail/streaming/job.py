@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.folders import claim, list_names
 from shoptrail.reuse import stored_meanwhile
 from shoptrail.sinks.tables import VersionedTable
+from shoptrail.sizing import bounded_tasks
 
 LIVE_INTERVAL = "4 seconds"
 
@@ -74,7 +75,8 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame, checkpoint: str | None = None) -> Self:
         """Process whatever `stream` holds beyond the checkpoint, and wait until that is done."""
-        self.start(stream, checkpoint, every=None).awaitTermination()
+        with bounded_tasks(stream.sparkSession):
+            self.start(stream, checkpoint, every=None).awaitTermination()
         return self
 
     def query_id(self) -> str:
@@ -94,7 +96,7 @@ class RunningJob(StreamJob):
     """A job that sees, beside the rows of a read, the running aggregates of the keys that those rows touch.
 
     The aggregates live in Spark's keyed state: they are combined before the shuffle and looked up key by key, so their
-    cost follows the read and not the history.
+    cost follows the read and not the history. A read can be a whole backlog, so its size sets the number of tasks.
     """
 
     output_mode = "update"
@@ -114,7 +116,8 @@ class RunningJob(StreamJob):
     def process(self, rows: DataFrame, version: int) -> None:
         with stored_meanwhile(rows, self.spark, f"{self.folder}/reads/") as read:
             branches = (read.where(F.col(name).isNotNull()).select(f"{name}.*") for name in read.columns)
-            self.update(*branches, version)
+            with bounded_tasks(self.spark, read.count()):
+                self.update(*branches, version)
 
 
 def store_updates(table: VersionedTable, updates: DataFrame, version: int) -> None:

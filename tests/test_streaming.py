@@ -7,8 +7,10 @@ from zlib import crc32
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_seconds
+from shoptrail.operators import pages
 from shoptrail.plans import action_streams, ad_streams
 from shoptrail.plans.common import read_clicks
 from shoptrail.sinks.deliveries import blacklist_add
@@ -27,7 +29,7 @@ from shoptrail.streaming.trends import MinuteCountsJob
 from tests.awkward_shop import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.rows import action, deliver, frame, record
-from tests.running import STRAINED, checked_side_by_side, session_settings
+from tests.running import SMALL_TASKS, STRAINED, checked_side_by_side, session_settings
 
 TEN_O_CLOCK = epoch_seconds("2024-03-01 10:00:00") * 1_000
 
@@ -285,3 +287,21 @@ def test_deduplication_holds_no_read_in_a_task_and_thins_a_flood(spark, tmp_path
     plan = capsys.readouterr().out
     assert "Exchange" in plan and "Aggregate" not in plan and "Sort" not in plan
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
+def test_backlog_of_steps_is_paired_in_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    pair, task_rows = pages.page_transitions, []
+
+    def watched(steps, hot):
+        transitions = pair(steps, hot)
+        per_task = transitions.select(F.spark_partition_id().alias("task"), "to_page").groupBy("task")
+        task_rows.extend(row[1] for row in per_task.agg(F.count("to_page")).collect())
+        return transitions
+
+    monkeypatch.setattr(pages, "page_transitions", watched)
+    visits = [action(f"s{number}", f"2024-03-01 10:00:0{page}", page) for number in range(1_500) for page in (1, 2)]
+    deliver(tmp_path, "user_visit_action", visits)
+    with session_settings(spark, SMALL_TASKS):
+        rates = action_streams.page_conversion_stream(spark, str(tmp_path))
+    assert_rows(rates, [("1_2", 1_500, 1_500, 1.0)])
+    assert sum(task_rows) == 1_500 and max(task_rows) <= 200
